@@ -56,15 +56,18 @@ class ConsolidationResult:
     invalid_files: DataFrame
 
 
-def consolidate(landed: DataFrame, dictionary: DataFrame, output: str | None) -> ConsolidationResult:
-    """Build the ledger from landed text, gate it, and replace ``output`` (None: dry run).
+def consolidate(
+    landed: DataFrame, dictionary: DataFrame, output: str | None, replace: bool = False
+) -> ConsolidationResult:
+    """Build the ledger from landed text, gate it, and write it to ``output`` (None: dry run).
 
-    The rows are checkpointed once so the gate and the write read the same materialised data.
+    An existing ledger at ``output`` is replaced only when ``replace`` is set. The rows are
+    checkpointed once so the gate and the write read the same materialised data.
     """
     rows = classified_rows(landed, dictionary).checkpoint(eager=True)
     check_gate(rows)
     if output is not None:
-        rows.write.mode("overwrite").partitionBy("fiscal_year").parquet(output)
+        rows.write.mode("overwrite" if replace else "errorifexists").partitionBy("fiscal_year").parquet(output)
     invalid = header_contract(landed).filter(~F.col("valid"))
     return ConsolidationResult(rows, invalid)
 
