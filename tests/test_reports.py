@@ -37,7 +37,7 @@ def number_label(x):
 
 
 def test_published_report_text(spark):
-    # Values published in the reference's result tables (rank 1 and the focus city of 2024).
+    # Published report values: the 2024 leader and the 2024 focus city.
     rows = [(5577035959.33, 5485862857.97, 1367336), (5085158644.86, 4699868969.77, 960667)]
     df = spark.createDataFrame(rows, "c double, p double, pop bigint").selectExpr(
         "p / c AS rate", "p / c * 100 AS rate_pct", "p / pop AS paid_per_capita"
