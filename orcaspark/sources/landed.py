@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
 from orcaspark.functions.numbers import parse_br_decimal, parse_br_integer
 from orcaspark.functions.text import has_replacement_char, parent_folder, strip_one_cr, year_of_folder
-from orcaspark.operators.joins import broadcast_if_small
 from orcaspark.schema import REPORT_FIELDS, REPORT_HEADER
 
 HEADER_LINE = 4
@@ -31,20 +30,28 @@ _QUOTED_FIELD = r'"(?:[^"]|"")*"'
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (path, line_no); copies of a line are the same line."""
-    return lines.dropDuplicates(["path", "line_no"])
+    """One row per (path, line_no): copies of a line carry the same text, so a hash-aggregated
+    distinct over the three columns removes them."""
+    return lines.select("path", "line_no", "text").distinct()
 
 
 def header_contract(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Per landed file: line count, header, whether it is readable and valid."""
+    """Per landed file: line count, header, whether it is readable and valid.
+
+    Counts and the broken-text flag are one hash aggregate per file; the header is a narrow
+    filter on line 4 joined back per file.
+    """
     unique = lines if deduplicated else distinct_lines(lines)
     per_file = unique.groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.max(F.when(F.col("line_no") == HEADER_LINE, strip_one_cr(F.col("text")))).alias("header"),
         F.bool_or(has_replacement_char(F.col("text"))).alias("broken"),
     )
+    headers = unique.filter(F.col("line_no") == HEADER_LINE).select(
+        F.col("path").alias("_hpath"), strip_one_cr(F.col("text")).alias("header")
+    )
+    joined = per_file.join(headers, F.col("path") == F.col("_hpath"), "left")
     header_ok = F.coalesce(F.col("header") == HEADER_TEXT, F.lit(False))
-    return per_file.select(
+    return joined.select(
         "path",
         year_of_folder(parent_folder(F.col("path"))).alias("fiscal_year"),
         "lines",
@@ -67,8 +74,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     amount decimal(18,2)), text and reason.
     """
     unique = distinct_lines(lines)
-    valid = broadcast_if_small(
-        header_contract(unique, deduplicated=True).filter(F.col("valid")).select(F.col("path").alias("_vpath"), "fiscal_year")
+    # One row per valid file: adaptive execution broadcasts it once its real size is known.
+    valid = header_contract(unique, deduplicated=True).filter(F.col("valid")).select(
+        F.col("path").alias("_vpath"), "fiscal_year"
     )
     data = (
         unique.join(valid, F.col("path") == F.col("_vpath"))
@@ -76,14 +84,20 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_line", strip_one_cr(F.col("text")))
         .filter(F.col("_line") != "")
     )
-    fields = F.from_csv(F.col("_line"), _CSV_SCHEMA, _CSV_OPTIONS)
+    # Split each line once, inside a generator: filters on the parsed fields cannot be pushed
+    # below it, so the CSV parser and the field-count regex never run twice for a line.
+    split_once = F.array(
+        F.struct(
+            field_count(F.col("_line")).alias("_n"),
+            F.from_csv(F.col("_line"), _CSV_SCHEMA, _CSV_OPTIONS).alias("_f"),
+        )
+    )
     staged = data.select(
         F.col("path").alias("source_path"),
         "line_no",
         "fiscal_year",
         "text",
-        field_count(F.col("_line")).alias("_n"),
-        fields.alias("_f"),
+        F.inline(split_once),
     )
     raw = {name: F.col(f"_f.{name}") for name in REPORT_FIELDS}
     text = {name: F.nullif(raw[name], F.lit("")) for name in REPORT_FIELDS}
