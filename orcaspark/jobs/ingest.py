@@ -93,8 +93,9 @@ def ledger_year_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_path(spark, "ledger")
     read_ledger(spark, tables_dir).write.partitionBy("fiscal_year").parquet(store)
     new_rows = co.classified_rows(_landed(spark, tables_dir), read_table(spark, tables_dir, "function_names"))
+    new_rows = new_rows.checkpoint(eager=True)
     co.check_gate(new_rows)
-    return co.upsert_years(spark, store, new_rows)
+    return co.upsert_years(spark, store, new_rows, materialized=True)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -87,14 +87,16 @@ def merge_years(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.select(*LEDGER_COLUMNS).unionByName(new_rows.select(*LEDGER_COLUMNS))
 
 
-def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame) -> DataFrame:
+def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame, materialized: bool = False) -> DataFrame:
     """Merge ``new_rows`` into the year-partitioned ledger at ``ledger_path``.
 
     Only the years present in ``new_rows`` are rewritten (dynamic partition overwrite); each is
     replaced whole at commit, so readers never see a half-merged year. Rerunning with the same
-    rows gives the same ledger.
+    rows gives the same ledger. ``materialized`` says ``new_rows`` is already checkpointed.
     """
-    new_rows = new_rows.select(*LEDGER_COLUMNS).checkpoint(eager=True)
+    new_rows = new_rows.select(*LEDGER_COLUMNS)
+    if not materialized:
+        new_rows = new_rows.checkpoint(eager=True)
     years = new_rows.select(F.col("fiscal_year").alias("_year")).distinct()
     existing = read_written_ledger(spark, ledger_path)
     affected = existing.join(years, F.col("fiscal_year").eqNullSafe(F.col("_year")), "left_semi")

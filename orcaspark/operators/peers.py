@@ -201,13 +201,25 @@ def leave_one_out_median(
 
 
 def peer_comparison_all_entities(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
-    """Every execution row of the complete years against the median of all other entities."""
-    rows = execution.filter(F.col("fiscal_year").isin(*cfg.complete_years))
-    groups = ["fiscal_year", "function_name"]
-    rate_med = leave_one_out_median(rows, groups, "entity_id", "rate", "peer_median_rate")
-    ppc_med = leave_one_out_median(rows, groups, "entity_id", "paid_per_capita", "peer_median_per_capita")
-    keys = groups + ["entity_id"]
-    out = rows.join(rate_med, keys, "left").join(ppc_med, keys, "left")
+    """Every execution row of the complete years against the median of all other entities.
+
+    Both metrics are stacked into one (metric, value) column so a single leave-one-out pass
+    serves the rate and the per-capita medians. The scoped execution rows feed several
+    branches, so they are checkpointed once instead of being recomputed from the ledger.
+    """
+    rows = execution.filter(F.col("fiscal_year").isin(*cfg.complete_years)).checkpoint(eager=True)
+    metrics = F.array(
+        F.struct(F.lit("rate").alias("_metric"), F.col("rate").alias("_value")),
+        F.struct(F.lit("per_capita").alias("_metric"), F.col("paid_per_capita").alias("_value")),
+    )
+    stacked = rows.select("fiscal_year", "function_name", "entity_id", F.inline(metrics))
+    medians = leave_one_out_median(stacked, ["fiscal_year", "function_name", "_metric"], "entity_id", "_value", "_median")
+    keys = ["fiscal_year", "function_name", "entity_id"]
+    both = medians.groupBy(*keys).agg(
+        F.max(F.when(F.col("_metric") == "rate", F.col("_median"))).alias("peer_median_rate"),
+        F.max(F.when(F.col("_metric") == "per_capita", F.col("_median"))).alias("peer_median_per_capita"),
+    )
+    out = rows.join(both, keys, "left")
     return out.select(
         "fiscal_year",
         "institution",
