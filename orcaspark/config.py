@@ -20,6 +20,9 @@ class AnalysisConfig:
     priority_functions: tuple[str, ...] = ("Saúde", "Educação")
     committed_stage: str = "Despesas Empenhadas"
     paid_stage: str = "Despesas Pagas"
+    liquidated_stage: str = "Despesas Liquidadas"
+    # Committed but not yet liquidated at year end, carried to the next year.
+    unprocessed_payables_stage: str = "Inscrição de Restos a Pagar Não Processados"
 
 
 @dataclass(frozen=True)

@@ -123,6 +123,16 @@ def subfunction_share_all_entities(spark: SparkSession, tables_dir: str) -> Data
     return sf.subfunction_share_all_entities(ledger, ex.function_execution(ledger, DEFAULT_ANALYSIS), DEFAULT_ANALYSIS)
 
 
+def liquidation_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed, liquidated, paid and carried-over money per year, entity and function."""
+    return ex.liquidation_funnel(read_ledger(spark, tables_dir), DEFAULT_ANALYSIS)
+
+
+def execution_rate_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's rate per function code against its own previous year."""
+    return ex.execution_rate_change(_execution(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 
@@ -382,3 +392,35 @@ FROM (
                                ORDER BY paid DESC, account_code ASC NULLS LAST, account_name ASC NULLS LAST) AS rn
   FROM ({SUBFUNCTION_SHARE_SQL}) s
 ) t WHERE rn = 1"""
+
+LIQUIDATION_FUNNEL_SQL = """
+WITH s AS (
+  SELECT fiscal_year, institution, entity_id, state, population, function_code, function_name,
+         CAST(COALESCE(SUM(CASE WHEN stage = 'Despesas Empenhadas' THEN amount END), 0) AS DECIMAL(28,2)) AS committed,
+         CAST(COALESCE(SUM(CASE WHEN stage = 'Despesas Liquidadas' THEN amount END), 0) AS DECIMAL(28,2)) AS liquidated,
+         CAST(COALESCE(SUM(CASE WHEN stage = 'Despesas Pagas' THEN amount END), 0) AS DECIMAL(28,2)) AS paid,
+         CAST(COALESCE(SUM(CASE WHEN stage = 'Inscrição de Restos a Pagar Não Processados' THEN amount END), 0) AS DECIMAL(28,2)) AS unprocessed_payables
+  FROM ledger
+  WHERE account_type = 'função'
+    AND stage IN ('Despesas Empenhadas', 'Despesas Liquidadas', 'Despesas Pagas', 'Inscrição de Restos a Pagar Não Processados')
+    AND fiscal_year IS NOT NULL AND institution IS NOT NULL AND entity_id IS NOT NULL
+    AND state IS NOT NULL AND population IS NOT NULL AND function_code IS NOT NULL
+    AND function_name IS NOT NULL
+  GROUP BY fiscal_year, institution, entity_id, state, population, function_code, function_name
+)
+SELECT *, CASE WHEN committed > 0 THEN liquidated::DOUBLE / committed::DOUBLE END AS liquidation_rate,
+          CASE WHEN liquidated > 0 THEN paid::DOUBLE / liquidated::DOUBLE END AS liquidated_paid_rate
+FROM s"""
+
+EXECUTION_RATE_CHANGE_SQL = f"""
+WITH {EXECUTION_CTE},
+yearly AS (
+  SELECT fiscal_year, entity_id, function_code, CAST(SUM(committed) AS DECIMAL(28,2)) AS committed,
+         CAST(SUM(paid) AS DECIMAL(28,2)) AS paid
+  FROM function_execution GROUP BY fiscal_year, entity_id, function_code
+),
+rated AS (SELECT *, CASE WHEN committed > 0 THEN paid::DOUBLE / committed::DOUBLE END AS rate FROM yearly)
+SELECT r.fiscal_year, r.entity_id, r.function_code, r.committed, r.paid, r.rate, p.rate AS previous_rate,
+       (r.rate - p.rate) * 100 AS rate_change_points
+FROM rated r LEFT JOIN rated p
+  ON p.fiscal_year = r.fiscal_year - 1 AND p.entity_id = r.entity_id AND p.function_code = r.function_code"""

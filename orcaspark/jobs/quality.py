@@ -54,6 +54,16 @@ def validate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def children_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Function rows against the sum of their children, per year, entity, stage and code."""
+    return q.children_reconciliation(read_ledger(spark, tables_dir))
+
+
+def repeated_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows repeated identically, with how often each occurs."""
+    return q.repeated_rows(read_ledger(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -145,3 +155,19 @@ CHECK_BROKEN_CHARACTERS_SQL = "\nUNION ALL\n".join(
     f"COUNT(*) FILTER (WHERE contains({c}, chr(65533))) = 0 AS passed FROM ledger"
     for c in _TEXT
 )
+
+CHILDREN_RECONCILIATION_SQL = """
+SELECT fiscal_year, entity_id, stage, function_code,
+       CAST(SUM(CASE WHEN account_type = 'função' THEN amount END) AS DECIMAL(28,2)) AS function_amount,
+       CAST(SUM(CASE WHEN account_type <> 'função' THEN amount END) AS DECIMAL(28,2)) AS children_amount,
+       CAST(SUM(CASE WHEN account_type = 'função' THEN amount END) AS DECIMAL(28,2))
+         - CAST(SUM(CASE WHEN account_type <> 'função' THEN amount END) AS DECIMAL(28,2)) AS difference,
+       COALESCE(CAST(SUM(CASE WHEN account_type = 'função' THEN amount END) AS DECIMAL(28,2))
+         = CAST(SUM(CASE WHEN account_type <> 'função' THEN amount END) AS DECIMAL(28,2)), FALSE) AS matches
+FROM ledger
+WHERE account_type IN ('função', 'subfunção', 'demais_subfunções')
+  AND fiscal_year IS NOT NULL AND entity_id IS NOT NULL AND stage IS NOT NULL AND function_code IS NOT NULL
+GROUP BY fiscal_year, entity_id, stage, function_code"""
+
+REPEATED_LEDGER_ROWS_SQL = """
+SELECT *, COUNT(*) AS occurrences FROM ledger GROUP BY ALL HAVING COUNT(*) > 1"""

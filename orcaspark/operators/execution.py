@@ -261,3 +261,53 @@ def execution_overview(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALY
             )
         ).alias("r")
     ).select("r.metric", "r.value")
+
+
+def liquidation_funnel(ledger: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
+    """Committed, liquidated, paid and carried-over amounts per execution key, with the
+    liquidation rate (liquidated / committed) and the payment rate of liquidated money."""
+    stages = [cfg.committed_stage, cfg.liquidated_stage, cfg.paid_stage, cfg.unprocessed_payables_stage]
+    rows = ledger.filter((F.col("account_type") == TYPE_FUNCTION) & F.col("stage").isin(*stages))
+    for key in EXECUTION_KEYS:
+        rows = rows.filter(F.col(key).isNotNull())
+    zero = F.lit(0).cast(MONEY_SUM)
+    names = ["committed", "liquidated", "paid", "unprocessed_payables"]
+    sums = rows.groupBy(*EXECUTION_KEYS).agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("stage") == stage, F.col("amount"))), zero).alias(name)
+            for stage, name in zip(stages, names)
+        ]
+    )
+    return sums.select(
+        *EXECUTION_KEYS,
+        *names,
+        ratio_if_positive(F.col("liquidated"), F.col("committed")).alias("liquidation_rate"),
+        ratio_if_positive(F.col("paid"), F.col("liquidated")).alias("liquidated_paid_rate"),
+    )
+
+
+def execution_rate_change(execution: DataFrame) -> DataFrame:
+    """Each entity and function code against its own previous year: rate change in points.
+
+    Rows of one entity and code are pooled per year (institution or population spellings
+    differ between years); the previous year is joined by key, so no window is needed.
+    """
+    keys = ["entity_id", "function_code"]
+    yearly = execution.groupBy("fiscal_year", *keys).agg(_money("committed"), _money("paid"))
+    yearly = yearly.withColumn("rate", ratio_if_positive(F.col("paid"), F.col("committed")))
+    previous = yearly.select(
+        (F.col("fiscal_year") + 1).alias("_next_year"),
+        *[F.col(k).alias(f"_p_{k}") for k in keys],
+        F.col("rate").alias("previous_rate"),
+    )
+    cond = [F.col("fiscal_year") == F.col("_next_year")] + [F.col(k) == F.col(f"_p_{k}") for k in keys]
+    joined = yearly.join(previous, cond, "left")
+    return joined.select(
+        "fiscal_year",
+        *keys,
+        "committed",
+        "paid",
+        "rate",
+        "previous_rate",
+        ((F.col("rate") - F.col("previous_rate")) * 100.0).alias("rate_change_points"),
+    )

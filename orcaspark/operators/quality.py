@@ -19,8 +19,10 @@ from orcaspark.functions.text import REPLACEMENT_CHAR
 from orcaspark.schema import (
     FUNCTION_LEVELS,
     LEDGER_COLUMNS,
+    MONEY_SUM,
     REQUIRED_COLUMNS,
     TOTAL_LABELS,
+    TYPE_FUNCTION,
     TYPE_SUBFUNCTION,
     TYPE_TOTAL,
     VALID_ACCOUNT_TYPES,
@@ -182,6 +184,35 @@ def check_broken_characters(ledger: DataFrame) -> DataFrame:
     return out.withColumn("passed", F.col("rows") == 0)
 
 
+def children_reconciliation(ledger: DataFrame) -> DataFrame:
+    """Per year, entity, stage and function code: the function row's amount against the sum of
+    its children (subfunctions and residual). Children need not add up; this shows by how much.
+    """
+    keys = ["fiscal_year", "entity_id", "stage", "function_code"]
+    scoped = ledger.filter(F.col("account_type").isin(*FUNCTION_LEVELS))
+    for k in keys:
+        scoped = scoped.filter(F.col(k).isNotNull())
+    sums = scoped.groupBy(*keys).agg(
+        F.sum(F.when(F.col("account_type") == TYPE_FUNCTION, F.col("amount"))).cast(MONEY_SUM).alias("function_amount"),
+        F.sum(F.when(F.col("account_type") != TYPE_FUNCTION, F.col("amount"))).cast(MONEY_SUM).alias("children_amount"),
+    )
+    difference = F.col("function_amount") - F.col("children_amount")
+    return sums.select(
+        *keys,
+        "function_amount",
+        "children_amount",
+        difference.alias("difference"),
+        F.coalesce(difference == 0, F.lit(False)).alias("matches"),
+    )
+
+
+def repeated_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows that occur more than once, identical in all columns, with their count."""
+    cols = list(ledger.columns)
+    counted = ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.filter(F.col("occurrences") > 1)
+
+
 @dataclass(frozen=True)
 class CheckResult:
     step: int

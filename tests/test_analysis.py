@@ -30,6 +30,8 @@ CASES = [
     ("subfunction_share", A.SUBFUNCTION_SHARE_SQL),
     ("top_subfunction", A.TOP_SUBFUNCTION_SQL),
     ("subfunction_share_all_entities", A.SUBFUNCTION_SHARE_ALL_ENTITIES_SQL),
+    ("liquidation_funnel", A.LIQUIDATION_FUNNEL_SQL),
+    ("execution_rate_change", A.EXECUTION_RATE_CHANGE_SQL),
 ]
 
 

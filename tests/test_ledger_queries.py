@@ -35,6 +35,8 @@ CASES = [
     (Q, "check_total_accounts", Q.CHECK_TOTAL_ACCOUNTS_SQL),
     (Q, "check_conditional_nulls", Q.CHECK_CONDITIONAL_NULLS_SQL),
     (Q, "check_broken_characters", Q.CHECK_BROKEN_CHARACTERS_SQL),
+    (Q, "children_reconciliation", Q.CHILDREN_RECONCILIATION_SQL),
+    (Q, "repeated_ledger_rows", Q.REPEATED_LEDGER_ROWS_SQL),
 ]
 
 
