@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orcaspark.config import DEFAULT_ANALYSIS, AnalysisConfig
 from orcaspark.functions.numbers import ratio, ratio_if_positive
 from orcaspark.functions.text import entity_display_name
-from orcaspark.operators.ordering import row_number_by, small_row_number
+from orcaspark.operators.ordering import exact_median_by, row_number_by, small_row_number
 from orcaspark.schema import EXECUTION_COLUMNS, EXECUTION_KEYS, MONEY_SUM, TYPE_FUNCTION
 
 
@@ -238,9 +238,11 @@ def lowest_rate_functions(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_AN
 
 def ranking_reference_line(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """Minimum and exact median of the reference-year entity rates, focus included."""
-    return entity_rates(execution, cfg).agg(
-        F.min("rate_pct").alias("min_rate_pct"), F.median("rate_pct").cast("double").alias("median_rate_pct")
-    )
+    rates = entity_rates(execution, cfg).withColumn("_all", F.lit(1))
+    median = exact_median_by(rates, ["_all"], "rate_pct", "median_rate_pct", ["entity_id"])
+    minimum = rates.agg(F.min("rate_pct").alias("min_rate_pct")).withColumn("_all", F.lit(1))
+    # One row always: the global minimum aggregate, with the median joined when values exist.
+    return minimum.join(median, "_all", "left").select("min_rate_pct", "median_rate_pct")
 
 
 def execution_overview(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:

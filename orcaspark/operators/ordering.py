@@ -50,3 +50,22 @@ def small_row_number(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     """Window row_number, for inputs bounded by a category domain (stages, levels, functions)."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols) if group_cols else Window.orderBy(*order_cols)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
+
+
+def exact_median_by(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, name: str, tie_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Exact median of ``value_col`` per group (mean of the two middle values when even).
+
+    Values are range-sorted into positions, then only the one or two middle positions of each
+    group are kept, so no group is ever buffered in one task. Groups without a non-null value
+    are absent; ``tie_cols`` spread equal values over partitions.
+    """
+    G = list(group_cols)
+    values = df.select(*G, value_col, *tie_cols).filter(F.col(value_col).isNotNull())
+    ranked = row_number_by(values, G, [F.col(value_col).asc(), *[F.col(c).asc_nulls_last() for c in tie_cols]], "_pos")
+    sizes = ranked.groupBy(*[F.col(c).alias(f"_s_{c}") for c in G]).agg(F.count(F.lit(1)).alias("_n"))
+    cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in G]
+    middle = (F.col("_pos") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_pos") == F.floor(F.col("_n") / 2) + 1)
+    picks = ranked.join(sizes, cond).filter(middle)
+    return picks.groupBy(*G).agg(F.avg(value_col).alias(name))

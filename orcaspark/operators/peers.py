@@ -15,19 +15,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_ANALYSIS, AnalysisConfig
-from orcaspark.operators.ordering import row_number_by
+from orcaspark.operators.ordering import exact_median_by, row_number_by
+
+
+def stacked_metrics(execution: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rate and per-capita paid stacked as (``_metric``, ``_value``) rows, one pass for both."""
+    metrics = F.array(
+        F.struct(F.lit("rate").alias("_metric"), F.col("rate").alias("_value")),
+        F.struct(F.lit("per_capita").alias("_metric"), F.col("paid_per_capita").alias("_value")),
+    )
+    return execution.select(*keep, F.inline(metrics))
 
 
 def peer_stats(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
-    """Median and mean of rate and per-capita paid per year and function, focus excluded."""
+    """Median and mean of rate and per-capita paid per year and function, focus excluded.
+
+    Means and counts are plain partial aggregates; the exact medians come from sorted
+    positions (``exact_median_by``), so a large function-year is never buffered in one task.
+    """
+    groups = ["fiscal_year", "function_name"]
     peers = execution.filter(F.col("entity_id") != cfg.focus_entity)
-    return peers.groupBy("fiscal_year", "function_name").agg(
+    summary = peers.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("peers"),
-        F.median("rate").cast("double").alias("median_rate"),
         F.avg("rate").alias("mean_rate"),
-        F.median("paid_per_capita").cast("double").alias("median_per_capita"),
         F.avg("paid_per_capita").alias("mean_per_capita"),
     )
+    medians = exact_median_by(
+        stacked_metrics(peers, [*groups, "entity_id"]), [*groups, "_metric"], "_value", "_median", ["entity_id"]
+    )
+    both = medians.groupBy(*[F.col(c).alias(f"_m_{c}") for c in groups]).agg(
+        F.max(F.when(F.col("_metric") == "rate", F.col("_median"))).alias("median_rate"),
+        F.max(F.when(F.col("_metric") == "per_capita", F.col("_median"))).alias("median_per_capita"),
+    )
+    joined = summary.join(both, [F.col(c).eqNullSafe(F.col(f"_m_{c}")) for c in groups], "left")
+    return joined.select(*groups, "peers", "median_rate", "mean_rate", "median_per_capita", "mean_per_capita")
 
 
 def approx_peer_stats(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS, accuracy: int = 10000) -> DataFrame:
@@ -122,16 +143,19 @@ def focus_scorecard(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS
     )
 
 
-def competition_rank_by(df: DataFrame, group_cols: Sequence[str], value_col: str, name: str) -> DataFrame:
+def competition_rank_by(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, name: str, tie_cols: Sequence[str] = ()
+) -> DataFrame:
     """``name`` = 1 + rows of the group with a strictly higher ``value_col``; null for null.
 
-    Positions come from a range sort; equal values then take their smallest position.
+    Positions come from a range sort (``tie_cols`` spread equal values over partitions); equal
+    values then take their smallest position.
     """
     base = df
     numbered = row_number_by(
-        base.select(*group_cols, value_col).filter(F.col(value_col).isNotNull()),
+        base.select(*group_cols, value_col, *tie_cols).filter(F.col(value_col).isNotNull()),
         group_cols,
-        [F.col(value_col).desc()],
+        [F.col(value_col).desc(), *[F.col(c).asc_nulls_last() for c in tie_cols]],
         "_rn",
     )
     firsts = numbered.groupBy(*[F.col(c).alias(f"_f_{c}") for c in group_cols], F.col(value_col).alias("_f_value")).agg(
@@ -148,8 +172,9 @@ def function_rank_table(execution: DataFrame) -> DataFrame:
     rows = execution.select(
         "fiscal_year", "institution", "entity_id", "state", "population", "function_code", "function_name", "rate", "paid_per_capita"
     )
-    ranked = competition_rank_by(rows, groups, "rate", "rate_rank")
-    ranked = competition_rank_by(ranked, groups, "paid_per_capita", "per_capita_rank")
+    ties = ["entity_id", "institution", "state", "population", "function_code"]
+    ranked = competition_rank_by(rows, groups, "rate", "rate_rank", ties)
+    ranked = competition_rank_by(ranked, groups, "paid_per_capita", "per_capita_rank", ties)
     entities = execution.groupBy(*[F.col(c).alias(f"_{c}") for c in groups]).agg(
         F.count_distinct("entity_id").alias("entities")
     )
@@ -208,11 +233,7 @@ def peer_comparison_all_entities(execution: DataFrame, cfg: AnalysisConfig = DEF
     branches, so they are checkpointed once instead of being recomputed from the ledger.
     """
     rows = execution.filter(F.col("fiscal_year").isin(*cfg.complete_years)).checkpoint(eager=True)
-    metrics = F.array(
-        F.struct(F.lit("rate").alias("_metric"), F.col("rate").alias("_value")),
-        F.struct(F.lit("per_capita").alias("_metric"), F.col("paid_per_capita").alias("_value")),
-    )
-    stacked = rows.select("fiscal_year", "function_name", "entity_id", F.inline(metrics))
+    stacked = stacked_metrics(rows, ["fiscal_year", "function_name", "entity_id"])
     medians = leave_one_out_median(stacked, ["fiscal_year", "function_name", "_metric"], "entity_id", "_value", "_median")
     keys = ["fiscal_year", "function_name", "entity_id"]
     both = medians.groupBy(*keys).agg(

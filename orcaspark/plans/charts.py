@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orcaspark.config import DEFAULT_ANALYSIS, AnalysisConfig
 from orcaspark.functions.numbers import currency_label, number_label, percent_label, rank_label
 from orcaspark.operators.execution import entity_rates
-from orcaspark.operators.ordering import row_number_by
+from orcaspark.operators.ordering import exact_median_by, row_number_by
 from orcaspark.operators.peers import focus_positions, focus_scorecard, focus_vs_peers
 
 
@@ -25,9 +25,13 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def ranking_chart_data(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """Entity rates of the reference year in ascending order, focus flag, median and baseline."""
     rates = entity_rates(execution, cfg)
-    stats = rates.agg(
-        F.median("rate_pct").cast("double").alias("median_rate_pct"),
-        (F.min("rate_pct") - 1.0).alias("baseline_pct"),
+    keyed = rates.withColumn("_all", F.lit(1))
+    median = exact_median_by(keyed, ["_all"], "rate_pct", "median_rate_pct", ["entity_id"])
+    stats = (
+        keyed.groupBy("_all")
+        .agg((F.min("rate_pct") - 1.0).alias("baseline_pct"))
+        .join(median, "_all", "left")
+        .select("median_rate_pct", "baseline_pct")
     )
     ordered = row_number_by(
         rates.select("entity_id", "entity_name", "state", "rate_pct"),
