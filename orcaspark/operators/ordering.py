@@ -1,9 +1,11 @@
-"""Ordinal positions (1..n, no ties) without moving a whole group into one task.
+"""Ordinal positions (1..n, no ties) without moving a large group into one task.
 
-A window without a partition, or partitioned by a handful of keys, sorts all rows of a group in
-a single task. Instead the rows are range-sorted across all partitions, each row keeps its
-partition and its place in it, and a small per-partition count table turns those into global
-positions. The sorted rows are checkpointed once so both readings see identical partitions.
+The input is checkpointed once, so whatever produced it runs exactly once. A bounded count of
+the checkpointed rows then picks the plan: up to ``SINGLE_TASK_ROWS`` rows are numbered by a
+window (one task per group, cheap at that size); beyond it the rows are range-sorted across
+all partitions, each row keeps its partition and its place in it, and a small per-partition
+count table turns those into global positions. The sorted rows are checkpointed too, so both
+readings of them see identical partitions.
 """
 
 from __future__ import annotations
@@ -15,21 +17,29 @@ from pyspark.sql import functions as F
 
 from orcaspark.session import checkpoint_root
 
+# Largest input numbered by a window in a single task per group.
+SINGLE_TASK_ROWS = 1_000_000
+
 
 def row_number_by(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
     name: str,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..n within each group of ``group_cols`` following ``order_cols``.
 
     Ties left by ``order_cols`` are numbered in an arbitrary but consistent way.
     """
     checkpoint_root(df.sparkSession)
+    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    base = df.checkpoint(eager=True)
+    if base.limit(limit + 1).count() <= limit:
+        return small_row_number(base, group_cols, order_cols, name)
     sort_cols = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
     ordered = (
-        df.orderBy(*sort_cols)
+        base.orderBy(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -196,11 +196,13 @@ def test_every_check_fails_on_its_corruption(spark):
     assert [r["column"] for r in q.check_broken_characters(broken).collect() if not r["passed"]] == ["institution"]
 
 
-def test_positions_do_not_depend_on_partitioning(spark):
+def test_positions_do_not_depend_on_partitioning_or_plan(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 37) % 101).cast("double").alias("v"), F.col("id"))
-    one = {(r["g"], r["id"]): r["p"] for r in row_number_by(df.coalesce(1), ["g"], [F.col("v").asc(), F.col("id").asc()], "p").collect()}
-    many = {(r["g"], r["id"]): r["p"] for r in row_number_by(df.repartition(13), ["g"], [F.col("v").asc(), F.col("id").asc()], "p").collect()}
-    assert one == many
-    medians = {r["g"]: r["m"] for r in exact_median_by(df.repartition(5), ["g"], "v", "m", ["id"]).collect()}
+    order = [F.col("v").asc(), F.col("id").asc()]
+    window = {(r["g"], r["id"]): r["p"] for r in row_number_by(df.coalesce(1), ["g"], order, "p").collect()}
+    for parts in (1, 13):
+        sorted_plan = row_number_by(df.repartition(parts), ["g"], order, "p", single_task_rows=0)
+        assert {(r["g"], r["id"]): r["p"] for r in sorted_plan.collect()} == window
     exact = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    medians = {r["g"]: r["m"] for r in exact_median_by(df.repartition(5), ["g"], "v", "m", ["id"]).collect()}
     assert medians == pytest.approx(exact)
