@@ -236,13 +236,20 @@ def lowest_rate_functions(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_AN
     )
 
 
+def ranking_reference_line_values(rates: DataFrame) -> dict[str, float | None]:
+    """The minimum and exact median of ``rate_pct`` over entity rates, fetched as two numbers."""
+    minimum = rates.agg(F.min("rate_pct").alias("m")).first()["m"]
+    median_rows = exact_median_by(rates.withColumn("_all", F.lit(1)), ["_all"], "rate_pct", "m", ["entity_id"]).collect()
+    return {"min_rate_pct": minimum, "median_rate_pct": median_rows[0]["m"] if median_rows else None}
+
+
 def ranking_reference_line(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
-    """Minimum and exact median of the reference-year entity rates, focus included."""
-    rates = entity_rates(execution, cfg).withColumn("_all", F.lit(1))
-    median = exact_median_by(rates, ["_all"], "rate_pct", "median_rate_pct", ["entity_id"])
-    minimum = rates.agg(F.min("rate_pct").alias("min_rate_pct")).withColumn("_all", F.lit(1))
-    # One row always: the global minimum aggregate, with the median joined when values exist.
-    return minimum.join(median, "_all", "left").select("min_rate_pct", "median_rate_pct")
+    """Minimum and exact median of the reference-year entity rates, focus included (one row)."""
+    rates = entity_rates(execution, cfg).checkpoint(eager=True)
+    line = ranking_reference_line_values(rates)
+    return execution.sparkSession.createDataFrame(
+        [(line["min_rate_pct"], line["median_rate_pct"])], "min_rate_pct double, median_rate_pct double"
+    )
 
 
 def execution_overview(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:

@@ -1,8 +1,8 @@
 """Tables behind the charts, and Brazilian display labels for the focus scorecard.
 
 Charts themselves are drawn elsewhere; these are the exact rows they plot. A whole-table
-statistic (median, minimum) is one aggregate row, attached to every row with a broadcast
-equi-join on a constant key, which ships that single row instead of gathering the table.
+statistic (median, minimum) is one aggregate row; its two numbers are fetched and added as
+literals, so no join against a constant is planned.
 """
 
 from __future__ import annotations
@@ -12,27 +12,15 @@ from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_ANALYSIS, AnalysisConfig
 from orcaspark.functions.numbers import currency_label, number_label, percent_label, rank_label
-from orcaspark.operators.execution import entity_rates
-from orcaspark.operators.ordering import exact_median_by, row_number_by
+from orcaspark.operators.execution import entity_rates, ranking_reference_line_values
+from orcaspark.operators.ordering import row_number_by
 from orcaspark.operators.peers import focus_positions, focus_scorecard, focus_vs_peers
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a single-row DataFrame to every row of ``df``."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def ranking_chart_data(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """Entity rates of the reference year in ascending order, focus flag, median and baseline."""
-    rates = entity_rates(execution, cfg)
-    keyed = rates.withColumn("_all", F.lit(1))
-    median = exact_median_by(keyed, ["_all"], "rate_pct", "median_rate_pct", ["entity_id"])
-    stats = (
-        keyed.groupBy("_all")
-        .agg((F.min("rate_pct") - 1.0).alias("baseline_pct"))
-        .join(median, "_all", "left")
-        .select("median_rate_pct", "baseline_pct")
-    )
+    rates = entity_rates(execution, cfg).checkpoint(eager=True)
+    line = ranking_reference_line_values(rates)
     ordered = row_number_by(
         rates.select("entity_id", "entity_name", "state", "rate_pct"),
         [],
@@ -44,7 +32,12 @@ def ranking_chart_data(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALY
         ],
         "plot_order",
     )
-    out = attach_one_row(ordered, stats)
+    out = ordered.withColumns(
+        {
+            "median_rate_pct": F.lit(line["median_rate_pct"]).cast("double"),
+            "baseline_pct": (F.lit(line["min_rate_pct"]) - 1.0).cast("double"),
+        }
+    )
     return out.select(
         "plot_order",
         "entity_id",

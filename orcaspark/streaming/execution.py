@@ -67,8 +67,7 @@ def run_execution_totals(
 def read_execution_totals(spark: SparkSession, output: str, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """The current execution table: per key, the sums of the latest batch that touched it."""
     updates = spark.read.parquet(output)
-    latest = updates.groupBy(*EXECUTION_KEYS).agg(
-        F.max_by(F.struct("committed", "paid"), "batch_id").alias("_latest")
-    )
-    sums = latest.select(*EXECUTION_KEYS, "_latest.committed", "_latest.paid")
+    last = updates.groupBy(*[F.col(k).alias(f"_l_{k}") for k in EXECUTION_KEYS]).agg(F.max("batch_id").alias("_last"))
+    cond = [F.col(k) == F.col(f"_l_{k}") for k in EXECUTION_KEYS] + [F.col("batch_id") == F.col("_last")]
+    sums = updates.join(last, cond).select(*EXECUTION_KEYS, "committed", "paid")
     return with_execution_metrics(sums, cfg).select(*STREAM_COLUMNS)
