@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
@@ -60,49 +60,60 @@ def plan_ingest(
     archives: DataFrame,
     landed: DataFrame,
     layout: LakeLayout = DEFAULT_LAYOUT,
-    order: Sequence[Column] | None = None,
+    order: Sequence[tuple[str, bool]] | None = None,
+    force: bool = False,
 ) -> DataFrame:
-    """Status of each '.zip' archive: (path, target, fiscal_year, status).
+    """Status of each '.zip' archive: (path, target, fiscal_year, status, lands).
 
-    ``order`` holds sort orders ranking the archives of one target; path breaks ties and is
-    the default.
+    ``order`` lists (column, ascending) pairs ranking the archives of one target; path breaks
+    ties and is the default. With ``force`` every good archive is written ('extraído') whatever the
+    target holds, and the last good archive of a target is the one whose text remains.
+    ``lands`` marks the archive whose text is written to its target.
     """
     manifest = archive_manifest(archives, layout)
     checked = manifest.join(report_checks(archive_summary(archives, layout)), F.col("path") == F.col("_rpath"), "left")
     good = F.col("year_ok") & F.col("target").isNotNull() & F.coalesce(F.col("_report_ok"), F.lit(False))
     checked = checked.withColumn("_good", good)
     # Archives of one target folder are a handful of restatements, so a window ranks them.
-    sort_key = list(order) if order is not None else []
-    w = Window.partitionBy("target").orderBy(*sort_key, F.col("path").asc())
-    firsts = (
-        checked.filter(F.col("_good"))
-        .withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select(F.col("target").alias("_ftarget"), F.col("path").alias("_first_path"))
+    keys = [*(order or []), ("path", True)]
+    first = [F.col(c).asc() if up else F.col(c).desc() for c, up in keys]
+    last = [F.col(c).desc() if up else F.col(c).asc() for c, up in keys]
+    ranked = checked.filter(F.col("_good")).withColumns(
+        {
+            "_rank_first": F.row_number().over(Window.partitionBy("target").orderBy(*first)),
+            "_rank_last": F.row_number().over(Window.partitionBy("target").orderBy(*last)),
+        }
+    )
+    chosen = ranked.filter(F.col("_rank_last" if force else "_rank_first") == 1).select(
+        F.col("target").alias("_ftarget"), F.col("path").alias("_chosen_path")
     )
     states = target_states(landed, layout)
-    joined = checked.join(firsts, F.col("target") == F.col("_ftarget"), "left").join(
+    joined = checked.join(chosen, F.col("target") == F.col("_ftarget"), "left").join(
         states, F.col("target") == F.col("_ttarget"), "left"
     )
-    status = (
-        F.when(~F.col("_good"), F.lit(STATUS_ERROR))
-        .when(F.col("path") != F.col("_first_path"), F.lit(STATUS_SKIPPED))
-        .when(F.coalesce(F.col("_tvalid"), F.lit(False)), F.lit(STATUS_SKIPPED))
-        .when(F.col("_ttarget").isNotNull(), F.lit(STATUS_UPDATED))
-        .otherwise(F.lit(STATUS_EXTRACTED))
-    )
-    return joined.select("path", "target", "fiscal_year", status.alias("status"))
+    chosen_here = F.col("path") == F.col("_chosen_path")
+    if force:
+        status = F.when(~F.col("_good"), F.lit(STATUS_ERROR)).otherwise(F.lit(STATUS_EXTRACTED))
+        lands = F.col("_good") & chosen_here
+    else:
+        status = (
+            F.when(~F.col("_good"), F.lit(STATUS_ERROR))
+            .when(~chosen_here, F.lit(STATUS_SKIPPED))
+            .when(F.coalesce(F.col("_tvalid"), F.lit(False)), F.lit(STATUS_SKIPPED))
+            .when(F.col("_ttarget").isNotNull(), F.lit(STATUS_UPDATED))
+            .otherwise(F.lit(STATUS_EXTRACTED))
+        )
+        lands = status.isin(STATUS_EXTRACTED, STATUS_UPDATED)
+    return joined.select("path", "target", "fiscal_year", status.alias("status"), F.coalesce(lands, F.lit(False)).alias("lands"))
 
 
 def lines_to_land(status: DataFrame, archives: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Landed rows (target, path, line_no, text) of the archives that extract or update.
+    """Landed rows (target, path, line_no, text) of the archives marked ``lands``.
 
     Only those archives are unpacked: the landing list (one row per archive) is joined to the
     archives before any content is read.
     """
-    landing = broadcast_if_small(
-        status.filter(F.col("status").isin(STATUS_EXTRACTED, STATUS_UPDATED)).select(F.col("path").alias("_apath"), "target")
-    )
+    landing = broadcast_if_small(status.filter(F.col("lands")).select(F.col("path").alias("_apath"), "target"))
     chosen = archives.join(landing, F.col("path") == F.col("_apath")).select("path", "modification_time", "length", "content")
     lines = archive_report_lines(chosen, layout)
     targets = landing.select(F.col("_apath").alias("_lpath"), F.col("target"))
@@ -141,16 +152,17 @@ def run_ingest(
     archives: DataFrame,
     store: str,
     layout: LakeLayout = DEFAULT_LAYOUT,
-    order: Sequence[Column] | None = None,
+    order: Sequence[tuple[str, bool]] | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """One ingest pass over ``archives`` against the landed ``store``; returns the statuses.
 
     The status table is checkpointed first (it reads the store), then the landed targets are
-    written in one job.
+    written in one job. The result has the four status columns.
     """
-    status = plan_ingest(archives, read_store(spark, store), layout, order).checkpoint(eager=True)
+    status = plan_ingest(archives, read_store(spark, store), layout, order, force).checkpoint(eager=True)
     write_targets(lines_to_land(status, archives, layout), store)
-    return status
+    return status.select(*STATUS_COLUMNS)
 
 
 def status_counts(status: DataFrame) -> DataFrame:

@@ -26,13 +26,19 @@ PROBLEM_MANY_MEMBERS = "varios_membros"
 
 
 def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files under ``root`` as (path, modification_time, length, content)."""
-    return (
+    """All files under ``root`` as (path, modification_time, length, content).
+
+    A missing folder fails in the reader; an empty one raises here (only paths are listed).
+    """
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select("path", "modification_time", "length", "content")
+        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
+    if files.select("path").limit(1).count() == 0:
+        raise FileNotFoundError(f"no files under {root}")
+    return files
 
 
 def zip_archives(archives: DataFrame) -> DataFrame:

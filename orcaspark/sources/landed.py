@@ -8,7 +8,7 @@ declared all-text schema, then native casts; nothing leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
@@ -29,6 +29,28 @@ _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"'}
 _QUOTED_FIELD = r'"(?:[^"]|"")*"'
 
 
+def read_landed_folder(spark: SparkSession, root: str, name_glob: str = "*.csv") -> DataFrame:
+    """Landed report files under ``root`` as numbered lines (path, line_no, text).
+
+    Each file is split at LF (a CR stays with its line, as in landed text) and a final empty
+    piece after the last LF is not a line. Bytes that are not UTF-8 decode to U+FFFD, which the
+    file contract then reports as broken text. A file is one value while it is split, so this
+    suits report-sized files; Spark's text source gives no line numbers.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", name_glob)
+        .load(root)
+    )
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    pieces = F.split(text, "\n", -1)
+    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    return files.select("path", F.posexplode(lines).alias("_pos", "text")).select(
+        "path", (F.col("_pos") + 1).cast("int").alias("line_no"), "text"
+    )
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (path, line_no): copies of a line carry the same text, so a hash-aggregated
     distinct over the three columns removes them."""

@@ -18,7 +18,7 @@ from orcaspark.operators import ingest as ing
 from orcaspark.session import hadoop_fs
 
 DONE_MARKER = "_LANDED"
-STATUS_SCHEMA = "path string, target string, fiscal_year int, status string"
+STATUS_SCHEMA = "path string, target string, fiscal_year int, status string, lands boolean"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,7 +37,7 @@ def ingest_batch(
         status = spark.read.schema(STATUS_SCHEMA).parquet(folder)
     else:
         status = ing.plan_ingest(
-            batch, ing.read_store(spark, store), layout, order=[F.col("modification_time").asc()]
+            batch, ing.read_store(spark, store), layout, order=[("modification_time", True)]
         ).checkpoint(eager=True)
         status.write.mode("overwrite").parquet(folder)
     ing.write_targets(ing.lines_to_land(status, batch, layout), store)

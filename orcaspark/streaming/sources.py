@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orcaspark.session import hadoop_fs
@@ -28,7 +29,8 @@ def read_parquet_stream(
 
 def read_archive_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files arriving under a download folder as (path, modification_time, length, content)."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(root).select("path", "modification_time", "length", "content")
+    return reader.load(root).select("path", F.col("modificationTime").alias("modification_time"), "length", "content")

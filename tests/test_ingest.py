@@ -139,13 +139,15 @@ def test_hand_made_archives(spark, scratch):
     landed = ing.read_store(spark, store).orderBy("line_no").collect()
     assert [r["path"] for r in landed] == ["/lake/landed/AA/2024/finbra.csv"] * 5
     assert landed[4]["text"].endswith("10 - Saúde;id-1;1.500,50")
-    # Forced order: b before a when archives are ranked by descending path.
+    # Another order: b before a when archives are ranked by descending path.
     store2 = os.path.join(scratch, "landed2")
     ing.import_landed(spark.createDataFrame([], "path string, line_no int, text string"), store2)
-    from pyspark.sql import functions as F
-
-    forced = {r["path"]: r["status"] for r in ing.run_ingest(spark, archives, store2, order=[F.col("path").desc()]).collect()}
-    assert forced["/lake/zips/AA/2024/b.zip"] == "extraído" and forced["/lake/zips/AA/2024/a.zip"] == "ignorado"
+    reordered = {r["path"]: r["status"] for r in ing.run_ingest(spark, archives, store2, order=[("path", False)]).collect()}
+    assert reordered["/lake/zips/AA/2024/b.zip"] == "extraído" and reordered["/lake/zips/AA/2024/a.zip"] == "ignorado"
+    # Forced: every good archive is written and the last one of a target remains.
+    forced = {r["path"]: r["status"] for r in ing.run_ingest(spark, archives, store, force=True).collect()}
+    assert forced["/lake/zips/AA/2024/a.zip"] == "extraído" and forced["/lake/zips/AA/2024/b.zip"] == "extraído"
+    assert forced["/lake/zips/AA/2023/utf8.zip"] == "erro"
 
 
 def test_consolidated_ledger_round_trip(spark, data_root, scratch):
@@ -199,3 +201,27 @@ def test_year_upsert_replaces_resubmitted_pairs(spark, data_root, scratch):
     again = co.upsert_years(spark, store, new_rows)
     assert sorted((tuple(r) for r in again.collect()), key=repr) == expected
     assert merged.filter(F.col("fiscal_year").isNull()).count() == ledger.filter(F.col("fiscal_year").isNull()).count()
+
+
+def test_folder_readers(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    os.makedirs(os.path.join(root, "AA", "2024"))
+    os.makedirs(os.path.join(root, "AB", "2024"))
+    # Made-up landed files: one with CRLF ends and a final LF, one without a final LF.
+    with open(os.path.join(root, "AA", "2024", "finbra.csv"), "wb") as fh:
+        fh.write("m1\r\nm2\r\nm3\r\nInstituição;x\r\n".encode("utf-8"))
+    with open(os.path.join(root, "AB", "2024", "finbra.csv"), "wb") as fh:
+        fh.write(b"a\nb\xe7\n\nc")
+    got = sorted((p.rsplit("/", 3)[-3], n, t) for p, n, t in la.read_landed_folder(spark, root).collect())
+    assert got == [
+        ("AA", 1, "m1\r"), ("AA", 2, "m2\r"), ("AA", 3, "m3\r"), ("AA", 4, "Instituição;x\r"),
+        ("AB", 1, "a"), ("AB", 2, "b�"), ("AB", 3, ""), ("AB", 4, "c"),
+    ]
+    zips = os.path.join(scratch, "zips", "AA", "2024")
+    os.makedirs(zips)
+    with open(os.path.join(zips, "a.zip"), "wb") as fh:
+        fh.write(_zip({"finbra.csv": b"x"}))
+    assert ar.read_archive_folder(spark, os.path.join(scratch, "zips")).count() == 1
+    os.makedirs(os.path.join(scratch, "empty"))
+    with pytest.raises(FileNotFoundError):
+        ar.read_archive_folder(spark, os.path.join(scratch, "empty"))

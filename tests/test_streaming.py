@@ -74,3 +74,32 @@ def test_stream_ingest_in_several_batches_and_restart(spark, data_root, scratch)
     )
     got = {r["path"]: tuple(r) for r in sa.read_statuses(spark, status).collect()}
     assert got == expected
+
+
+def test_archive_folder_stream(spark, scratch):
+    import io
+    import zipfile
+
+    from orcaspark.streaming.sources import read_archive_stream
+
+    header = ref.HEADER.encode("latin-1")
+    # Made-up report text for the test.
+    body = b"m\nm\nm\n" + header + b"\nP;1;AA;1;Despesas Pagas;10 - X;id;1,00\n"
+    folder = os.path.join(scratch, "zips", "AA", "2024")
+    os.makedirs(folder)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("finbra.csv", body)
+    with open(os.path.join(folder, "a.zip"), "wb") as fh:
+        fh.write(buf.getvalue())
+    store = os.path.join(scratch, "landed")
+    ing.import_landed(spark.createDataFrame([], "path string, line_no int, text string"), store)
+    root = "file:" + os.path.join(scratch, "zips")
+    stream = read_archive_stream(spark, root)
+    from orcaspark.config import LakeLayout
+
+    layout = LakeLayout(archive_root=root)
+    sa.run_archive_ingest(stream, store, os.path.join(scratch, "status"), os.path.join(scratch, "ckpt"), layout)
+    statuses = [tuple(r) for r in sa.read_statuses(spark, os.path.join(scratch, "status")).collect()]
+    assert statuses == [(root + "/AA/2024/a.zip", "AA/2024", 2024, "extraído")]
+    assert ing.read_store(spark, store).count() == 5
