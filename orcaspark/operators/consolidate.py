@@ -1,18 +1,20 @@
 """Consolidation: landed report text to the classified 16-column ledger, and year upserts.
 
-The gate runs before anything is written: if a label is unclassified, or a function-level or
-child row has no function name, the job raises and names the offending labels. The ledger is
-written as Parquet partitioned by ``fiscal_year``.
+The gate runs before anything reaches the ledger: if a label is unclassified, or a
+function-level or child row has no function name, the job raises and names the offending
+labels. The ledger is written as Parquet partitioned by ``fiscal_year``.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orcaspark.operators.accounts import classify
+from orcaspark.session import hadoop_fs
 from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, TYPE_UNCLASSIFIED
 from orcaspark.sources.landed import clean_report_rows, header_contract
 
@@ -52,7 +54,7 @@ def check_gate(ledger_rows: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class ConsolidationResult:
-    ledger: DataFrame
+    ledger: DataFrame | None
     invalid_files: DataFrame
 
 
@@ -61,15 +63,34 @@ def consolidate(
 ) -> ConsolidationResult:
     """Build the ledger from landed text, gate it, and write it to ``output`` (None: dry run).
 
-    An existing ledger at ``output`` is replaced only when ``replace`` is set. The rows are
-    checkpointed once so the gate and the write read the same materialised data.
+    The rows are written once, to a staging folder beside ``output``; the gate then reads only
+    the level and function-name columns of the staged files. On success the staging folder is
+    renamed into place (or, with ``replace``, written over an existing ledger); on failure it is
+    removed and ``output`` is untouched. A dry run parses and gates without writing.
     """
-    rows = classified_rows(landed, dictionary).checkpoint(eager=True)
-    check_gate(rows)
-    if output is not None:
-        rows.write.mode("overwrite" if replace else "errorifexists").partitionBy("fiscal_year").parquet(output)
+    spark = landed.sparkSession
+    rows = classified_rows(landed, dictionary)
     invalid = header_contract(landed).filter(~F.col("valid"))
-    return ConsolidationResult(rows, invalid)
+    if output is None:
+        check_gate(rows)
+        return ConsolidationResult(None, invalid)
+    fs, target = hadoop_fs(spark, output)
+    if fs.exists(target) and not replace:
+        raise FileExistsError(output)
+    staging = f"{output.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").partitionBy("fiscal_year").parquet(staging)
+    _, staging_path = hadoop_fs(spark, staging)
+    try:
+        check_gate(read_written_ledger(spark, staging))
+    except ClassificationError:
+        fs.delete(staging_path, True)
+        raise
+    if fs.exists(target):
+        read_written_ledger(spark, staging).write.mode("overwrite").partitionBy("fiscal_year").parquet(output)
+        fs.delete(staging_path, True)
+    else:
+        fs.rename(staging_path, target)
+    return ConsolidationResult(read_written_ledger(spark, output), invalid)
 
 
 def read_written_ledger(spark: SparkSession, path: str) -> DataFrame:
