@@ -206,3 +206,15 @@ def test_positions_do_not_depend_on_partitioning_or_plan(spark):
     exact = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     medians = {r["g"]: r["m"] for r in exact_median_by(df.repartition(5), ["g"], "v", "m", ["id"]).collect()}
     assert medians == pytest.approx(exact)
+
+
+def test_strict_validation_raises_on_first_failure(spark, data_root):
+    import os
+
+    ledger = spark.read.parquet(os.path.join(data_root, "sf0.001", "ledger.parquet"))
+    registry = spark.read.parquet(os.path.join(data_root, "sf0.001", "entity_registry.parquet"))
+    swapped = ledger.select("institution", "fiscal_year", *ledger.columns[2:])
+    with pytest.raises(q.ValidationError, match="check_columns"):
+        q.validate_strict(swapped, registry)
+    report = q.validation_report(swapped, registry).collect()
+    assert [(r["step"], r["check"], r["passed"]) for r in report] == [(1, "check_columns", False)]
