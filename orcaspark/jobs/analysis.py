@@ -133,6 +133,20 @@ def execution_rate_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.execution_rate_change(_execution(spark, tables_dir))
 
 
+def stage_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stages each entity reports per function code and year, and how many are missing."""
+    return ex.stage_coverage(read_ledger(spark, tables_dir), DEFAULT_ANALYSIS)
+
+
+# Years laid side by side in the rate history: the complete years and the partial one after.
+HISTORY_YEARS = (*DEFAULT_ANALYSIS.complete_years, DEFAULT_ANALYSIS.complete_years[-1] + 1)
+
+
+def entity_function_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each entity's rate per function code across the years, one column per year."""
+    return ex.entity_function_history(_execution(spark, tables_dir), HISTORY_YEARS)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 
@@ -424,3 +438,29 @@ SELECT r.fiscal_year, r.entity_id, r.function_code, r.committed, r.paid, r.rate,
        (r.rate - p.rate) * 100 AS rate_change_points
 FROM rated r LEFT JOIN rated p
   ON p.fiscal_year = r.fiscal_year - 1 AND p.entity_id = r.entity_id AND p.function_code = r.function_code"""
+
+STAGE_COVERAGE_SQL = """
+SELECT fiscal_year, entity_id, function_code,
+       COALESCE(BOOL_OR(stage = 'Despesas Empenhadas'), FALSE) AS has_committed,
+       COALESCE(BOOL_OR(stage = 'Despesas Liquidadas'), FALSE) AS has_liquidated,
+       COALESCE(BOOL_OR(stage = 'Despesas Pagas'), FALSE) AS has_paid,
+       COALESCE(BOOL_OR(stage = 'Inscrição de Restos a Pagar Não Processados'), FALSE) AS has_unprocessed_payables,
+       (NOT COALESCE(BOOL_OR(stage = 'Despesas Empenhadas'), FALSE))::INTEGER
+       + (NOT COALESCE(BOOL_OR(stage = 'Despesas Liquidadas'), FALSE))::INTEGER
+       + (NOT COALESCE(BOOL_OR(stage = 'Despesas Pagas'), FALSE))::INTEGER
+       + (NOT COALESCE(BOOL_OR(stage = 'Inscrição de Restos a Pagar Não Processados'), FALSE))::INTEGER AS missing_stages
+FROM ledger
+WHERE account_type = 'função' AND fiscal_year IS NOT NULL AND entity_id IS NOT NULL AND function_code IS NOT NULL
+GROUP BY fiscal_year, entity_id, function_code"""
+
+# One column per year of the history, 2019 to 2025.
+ENTITY_FUNCTION_HISTORY_SQL = f"""
+WITH {EXECUTION_CTE},
+yearly AS (
+  SELECT entity_id, function_code, fiscal_year,
+         CASE WHEN SUM(committed) > 0 THEN SUM(paid)::DOUBLE / SUM(committed)::DOUBLE END AS rate
+  FROM function_execution GROUP BY entity_id, function_code, fiscal_year
+)
+SELECT entity_id, function_code,
+""" + ",\n".join(f"       MAX(rate) FILTER (WHERE fiscal_year = {y}) AS rate_{y}" for y in range(2019, 2026)) + """
+FROM yearly GROUP BY entity_id, function_code"""

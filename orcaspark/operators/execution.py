@@ -320,3 +320,35 @@ def execution_rate_change(execution: DataFrame) -> DataFrame:
         "previous_rate",
         ((F.col("rate") - F.col("previous_rate")) * 100.0).alias("rate_change_points"),
     )
+
+
+def stage_coverage(ledger: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
+    """Which of the four stages each entity reports for each function code and year."""
+    stages = {
+        "has_committed": cfg.committed_stage,
+        "has_liquidated": cfg.liquidated_stage,
+        "has_paid": cfg.paid_stage,
+        "has_unprocessed_payables": cfg.unprocessed_payables_stage,
+    }
+    keys = ["fiscal_year", "entity_id", "function_code"]
+    rows = ledger.filter(F.col("account_type") == TYPE_FUNCTION)
+    for k in keys:
+        rows = rows.filter(F.col(k).isNotNull())
+    flags = rows.groupBy(*keys).agg(
+        *[F.coalesce(F.bool_or(F.col("stage") == stage), F.lit(False)).alias(name) for name, stage in stages.items()]
+    )
+    missing = sum((~F.col(name)).cast("int") for name in stages)
+    return flags.withColumn("missing_stages", missing)
+
+
+def entity_function_history(execution: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Each entity's execution rate per function code, one column per year (``rate_<year>``).
+
+    Rows of one entity, code and year are pooled first; the pivot is given its years, so no
+    extra pass discovers them.
+    """
+    keys = ["entity_id", "function_code"]
+    yearly = execution.groupBy(*keys, "fiscal_year").agg(_money("committed"), _money("paid"))
+    rated = yearly.withColumn("rate", ratio_if_positive(F.col("paid"), F.col("committed")))
+    wide = rated.groupBy(*keys).pivot("fiscal_year", list(years)).agg(F.first("rate"))
+    return wide.select(*keys, *[F.col(str(y)).alias(f"rate_{y}") for y in years])

@@ -32,6 +32,8 @@ CASES = [
     ("subfunction_share_all_entities", A.SUBFUNCTION_SHARE_ALL_ENTITIES_SQL),
     ("liquidation_funnel", A.LIQUIDATION_FUNNEL_SQL),
     ("execution_rate_change", A.EXECUTION_RATE_CHANGE_SQL),
+    ("stage_coverage", A.STAGE_COVERAGE_SQL),
+    ("entity_function_history", A.ENTITY_FUNCTION_HISTORY_SQL),
 ]
 
 
