@@ -189,9 +189,11 @@ def leave_one_out_median(
 
     Returns one row per (group, member) present in ``rows``. With the group's non-null values
     at sorted positions 1..n and a member owning k of them, the median of the other m = n - k
-    values sits at remaining ranks (m+1) div 2 and m div 2 + 1, which lie among the original
-    positions from (m+1) div 2 to m div 2 + 1 + k. Only those k + 2 candidates per member are
-    examined, so the work is linear in the rows and no group is gathered in one place.
+    values sits at remaining ranks (m+1) div 2 and m div 2 + 1. A member owning at most one
+    value finds them arithmetically: remaining rank r is original position r, or r + 1 from
+    its own position on. Members owning several values (rare) examine the k + 2 candidate
+    positions from (m+1) div 2 to m div 2 + 1 + k with a small window per member. The work is
+    linear in the rows and no group is gathered in one place.
     """
     G = list(group_cols)
     base = rows.select(*G, member_col, value_col)
@@ -206,19 +208,47 @@ def leave_one_out_median(
         .withColumn("_r2", (F.floor(F.col("_m") / 2) + 1).cast("long"))
     )
     live = pairs.filter(F.col("_m") > 0).select(*G, member_col, "_k", "_r1", "_r2")
-    candidates = live.select(
+
+    # At most one own value: shift each wanted rank past the member's own position.
+    single = live.filter(F.col("_k") <= 1)
+    own_pos = ranked.select(*G, member_col, F.col("_pos").cast("long").alias("_own"))
+    single = single.join(own_pos, G + [member_col], "left")
+    simple_picks = single.select(
+        *G,
+        member_col,
+        F.explode(
+            F.array_distinct(
+                F.array(
+                    *[
+                        F.col(r) + F.when(F.col("_own").isNotNull() & (F.col(r) >= F.col("_own")), 1).otherwise(0)
+                        for r in ("_r1", "_r2")
+                    ]
+                )
+            )
+        ).alias("_q"),
+    )
+
+    # Several own values: mark candidates and own positions, count own positions before each.
+    multi = live.filter(F.col("_k") >= 2)
+    candidates = multi.select(
         *G, member_col, "_r1", "_r2",
         F.explode(F.sequence(F.col("_r1"), F.col("_r2") + F.col("_k"))).alias("_q"),
         F.lit(0).alias("_own"),
     )
-    own = ranked.join(live, G + [member_col]).select(
+    owns = ranked.join(multi, G + [member_col]).select(
         *G, member_col, "_r1", "_r2", F.col("_pos").cast("long").alias("_q"), F.lit(1).alias("_own")
     )
-    marks = candidates.unionByName(own).groupBy(*G, member_col, "_r1", "_r2", "_q").agg(F.max("_own").alias("_own"))
+    marks = candidates.unionByName(owns).groupBy(*G, member_col, "_r1", "_r2", "_q").agg(F.max("_own").alias("_own"))
     before = Window.partitionBy(*G, member_col).orderBy("_q").rowsBetween(Window.unboundedPreceding, -1)
     marks = marks.withColumn("_own_before", F.coalesce(F.sum("_own").over(before), F.lit(0)))
-    picks = marks.filter(F.col("_own") == 0).withColumn("_rank", F.col("_q") - F.col("_own_before"))
-    picks = picks.filter((F.col("_rank") == F.col("_r1")) | (F.col("_rank") == F.col("_r2")))
+    multi_picks = (
+        marks.filter(F.col("_own") == 0)
+        .withColumn("_rank", F.col("_q") - F.col("_own_before"))
+        .filter((F.col("_rank") == F.col("_r1")) | (F.col("_rank") == F.col("_r2")))
+        .select(*G, member_col, "_q")
+    )
+
+    picks = simple_picks.unionByName(multi_picks)
     at = ranked.select(*[F.col(c).alias(f"_v_{c}") for c in G], F.col("_pos").cast("long").alias("_vpos"), F.col(value_col).alias("_value"))
     cond = [picks[c].eqNullSafe(at[f"_v_{c}"]) for c in G] + [picks["_q"] == at["_vpos"]]
     medians = picks.join(at, cond).groupBy(*G, member_col).agg(F.avg("_value").alias(name))

@@ -218,3 +218,34 @@ def test_strict_validation_raises_on_first_failure(spark, data_root):
         q.validate_strict(swapped, registry)
     report = q.validation_report(swapped, registry).collect()
     assert [(r["step"], r["check"], r["passed"]) for r in report] == [(1, "check_columns", False)]
+
+
+def test_leave_one_out_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    rng = random.Random(11)
+    rows = []
+    for g in range(6):
+        for member in range(rng.randint(1, 9)):
+            # Some members own several values (and some own only nulls) in a group.
+            for _ in range(rng.choice([1, 1, 1, 2, 3])):
+                value = rng.choice([None, rng.randint(0, 20) / 4])
+                rows.append((g, f"m{member}", value))
+    df = spark.createDataFrame(rows, "g int, member string, v double")
+    expected = {}
+    for g, member, _ in rows:
+        others = [v for gg, mm, v in rows if gg == g and mm != member and v is not None]
+        expected[(g, member)] = statistics.median(others) if others else None
+    for limit in (None, 0):
+        from orcaspark.operators import ordering
+
+        saved = ordering.SINGLE_TASK_ROWS
+        ordering.SINGLE_TASK_ROWS = saved if limit is None else limit
+        try:
+            got = {(r["g"], r["member"]): r["m"] for r in pe.leave_one_out_median(df, ["g"], "member", "v", "m").collect()}
+        finally:
+            ordering.SINGLE_TASK_ROWS = saved
+        assert got.keys() == expected.keys()
+        for key, value in expected.items():
+            assert (got[key] is None) == (value is None) and (value is None or got[key] == pytest.approx(value)), key
