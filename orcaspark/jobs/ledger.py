@@ -231,8 +231,8 @@ FROM (
 MISSING_REPORTS_SQL = """
 WITH due AS (
   SELECT y.fiscal_year::INTEGER AS fiscal_year, r.entity_id, r.institution, r.state
-  FROM entity_registry r CROSS JOIN (SELECT range AS fiscal_year FROM range(2019, 2026)) y
-  WHERE r.first_year <= y.fiscal_year AND (r.last_year IS NULL OR r.last_year >= y.fiscal_year)
+  FROM entity_registry r JOIN (SELECT range AS fiscal_year FROM range(2019, 2026)) y
+    ON r.first_year <= y.fiscal_year AND (r.last_year IS NULL OR r.last_year >= y.fiscal_year)
 )
 SELECT d.* FROM due d
 WHERE NOT EXISTS (SELECT 1 FROM ledger l WHERE l.fiscal_year = d.fiscal_year AND l.entity_id = d.entity_id)"""
