@@ -249,3 +249,16 @@ def test_leave_one_out_median_matches_brute_force(spark):
         assert got.keys() == expected.keys()
         for key, value in expected.items():
             assert (got[key] is None) == (value is None) and (value is None or got[key] == pytest.approx(value)), key
+
+
+def test_command_line_validation_exit_status(spark, data_root, scratch, capsys):
+    import os
+
+    from orcaspark.__main__ import main
+
+    # The given tables are dirty, so validation stops at a failing check with status 1.
+    assert main(["validate", os.path.join(data_root, "sf0.001")]) == 1
+    assert "FAILED" in capsys.readouterr().out
+    assert main(["consolidate", os.path.join(data_root, "sf0.001"), os.path.join(scratch, "ledger")]) == 0
+    assert os.path.isdir(os.path.join(scratch, "ledger"))
+    assert main(["query", "entity_ranking", os.path.join(data_root, "sf0.001"), "--rows", "3"]) == 0
