@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orcaspark.operators.accounts import classify
+from orcaspark.operators.accounts import classify_rows
 from orcaspark.session import hadoop_fs
 from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, TYPE_UNCLASSIFIED
 from orcaspark.sources.landed import clean_report_rows, header_contract
@@ -29,7 +29,7 @@ class ClassificationError(RuntimeError):
 def classified_rows(landed: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Clean report rows of valid landed files, classified, in ledger column order."""
     rows = clean_report_rows(landed)
-    return classify(rows, dictionary).select(*LEDGER_COLUMNS)
+    return classify_rows(rows, dictionary).select(*LEDGER_COLUMNS)
 
 
 def gate_failures(ledger_rows: DataFrame) -> DataFrame:

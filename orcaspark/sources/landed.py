@@ -84,6 +84,20 @@ def header_contract(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     )
 
 
+def valid_files(unique: DataFrame) -> DataFrame:
+    """Paths of valid files with their year, from one boolean hash aggregate per file."""
+    header_here = (F.col("line_no") == HEADER_LINE) & (strip_one_cr(F.col("text")) == HEADER_TEXT)
+    per_file = unique.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.bool_or(header_here).alias("_header_ok"),
+        F.bool_or(has_replacement_char(F.col("text"))).alias("_broken"),
+    )
+    valid = (F.col("_lines") >= HEADER_LINE) & F.col("_header_ok") & ~F.col("_broken")
+    return per_file.filter(valid).select(
+        F.col("path").alias("_vpath"), year_of_folder(parent_folder(F.col("path"))).alias("fiscal_year")
+    )
+
+
 def field_count(line: Column) -> Column:
     """Number of ';'-separated fields, with separators inside quoted fields ignored."""
     return F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ";", -1))
@@ -97,9 +111,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """
     unique = distinct_lines(lines)
     # One row per valid file: adaptive execution broadcasts it once its real size is known.
-    valid = header_contract(unique, deduplicated=True).filter(F.col("valid")).select(
-        F.col("path").alias("_vpath"), "fiscal_year"
-    )
+    valid = valid_files(unique)
     data = (
         unique.join(valid, F.col("path") == F.col("_vpath"))
         .filter(F.col("line_no") > HEADER_LINE)
