@@ -37,8 +37,12 @@ def bundle_reports(ledger: DataFrame, execution: DataFrame, cfg: AnalysisConfig)
 
 
 def write_report(df: DataFrame, order: list[Column], path: str) -> int:
-    """Write one report as a locale text file; ties in ``order`` fall back to the line text."""
-    lines = report_lines(df)
+    """Write one report as a locale text file; ties in ``order`` fall back to the line text.
+
+    The report lines are checkpointed first, so writing and counting them compute the report
+    once (reports hold one row per entity or function).
+    """
+    lines = report_lines(df).checkpoint(eager=True)
     return write_single_text_file(lines, [*order, F.col("text").asc()], report_header(df.columns), path)
 
 
