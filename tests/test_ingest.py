@@ -225,3 +225,35 @@ def test_folder_readers(spark, scratch):
     os.makedirs(os.path.join(scratch, "empty"))
     with pytest.raises(FileNotFoundError):
         ar.read_archive_folder(spark, os.path.join(scratch, "empty"))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_consolidated_rows_equal_parsed_and_classified_text(spark, data_root, scratch, folder):
+    import duckdb
+    import pandas as pd
+
+    from orcaspark.jobs.ledger import CLASSIFY_ACCOUNTS_SQL
+
+    tables = os.path.join(data_root, folder)
+    rows, failures = ref.parse_landed(_landed_rows(spark, tables))
+    failed = {(p, n) for p, n, _, _ in failures}
+    kept = [r for r in rows if (r[0], r[1]) not in failed]
+    con = duckdb.connect()
+    con.register("ledger", pd.DataFrame({"account": [r[8] for r in kept]}))
+    con.execute(f"CREATE VIEW function_names AS SELECT * FROM read_parquet('{tables}/function_names.parquet')")
+    classes = {r[0]: r[1:] for r in con.execute(CLASSIFY_ACCOUNTS_SQL).fetchall()}
+    expected = sorted(
+        (
+            (year, inst, ent, st, pop, stage, acct, *classes[acct], acct_id, amount)
+            for _, _, year, inst, ent, st, pop, stage, acct, acct_id, amount in kept
+        ),
+        key=repr,
+    )
+    out = os.path.join(scratch, "ledger")
+    co.consolidate(
+        spark.read.parquet(os.path.join(tables, "landed_lines.parquet")),
+        spark.read.parquet(os.path.join(tables, "function_names.parquet")),
+        out,
+    )
+    got = sorted((tuple(r) for r in co.read_written_ledger(spark, out).collect()), key=repr)
+    assert got == expected
