@@ -11,7 +11,6 @@ landed twice and the statuses equal those of an uninterrupted run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
 from orcaspark.operators import ingest as ing
