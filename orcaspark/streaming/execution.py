@@ -2,9 +2,10 @@
 
 Committed and paid sums per execution key live in the streaming state store, checkpointed with
 the query, so a restart resumes from saved progress and counts no row twice. Each micro-batch
-emits only the keys it changed (update mode) into its own folder, ``batch_id=<n>``; a replayed
-batch overwrites its own folder, so the output is idempotent. Readers take, per key, the row of
-the latest batch.
+emits only the keys it changed (update mode) into its own folder, ``batch_id=<n>``. A replayed
+batch carries the same rows, so a batch whose folder is complete is skipped and only an
+incomplete attempt is written again; the output is exactly once. Readers take, per key, the
+row of the latest batch.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from orcaspark.config import DEFAULT_ANALYSIS, AnalysisConfig
 from orcaspark.operators.execution import function_rows, stage_sums, with_execution_metrics
 from orcaspark.schema import EXECUTION_KEYS
+from orcaspark.session import hadoop_fs
 
 STREAM_COLUMNS = [
     "fiscal_year",
@@ -48,8 +50,14 @@ def run_execution_totals(
 ):
     """Start (and with ``available_now`` finish) the streaming aggregation into ``output``."""
 
+    spark = ledger_stream.sparkSession
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        folder = f"{output}/batch_id={batch_id}"
+        fs, done = hadoop_fs(spark, f"{folder}/_SUCCESS")
+        if fs.exists(done):
+            return
+        batch.write.mode("overwrite").parquet(folder)
 
     writer = (
         running_sums(ledger_stream, cfg)
