@@ -137,6 +137,17 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select("path", "line_no", "text")
 
 
+def store_for_archives(spark: SparkSession, store: str, archives: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Landed lines of only the targets the given archives address.
+
+    The semi-join is on the store's partition column, so dynamic partition pruning reads just
+    those targets' folders: an ingest pass costs what its archives touch, not the whole store.
+    """
+    wanted = archive_manifest(archives, layout).select(F.col("target").alias("_want")).distinct()
+    lines = spark.read.schema(STORE_SCHEMA).parquet(store)
+    return lines.join(wanted, F.col("target") == F.col("_want"), "left_semi").select("path", "line_no", "text")
+
+
 def write_targets(lines: DataFrame, store: str) -> None:
     """Replace exactly the targets present in ``lines``, leaving all other targets as they are."""
     (
@@ -160,7 +171,8 @@ def run_ingest(
     The status table is checkpointed first (it reads the store), then the landed targets are
     written in one job. The result has the four status columns.
     """
-    status = plan_ingest(archives, read_store(spark, store), layout, order, force).checkpoint(eager=True)
+    landed = store_for_archives(spark, store, archives, layout)
+    status = plan_ingest(archives, landed, layout, order, force).checkpoint(eager=True)
     write_targets(lines_to_land(status, archives, layout), store)
     return status.select(*STATUS_COLUMNS)
 

@@ -36,7 +36,7 @@ def ingest_batch(
         status = spark.read.schema(STATUS_SCHEMA).parquet(folder)
     else:
         status = ing.plan_ingest(
-            batch, ing.read_store(spark, store), layout, order=[("modification_time", True)]
+            batch, ing.store_for_archives(spark, store, batch, layout), layout, order=[("modification_time", True)]
         ).checkpoint(eager=True)
         status.write.mode("overwrite").parquet(folder)
     ing.write_targets(ing.lines_to_land(status, batch, layout), store)

@@ -76,3 +76,15 @@ def test_zip_reading_is_the_only_python_step(spark, data_root):
     for name in ("landed_report_rows", "locale_parse_failures", "landed_header_contract", "archive_manifest"):
         plan = plan_text(getattr(ingest, name)(spark, tables))
         assert not [node for node in PYTHON_NODES if node in plan], name
+
+
+def test_ingest_reads_only_the_addressed_targets(spark, data_root, scratch):
+    from orcaspark.operators import ingest as ing
+
+    tables = os.path.join(data_root, "sf0.01")
+    store = os.path.join(scratch, "landed")
+    ing.import_landed(spark.read.parquet(os.path.join(tables, "landed_lines.parquet")), store)
+    archives = spark.read.parquet(os.path.join(tables, "report_archives.parquet")).filter("path LIKE '/lake/zips/AB/%'")
+    landed = ing.store_for_archives(spark, store, archives)
+    assert "dynamicpruningexpression" in plan_text(landed)
+    assert {r["path"].split("/")[3] for r in landed.select("path").distinct().collect()} == {"AB"}
