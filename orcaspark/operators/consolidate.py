@@ -118,9 +118,14 @@ def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame, mat
     new_rows = new_rows.select(*LEDGER_COLUMNS)
     if not materialized:
         new_rows = new_rows.checkpoint(eager=True)
-    years = new_rows.select(F.col("fiscal_year").alias("_year")).distinct()
-    existing = read_written_ledger(spark, ledger_path)
-    affected = existing.join(years, F.col("fiscal_year").eqNullSafe(F.col("_year")), "left_semi")
+    # Years are a calendar-sized set: fetched, they become a static filter that prunes the
+    # ledger's year partitions to the ones being rewritten.
+    years = [r[0] for r in new_rows.select("fiscal_year").distinct().collect()]
+    known = [y for y in years if y is not None]
+    in_years = F.col("fiscal_year").isin(*known) if known else F.lit(False)
+    if len(known) < len(years):
+        in_years = in_years | F.col("fiscal_year").isNull()
+    affected = read_written_ledger(spark, ledger_path).filter(in_years)
     merged = merge_years(affected, new_rows).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
