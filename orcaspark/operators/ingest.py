@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
 from orcaspark.operators.joins import broadcast_if_small
 from orcaspark.sources.archives import archive_manifest, archive_report_lines, archive_summary
-from orcaspark.sources.landed import HEADER_LINE, HEADER_TEXT, header_contract, landed_path, landed_target
+from orcaspark.sources.landed import HEADER_LINE, HEADER_TEXT, distinct_lines, file_validity, landed_path, landed_target
 
 STATUS_EXTRACTED = "extraído"
 STATUS_UPDATED = "atualizado"
@@ -50,7 +50,7 @@ def report_checks(summary: DataFrame) -> DataFrame:
 
 def target_states(landed: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per landed target: it exists, and whether it holds a valid report."""
-    contract = header_contract(landed)
+    contract = file_validity(distinct_lines(landed))
     return contract.select(
         landed_target(F.col("path"), layout).alias("_ttarget"), F.col("valid").alias("_tvalid")
     ).groupBy("_ttarget").agg(F.bool_and("_tvalid").alias("_tvalid"))

@@ -84,8 +84,8 @@ def header_contract(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     )
 
 
-def valid_files(unique: DataFrame) -> DataFrame:
-    """Paths of valid files with their year, from one boolean hash aggregate per file."""
+def file_validity(unique: DataFrame) -> DataFrame:
+    """(path, valid) for every landed file, from one boolean hash aggregate per file."""
     header_here = (F.col("line_no") == HEADER_LINE) & (strip_one_cr(F.col("text")) == HEADER_TEXT)
     per_file = unique.groupBy("path").agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -93,7 +93,12 @@ def valid_files(unique: DataFrame) -> DataFrame:
         F.bool_or(has_replacement_char(F.col("text"))).alias("_broken"),
     )
     valid = (F.col("_lines") >= HEADER_LINE) & F.col("_header_ok") & ~F.col("_broken")
-    return per_file.filter(valid).select(
+    return per_file.select("path", valid.alias("valid"))
+
+
+def valid_files(unique: DataFrame) -> DataFrame:
+    """Paths of valid files with their year."""
+    return file_validity(unique).filter(F.col("valid")).select(
         F.col("path").alias("_vpath"), year_of_folder(parent_folder(F.col("path"))).alias("fiscal_year")
     )
 
