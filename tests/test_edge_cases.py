@@ -262,3 +262,30 @@ def test_command_line_validation_exit_status(spark, data_root, scratch, capsys):
     assert main(["consolidate", os.path.join(data_root, "sf0.001"), os.path.join(scratch, "ledger")]) == 0
     assert os.path.isdir(os.path.join(scratch, "ledger"))
     assert main(["query", "entity_ranking", os.path.join(data_root, "sf0.001"), "--rows", "3"]) == 0
+
+
+def test_display_names_and_folder_years(spark):
+    from orcaspark.functions.text import entity_display_name, parent_folder, year_of_folder
+
+    # Made-up institution names.
+    names = {
+        "Prefeitura Municipal de Alfa - AA": "Alfa - AA",
+        "Prefeitura Municipal do Beta - BB": "Beta - BB",
+        "Prefeitura Municipal da Gama - CC ": "Gama - CC ",
+        "Prefeitura Municipal De Delta - DD": "Prefeitura Municipal De Delta - DD",
+        " Prefeitura Municipal de Eta - EE": " Prefeitura Municipal de Eta - EE",
+        "Câmara Prefeitura Municipal de Zeta - FF": "Câmara Prefeitura Municipal de Zeta - FF",
+        "Prefeitura Municipal de Ômega � - GG": "Ômega � - GG",
+    }
+    df = spark.createDataFrame([(k,) for k in names], "i string")
+    assert {r["i"]: r["n"] for r in df.select("i", entity_display_name(F.col("i")).alias("n")).collect()} == names
+    paths = {
+        "/lake/zips/AA/2024/a.zip": 2024,
+        "/lake/zips/AA/20x6/a.zip": None,
+        "/lake/zips/AA/26/a.zip": None,
+        "/lake/zips/AA/2026/extra/a.zip": None,
+        "/lake/zips/AA/２０２４/a.zip": None,
+    }
+    df = spark.createDataFrame([(k,) for k in paths], "p string")
+    got = {r["p"]: r["y"] for r in df.select("p", year_of_folder(parent_folder(F.col("p"))).alias("y")).collect()}
+    assert got == paths
