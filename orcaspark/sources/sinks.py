@@ -102,7 +102,8 @@ def report_header(columns: Sequence[str]) -> str:
 def write_single_text_file(lines: DataFrame, order: Sequence[Column], header: str, path: str) -> int:
     """Write ``header`` then the ``text`` of ``lines`` sorted by ``order`` as one UTF-8 file.
 
-    ``order`` holds sort orders over columns of ``lines``. ``path`` must not exist yet; the file
+    ``order`` holds sort orders over columns of ``lines``, named with ``F.col`` (the lines are
+    sorted after a union with the header row). ``path`` must not exist yet; the file
     is staged next to it and renamed into place. Returns the number of data lines. Only for
     bounded reports: one task sorts and writes.
     """

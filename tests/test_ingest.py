@@ -257,3 +257,16 @@ def test_consolidated_rows_equal_parsed_and_classified_text(spark, data_root, sc
     )
     got = sorted((tuple(r) for r in co.read_written_ledger(spark, out).collect()), key=repr)
     assert got == expected
+
+
+def test_consolidation_replaces_only_when_asked(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    landed = spark.read.parquet(os.path.join(tables, "landed_lines.parquet"))
+    names = spark.read.parquet(os.path.join(tables, "function_names.parquet"))
+    out = os.path.join(scratch, "ledger")
+    first = co.consolidate(landed, names, out).ledger.count()
+    with pytest.raises(FileExistsError):
+        co.consolidate(landed, names, out)
+    assert co.consolidate(landed, names, out, replace=True).ledger.count() == first
+    assert co.consolidate(landed, names, None).ledger is None
+    assert [p for p in os.listdir(scratch) if "staging" in p] == []

@@ -137,3 +137,15 @@ def test_reproduce_all_stops_at_first_failure(spark, data_root):
     assert [s["stage"] for s in stages][:1] == ["ingest"]
     assert all(s["passed"] for s in stages[:-1])
     assert stages[-1]["passed"] == (stages[-1]["stage"] == "report_bundle")
+
+
+def test_report_writer_never_overwrites(spark, scratch):
+    df = spark.createDataFrame([(1, 0.5)], "k int, rate double")
+    path = os.path.join(scratch, "r.csv")
+    from pyspark.sql import functions as F
+
+    assert bu.write_report(df, [F.col("k").asc()], path) == 1
+    with open(path, encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ["k;rate", "1;0,5"]
+    with pytest.raises(FileExistsError):
+        bu.write_report(df, [F.col("k").asc()], path)
