@@ -55,42 +55,52 @@ def function_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger size and reach as metric/value rows: rows, columns, years, entities."""
     return pr.profile_overview(read_ledger(spark, tables_dir))
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger column: Spark type, null count and null share."""
     return pr.profile_columns(read_ledger(spark, tables_dir))
 
 
 def profile_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: rows, entities, states, summed amount and whether coverage is partial."""
     return pr.profile_years(read_ledger(spark, tables_dir))
 
 
 def entity_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which institutions reported in each year, positioned by year, state and institution."""
     return pr.entity_roster(read_ledger(spark, tables_dir))
 
 
 def entities_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reporting entities per year."""
     return pr.entities_per_year(read_ledger(spark, tables_dir))
 
 
 def approx_entities_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reporting entities per year from HLL sketches (cheap, bounded error)."""
     return pr.approx_entities_per_year(read_ledger(spark, tables_dir))
 
 
 def profile_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per expense stage: rows, summed amount and years, most frequent first."""
     return pr.profile_stages(read_ledger(spark, tables_dir))
 
 
 def profile_account_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account level: rows, distinct labels and summed amount, most frequent first."""
     return pr.profile_account_types(read_ledger(spark, tables_dir))
 
 
 def account_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per account level, ordered by level name."""
     return pr.account_type_counts(read_ledger(spark, tables_dir))
 
 
 def account_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five distinct labels of each account level."""
     return pr.account_examples(read_ledger(spark, tables_dir))
 
 

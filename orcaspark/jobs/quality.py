@@ -10,40 +10,49 @@ from orcaspark.sources.tables import read_ledger, read_table
 
 
 def check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger's column names against the 16 expected, in order (schema only)."""
     return q.check_columns(read_table(spark, tables_dir, "ledger"))
 
 
 def check_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each expected column's type against its required kind (schema only)."""
     return q.check_types(read_table(spark, tables_dir, "ledger"))
 
 
 def check_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger's years against the expected years."""
     return q.check_years(read_ledger(spark, tables_dir), DEFAULT_QUALITY)
 
 
 def check_entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reporting entities per year against those due in the registry."""
     return q.check_entity_coverage(
         read_ledger(spark, tables_dir), read_table(spark, tables_dir, "entity_registry"), DEFAULT_QUALITY
     )
 
 
 def check_required_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null counts of the always-filled columns."""
     return q.check_required_not_null(read_ledger(spark, tables_dir))
 
 
 def check_account_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account levels present against the four valid ones."""
     return q.check_account_types(read_ledger(spark, tables_dir))
 
 
 def check_total_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total labels against the total level, both ways."""
     return q.check_total_accounts(read_ledger(spark, tables_dir))
 
 
 def check_conditional_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the seven per-level null rules."""
     return q.check_conditional_nulls(read_ledger(spark, tables_dir))
 
 
 def check_broken_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per text column holding the replacement character of a bad decoding."""
     return q.check_broken_characters(read_table(spark, tables_dir, "ledger"))
 
 
