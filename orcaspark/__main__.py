@@ -32,6 +32,7 @@ def _query(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one step and return the exit status."""
     parser = argparse.ArgumentParser(prog="python -m orcaspark")
     sub = parser.add_subparsers(dest="command", required=True)
     validate = sub.add_parser("validate", help="run the ledger checks in order; fail on the first failing one")

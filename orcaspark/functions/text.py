@@ -37,8 +37,10 @@ def strip_prefix(path: Column, prefix: str) -> Column:
 
 
 def has_replacement_char(text: Column) -> Column:
+    """True when the text holds U+FFFD; false for null."""
     return F.coalesce(F.instr(text, REPLACEMENT_CHAR) > 0, F.lit(False))
 
 
 def ends_with_ignore_case(text: Column, suffix: str) -> Column:
+    """True when the text ends with ``suffix``, ignoring case."""
     return F.lower(text).endswith(suffix.lower())

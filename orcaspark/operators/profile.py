@@ -26,6 +26,7 @@ def metric_rows(summary: DataFrame, metrics: list[str]) -> DataFrame:
 
 
 def profile_overview(ledger: DataFrame) -> DataFrame:
+    """Rows, columns, distinct years and distinct entities as (metric, value) rows."""
     summary = ledger.agg(
         F.count(F.lit(1)).alias("linhas"),
         F.count_distinct("fiscal_year").alias("anos"),
@@ -97,6 +98,7 @@ def entity_roster(ledger: DataFrame) -> DataFrame:
 
 
 def entities_per_year(ledger: DataFrame) -> DataFrame:
+    """Distinct non-null entities per non-null year."""
     return (
         ledger.filter(F.col("fiscal_year").isNotNull())
         .groupBy("fiscal_year")
@@ -117,6 +119,7 @@ def approx_entities_per_year(ledger: DataFrame, lg_config_k: int = 14) -> DataFr
 
 
 def profile_stages(ledger: DataFrame) -> DataFrame:
+    """Rows, summed amount and years per stage, most rows first."""
     stages = (
         ledger.filter(F.col("stage").isNotNull())
         .groupBy("stage")
@@ -131,6 +134,7 @@ def profile_stages(ledger: DataFrame) -> DataFrame:
 
 
 def profile_account_types(ledger: DataFrame) -> DataFrame:
+    """Rows, distinct labels and summed amount per level, most rows first."""
     levels = (
         ledger.filter(F.col("account_type").isNotNull())
         .groupBy("account_type")
@@ -145,6 +149,7 @@ def profile_account_types(ledger: DataFrame) -> DataFrame:
 
 
 def account_type_counts(ledger: DataFrame) -> DataFrame:
+    """Rows per level, ordered by level name."""
     levels = ledger.filter(F.col("account_type").isNotNull()).groupBy("account_type").agg(F.count(F.lit(1)).alias("rows"))
     ranked = small_row_number(levels, [], [F.col("account_type").asc()], "position")
     return ranked.select("position", "account_type", "rows")
@@ -168,6 +173,7 @@ def account_examples(ledger: DataFrame, per_level: int = 5) -> DataFrame:
 
 
 def function_catalog(ledger: DataFrame) -> DataFrame:
+    """Distinct function codes and names on function-level rows, by code then name."""
     pairs = ledger.filter(F.col("account_type") == TYPE_FUNCTION).select("function_code", "function_name").distinct()
     ranked = small_row_number(
         pairs, [], [F.col("function_code").asc_nulls_last(), F.col("function_name").asc_nulls_last()], "position"
@@ -176,5 +182,6 @@ def function_catalog(ledger: DataFrame) -> DataFrame:
 
 
 def entity_display_names(ledger: DataFrame) -> DataFrame:
+    """Each distinct institution with its display name."""
     names = ledger.filter(F.col("institution").isNotNull()).select("institution").distinct()
     return names.select("institution", entity_display_name(F.col("institution")).alias("entity_name"))

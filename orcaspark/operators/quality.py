@@ -32,14 +32,17 @@ INTEGER_COLUMNS = ("fiscal_year", "population")
 
 
 def is_integral(dtype: T.DataType) -> bool:
+    """An integer type of any width."""
     return isinstance(dtype, T.IntegralType)
 
 
 def is_numeric(dtype: T.DataType) -> bool:
+    """Any numeric type (integers, decimals, floating point)."""
     return isinstance(dtype, T.NumericType)
 
 
 def is_text(dtype: T.DataType) -> bool:
+    """A string type."""
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
 

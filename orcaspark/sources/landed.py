@@ -203,4 +203,5 @@ def landed_target(path: Column, layout: LakeLayout = DEFAULT_LAYOUT) -> Column:
 
 
 def landed_path(target: Column, layout: LakeLayout = DEFAULT_LAYOUT) -> Column:
+    """The landed file path of a target: '<root>/<target>/<file>'."""
     return F.concat(F.lit(layout.landed_prefix()), target, F.lit("/" + layout.landed_file))

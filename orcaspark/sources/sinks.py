@@ -96,6 +96,7 @@ def report_lines(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def report_header(columns: Sequence[str]) -> str:
+    """The header line of a report: its column names joined by ';'."""
     return ";".join(columns)
 
 

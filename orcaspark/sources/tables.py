@@ -8,6 +8,7 @@ from orcaspark.schema import LEDGER_COLUMNS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
