@@ -96,8 +96,11 @@ def focus_ranks(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) ->
         F.col("rate").alias("_other_rate"),
         F.col("paid_per_capita").alias("_other_ppc"),
     )
+    # Every focus row meets at least itself, so an inner join keeps all of them; the large side
+    # stays on the left, where adaptive execution can split a hot function if it does not
+    # broadcast the focus rows.
     counted = (
-        focus.join(others, focus["function_name"] == others["_fn"], "left")
+        others.join(focus, others["_fn"] == focus["function_name"], "inner")
         .groupBy(*focus.columns)
         .agg(
             F.count_if(F.col("_other_rate") > F.col("rate")).alias("_higher_rate"),
