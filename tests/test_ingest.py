@@ -8,6 +8,7 @@ import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 import reference_model as ref
 from compare import assert_same
 
@@ -270,3 +271,24 @@ def test_consolidation_replaces_only_when_asked(spark, data_root, scratch):
     assert co.consolidate(landed, names, out, replace=True).ledger.count() == first
     assert co.consolidate(landed, names, None).ledger is None
     assert [p for p in os.listdir(scratch) if "staging" in p] == []
+
+
+def test_landed_files_on_disk_parse_like_the_table(spark, data_root, scratch):
+    from collections import defaultdict
+
+    tables = os.path.join(data_root, "sf0.01")
+    files = defaultdict(dict)
+    for path, line_no, text in _landed_rows(spark, tables):
+        files[path].setdefault(line_no, text)
+    root = os.path.join(scratch, "lake", "landed")
+    for path, lines in files.items():
+        target = os.path.join(root, *path.split("/")[3:])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as fh:
+            fh.write("".join(lines[n] + "\n" for n in sorted(lines)).encode("utf-8"))
+    from_disk = la.read_landed_folder(spark, root)
+    prefix = "file:" + root
+    relabelled = from_disk.withColumn("path", F.concat(F.lit("/lake/landed"), F.expr(f"substring(path, {len(prefix) + 1})")))
+    got = sorted(tuple(r) for r in la.report_rows(relabelled).collect())
+    expected = sorted(tuple(r) for r in la.report_rows(spark.read.parquet(os.path.join(tables, "landed_lines.parquet"))).collect())
+    assert got == expected
