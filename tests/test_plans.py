@@ -26,6 +26,11 @@ LEDGER_QUERIES = [
     (analysis, "peer_comparison_all_entities"),
     (analysis, "subfunction_share_all_entities"),
     (analysis, "liquidation_funnel"),
+    (analysis, "execution_rate_change"),
+    (analysis, "entity_function_history"),
+    (analysis, "stage_coverage"),
+    (quality, "children_reconciliation"),
+    (quality, "repeated_ledger_rows"),
     (ledger, "classify_accounts"),
     (ledger, "entity_roster"),
     (ledger, "missing_reports"),
