@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orcaspark.config import DEFAULT_LAYOUT
 from orcaspark.operators import consolidate as co
 from orcaspark.operators import ingest as ing
-from orcaspark.session import scratch_path
+from orcaspark.session import checkpointed, scratch_path
 from orcaspark.sources import archives as ar
 from orcaspark.sources import landed as la
 from orcaspark.sources.tables import read_ledger, read_table
@@ -93,7 +93,7 @@ def ledger_year_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = scratch_path(spark, "ledger")
     read_ledger(spark, tables_dir).write.partitionBy("fiscal_year").parquet(store)
     new_rows = co.classified_rows(_landed(spark, tables_dir), read_table(spark, tables_dir, "function_names"))
-    new_rows = new_rows.checkpoint(eager=True)
+    new_rows = new_rows.transform(checkpointed)
     co.check_gate(new_rows)
     return co.upsert_years(spark, store, new_rows, materialized=True)
 

@@ -10,7 +10,7 @@ from orcaspark.jobs.analysis import EXECUTION_CTE, ENTITY_RATES_CTE, FOCUS_VS_PE
 from orcaspark.operators import execution as ex
 from orcaspark.plans import bundle as bu
 from orcaspark.plans import charts as ch
-from orcaspark.session import scratch_path
+from orcaspark.session import checkpointed, scratch_path
 from orcaspark.sources import sinks
 from orcaspark.sources.tables import read_ledger, read_table
 
@@ -48,7 +48,7 @@ def ledger_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locale_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the entity ranking as one locale text file; return (rate_rank, text), header as 0."""
-    ranking = ex.entity_ranking(_execution(spark, tables_dir), DEFAULT_ANALYSIS).checkpoint(eager=True)
+    ranking = ex.entity_ranking(_execution(spark, tables_dir), DEFAULT_ANALYSIS).transform(checkpointed)
     bu.write_report(ranking, [F.col("rate_rank").asc()], f"{scratch_path(spark, 'reports')}/entity_ranking.csv")
     lines = sinks.report_lines(ranking).select("rate_rank", "text")
     header = spark.createDataFrame([(0, sinks.report_header(ranking.columns))], "rate_rank int, text string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orcaspark.operators.accounts import classify_rows
-from orcaspark.session import hadoop_fs
+from orcaspark.session import checkpointed, hadoop_fs
 from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, TYPE_UNCLASSIFIED
 from orcaspark.sources.landed import clean_report_rows, header_contract
 
@@ -117,7 +117,7 @@ def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame, mat
     """
     new_rows = new_rows.select(*LEDGER_COLUMNS)
     if not materialized:
-        new_rows = new_rows.checkpoint(eager=True)
+        new_rows = new_rows.transform(checkpointed)
     # Years are a calendar-sized set: fetched, they become a static filter that prunes the
     # ledger's year partitions to the ones being rewritten.
     years = [r[0] for r in new_rows.select("fiscal_year").distinct().collect()]
@@ -126,7 +126,7 @@ def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame, mat
     if len(known) < len(years):
         in_years = in_years | F.col("fiscal_year").isNull()
     affected = read_written_ledger(spark, ledger_path).filter(in_years)
-    merged = merge_years(affected, new_rows).checkpoint(eager=True)
+    merged = merge_years(affected, new_rows).transform(checkpointed)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

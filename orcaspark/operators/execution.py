@@ -20,6 +20,7 @@ from orcaspark.functions.numbers import ratio, ratio_if_positive
 from orcaspark.functions.text import entity_display_name
 from orcaspark.operators.ordering import exact_median_by, row_number_by, small_row_number
 from orcaspark.schema import EXECUTION_COLUMNS, EXECUTION_KEYS, MONEY_SUM, TYPE_FUNCTION
+from orcaspark.session import checkpointed
 
 
 def stage_sums(rows: DataFrame, keys: Sequence[str], cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
@@ -245,7 +246,7 @@ def ranking_reference_line_values(rates: DataFrame) -> dict[str, float | None]:
 
 def ranking_reference_line(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """Minimum and exact median of the reference-year entity rates, focus included (one row)."""
-    rates = entity_rates(execution, cfg).checkpoint(eager=True)
+    rates = entity_rates(execution, cfg).transform(checkpointed)
     line = ranking_reference_line_values(rates)
     return execution.sparkSession.createDataFrame(
         [(line["min_rate_pct"], line["median_rate_pct"])], "min_rate_pct double, median_rate_pct double"

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
 from orcaspark.operators.joins import broadcast_if_small
+from orcaspark.session import checkpointed
 from orcaspark.sources.archives import archive_manifest, archive_report_lines, archive_summary
 from orcaspark.sources.landed import HEADER_LINE, HEADER_TEXT, distinct_lines, file_validity, landed_path, landed_target
 
@@ -172,7 +173,7 @@ def run_ingest(
     written in one job. The result has the four status columns.
     """
     landed = store_for_archives(spark, store, archives, layout)
-    status = plan_ingest(archives, landed, layout, order, force).checkpoint(eager=True)
+    status = plan_ingest(archives, landed, layout, order, force).transform(checkpointed)
     write_targets(lines_to_land(status, archives, layout), store)
     return status.select(*STATUS_COLUMNS)
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orcaspark.session import checkpoint_root
+from orcaspark.session import checkpoint_root, checkpointed
 
 # Largest input numbered by a window in a single task per group.
 SINGLE_TASK_ROWS = 1_000_000
@@ -34,7 +34,7 @@ def row_number_by(
     """
     checkpoint_root(df.sparkSession)
     limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    base = df.checkpoint(eager=True)
+    base = df.transform(checkpointed)
     if base.limit(limit + 1).count() <= limit:
         return small_row_number(base, group_cols, order_cols, name)
     sort_cols = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
@@ -42,7 +42,7 @@ def row_number_by(
         base.orderBy(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     keys = [f"_g{i}" for i in range(len(group_cols))]
     counts = ordered.groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)], F.col("_part").alias("_p")).agg(

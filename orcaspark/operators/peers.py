@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_ANALYSIS, AnalysisConfig
 from orcaspark.operators.ordering import exact_median_by, row_number_by
+from orcaspark.session import checkpointed
 
 
 def stacked_metrics(execution: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -265,7 +266,7 @@ def peer_comparison_all_entities(execution: DataFrame, cfg: AnalysisConfig = DEF
     serves the rate and the per-capita medians. The scoped execution rows feed several
     branches, so they are checkpointed once instead of being recomputed from the ledger.
     """
-    rows = execution.filter(F.col("fiscal_year").isin(*cfg.complete_years)).checkpoint(eager=True)
+    rows = execution.filter(F.col("fiscal_year").isin(*cfg.complete_years)).transform(checkpointed)
     stacked = stacked_metrics(rows, ["fiscal_year", "function_name", "entity_id"])
     medians = leave_one_out_median(stacked, ["fiscal_year", "function_name", "_metric"], "entity_id", "_value", "_median")
     keys = ["fiscal_year", "function_name", "entity_id"]

@@ -19,6 +19,7 @@ from orcaspark.operators import ingest as ing
 from orcaspark.operators import peers as pe
 from orcaspark.operators import quality as q
 from orcaspark.operators import subfunctions as sf
+from orcaspark.session import checkpointed
 from orcaspark.sources.sinks import report_header, report_lines, write_single_text_file
 
 
@@ -42,14 +43,14 @@ def write_report(df: DataFrame, order: list[Column], path: str) -> int:
     The report lines are checkpointed first, so writing and counting them compute the report
     once (reports hold one row per entity or function).
     """
-    lines = report_lines(df).checkpoint(eager=True)
+    lines = report_lines(df).transform(checkpointed)
     return write_single_text_file(lines, [*order, F.col("text").asc()], report_header(df.columns), path)
 
 
 def report_bundle(ledger: DataFrame, output_dir: str, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """Write the five reports into ``output_dir``; return (report, file, rows)."""
     spark = ledger.sparkSession
-    execution = ex.function_execution(ledger, cfg).checkpoint(eager=True)
+    execution = ex.function_execution(ledger, cfg).transform(checkpointed)
     manifest = []
     for name, (df, order) in bundle_reports(ledger, execution, cfg).items():
         file_name = f"{name}.csv"

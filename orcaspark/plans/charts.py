@@ -15,11 +15,12 @@ from orcaspark.functions.numbers import currency_label, number_label, percent_la
 from orcaspark.operators.execution import entity_rates, ranking_reference_line_values
 from orcaspark.operators.ordering import row_number_by
 from orcaspark.operators.peers import focus_positions, focus_scorecard, focus_vs_peers
+from orcaspark.session import checkpointed
 
 
 def ranking_chart_data(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:
     """Entity rates of the reference year in ascending order, focus flag, median and baseline."""
-    rates = entity_rates(execution, cfg).checkpoint(eager=True)
+    rates = entity_rates(execution, cfg).transform(checkpointed)
     line = ranking_reference_line_values(rates)
     ordered = row_number_by(
         rates.select("entity_id", "entity_name", "state", "rate_pct"),

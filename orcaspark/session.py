@@ -1,16 +1,14 @@
 """Session construction and the shared folder used for materialised intermediates.
 
 Jobs that must cut lineage or write intermediate tables put them under the folder the cluster
-names in ``spark.checkpoint.dir``. Only a local session without that setting gets a fresh
-folder of its own, since on a single machine local disk is the shared disk.
+names in ``spark.checkpoint.dir``. Every checkpoint of the library goes through ``checkpointed``.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "orcaspark", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -32,25 +30,31 @@ def build_session(app_name: str = "orcaspark", master: str | None = None, shuffl
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master.startswith("local") and not master.startswith("local-cluster")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from the session; a local session without one gets a new temporary folder.
+    Read from ``spark.checkpoint.dir``. A session that runs on one machine and leaves it unset
+    uses a folder in its warehouse (``spark.sql.warehouse.dir``); on a cluster it must be set.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="orcaspark-checkpoints-")
-    sc.setCheckpointDir(root)
-    return root
+    if not root:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage, kept in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
 from orcaspark.operators import ingest as ing
-from orcaspark.session import hadoop_fs
+from orcaspark.session import checkpointed, hadoop_fs
 
 DONE_MARKER = "_LANDED"
 STATUS_SCHEMA = "path string, target string, fiscal_year int, status string, lands boolean"
@@ -37,7 +37,7 @@ def ingest_batch(
     else:
         status = ing.plan_ingest(
             batch, ing.store_for_archives(spark, store, batch, layout), layout, order=[("modification_time", True)]
-        ).checkpoint(eager=True)
+        ).transform(checkpointed)
         status.write.mode("overwrite").parquet(folder)
     ing.write_targets(ing.lines_to_land(status, batch, layout), store)
     fs, marker = hadoop_fs(spark, f"{folder}/{DONE_MARKER}")
