@@ -1,6 +1,6 @@
 """Words, hashes and shingles of whole Arrow batches, computed with numpy on the text bytes.
 
-Words are runs of bytes other than ASCII white space; their hashes ignore the case of A-Z.
+Words are runs of bytes other than ASCII white space.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 _FOLDED = np.arange(256)
 _FOLDED[65:91] += 32
-BYTE_CODES = mixed((_FOLDED.astype(np.uint64) + np.uint64(1)) * _ODD)
+FOLDED_CODES = mixed((_FOLDED.astype(np.uint64) + np.uint64(1)) * _ODD)
+EXACT_CODES = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
 _BASE = 0x5851F42D4C957F2D
 
 
@@ -73,8 +74,8 @@ class Words:
     hashes: np.ndarray
 
 
-def words_of(texts: Texts) -> Words:
-    """Find and hash all words of a batch."""
+def words_of(texts: Texts, fold: bool = True) -> Words:
+    """Find and hash all words of a batch; ``fold`` makes hashes ignore the case of A-Z."""
     space = WHITE_SPACE[texts.data]
     edge = np.zeros(len(space) + 1, bool)
     edge[texts.offsets] = True
@@ -82,10 +83,10 @@ def words_of(texts: Texts) -> Words:
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
     starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(after & ~space) + 1
-    return Words(starts, ends, np.searchsorted(starts, texts.offsets), _hashes(texts.data, starts, ends))
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets), _hashes(texts.data, starts, ends, fold))
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
     """A 64-bit hash of each word: a difference of running polynomial sums, freed of its position."""
     out = np.empty(len(starts), np.uint64)
     i = 0
@@ -93,11 +94,12 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
         low = starts[i]
         j = int(np.searchsorted(ends, low + SPAN, "right"))
         if j <= i:
-            digest = hashlib.blake2b(data[low : ends[i]].tobytes().lower(), digest_size=8).digest()
+            word = data[low : ends[i]].tobytes()
+            digest = hashlib.blake2b(word.lower() if fold else word, digest_size=8).digest()
             out[i] = int.from_bytes(digest, "little")
             i += 1
             continue
-        codes = BYTE_CODES[data[low : ends[j - 1]]]
+        codes = (FOLDED_CODES if fold else EXACT_CODES)[data[low : ends[j - 1]]]
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * POWERS[: len(codes)], out=sums[1:])
         a, b = starts[i:j] - low, ends[i:j] - low
