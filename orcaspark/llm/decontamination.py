@@ -1,8 +1,9 @@
-"""Find benchmark passages in documents by winnowed fingerprints, with Spark's own functions only.
+"""Find benchmark passages in documents by winnowing, with Spark's own functions only.
 
-A fingerprint is the smallest hash of ``GRAM`` consecutive words within a window of ``WINDOW`` words.
-The same window has the same fingerprint wherever it stands, so looking only at fingerprints finds
-every shared window. Items shorter than a window are found by the hash of their longest word.
+Of every window of ``WINDOW`` words, the word with the smallest hash is the window's fingerprint; the
+hash puts long words first, as those are rare. The same window has the same fingerprint wherever it
+stands, so a look at the places of fingerprint words finds every shared window. Around such a place,
+the windows whose smallest word it is are compared with those of the items.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 10
-GRAM = 5
-MAX_BITS = 1 << 20  # size limit of the bit table that rules out most words before the join
+MAX_LISTED = 20_000  # fingerprint words that are part of the query; more are joined
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -23,118 +23,104 @@ def words_column(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(folded, SEPARATORS), ""), F.array().cast("array<string>"))
 
 
-def grams_column(words: Column) -> Column:
-    """Hashes of every ``GRAM`` consecutive words."""
-    starts = F.when(F.size(words) >= GRAM, F.sequence(F.lit(1), F.size(words) - (GRAM - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, GRAM)))
-
-
-def smallest(grams: Column, start: Column) -> Column:
-    """Fingerprint of the window that begins at word ``start`` (1-based)."""
-    return F.array_min(F.slice(grams, start, WINDOW - GRAM + 1))
-
-
-def passage(words: Column, start: Column, length: Column | int) -> Column:
-    return F.array_join(F.slice(words, start, length), " ")
+def rank(word: Column) -> Column:
+    """The hash by which words are compared: longer words have smaller values."""
+    return F.struct((-F.length(word)).alias("length"), F.xxhash64(word).alias("hash"), word.alias("word"))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Distinct windows of all items: (fingerprint, passage, anchor, length, items).
-
-    ``anchor`` is the place of the longest word in an item shorter than a window, else null.
-    """
+    """Distinct windows of all items: (fingerprint, passage, length, items); a shorter item is one window."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_column(F.col("text")).alias("words"))
-    items = items.filter(F.size("words") > 0).withColumn("grams", grams_column(F.col("words")))
-    words, grams = F.col("words"), F.col("grams")
-    whole = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(1))),
-        lambda s: F.struct(
-            smallest(grams, s).alias("fingerprint"), passage(words, s, WINDOW).alias("passage"), F.lit(None).cast("int").alias("anchor")
-        ),
-    )
-    longest = F.array_max(F.transform(words, lambda w, i: F.struct(F.length(w).alias("n"), w.alias("word"), (-i).alias("back"))))
-    short = F.array(
-        F.struct(
-            F.xxhash64(longest["word"]).alias("fingerprint"),
-            passage(words, F.lit(1), WINDOW).alias("passage"),
-            (-longest["back"]).cast("int").alias("anchor"),
-        )
-    )
-    found = items.select("item", F.size(words).alias("n"), F.inline(F.when(F.size(words) >= WINDOW, whole).otherwise(short)))
-    return found.groupBy("fingerprint", "passage", "anchor", F.least("n", F.lit(WINDOW)).alias("length")).agg(
-        F.collect_set("item").alias("items")
-    )
-
-
-def document_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    words, size = F.col("words"), F.size("words")
+    starts = F.sequence(F.lit(1), F.greatest(size - (WINDOW - 1), F.lit(1)))
+    window = F.explode(F.transform(starts, lambda s: F.slice(words, s, WINDOW))).alias("window")
+    found = items.filter(size > 0).select("item", window)
+    return found.groupBy(
+        F.array_min(F.transform("window", rank))["word"].alias("fingerprint"),
+        F.array_join("window", " ").alias("passage"),
+        F.size("window").alias("length"),
+    ).agg(F.collect_set("item").alias("items"))
+
+
+def _marked(texts: DataFrame, fingerprints: DataFrame, max_listed: int) -> DataFrame:
+    """``texts(row, words, ...)`` with the places (1-based) of fingerprint words in each text."""
+    listed = [r[0] for r in fingerprints.limit(max_listed + 1).collect()]
+    if len(listed) <= max_listed:
+        places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(listed), i + 1)), lambda i: i.isNotNull())
+        return texts.withColumn("places", places)
+    each = texts.select(F.col("row").alias("_row"), F.posexplode("words").alias("place", "fingerprint"))
+    places = each.join(fingerprints, "fingerprint").groupBy("_row").agg(F.collect_list(F.col("place") + 1).alias("places"))
+    return texts.join(places, F.col("row") == F.col("_row"), "left").drop("_row")
+
+
+def document_hits(docs: DataFrame, benchmark: DataFrame, max_listed: int = MAX_LISTED) -> DataFrame:
     """One row per document row: doc_id, n_words, n_hit, items (ids as sorted strings).
 
     A document word is hit if it lies in an occurrence of any window of an item: ``WINDOW`` consecutive
     words, or the whole of a shorter item. Null and empty texts have no words. Repeated rows and rows
-    without an id each get their own result. Items without an id count under no name.
+    without an id each get their own result. Items without an id count as hits under no name.
     """
     windows = benchmark_windows(benchmark)
-    count, shapes = windows.agg(
-        F.count(F.lit(1)), F.collect_set(F.when(F.col("anchor").isNotNull(), F.struct("anchor", "length")))
-    ).first()
-    bits = 1 << 10
-    while bits < min(16 * count, MAX_BITS):
-        bits *= 2
-    word_of = lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(bits // 64 - 1)).cast("int")
-    table = [0] * (bits // 64)
-    filled = windows.select(word_of(F.col("fingerprint")).alias("at"), F.pmod("fingerprint", F.lit(64)).cast("int").alias("bit"))
-    for at, value in filled.distinct().groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)"))).collect():
-        table[at] = value
-    known = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
-    listed = lambda h: F.getbit(F.get(known, word_of(h)), F.pmod(h, F.lit(64)).cast("int")) == 1
-
+    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_column(F.col("text")).alias("words"))
-    texts = texts.withColumn("grams", grams_column(F.col("words")))
-    words, grams, size = F.col("words"), F.col("grams"), F.size("words")
-    no_places = F.array().cast("array<int>")
-    places = F.filter(F.transform(grams, lambda h, i: F.when(listed(h), i + 1)), lambda i: i.isNotNull())
-    texts = texts.withColumn("places", places)
-    near = F.flatten(
-        F.transform(
-            F.when(size >= WINDOW, F.col("places")).otherwise(no_places),
-            lambda i: F.filter(
-                F.transform(F.sequence(F.lit(0), F.lit(WINDOW - GRAM)), lambda back: i - back),
-                lambda s: (s >= 1) & (s <= size - (WINDOW - 1)) & (smallest(grams, s) == F.get(grams, i - 1)),
+    texts = _marked(texts, windows.select("fingerprint").distinct(), max_listed)
+    words, size = F.col("words"), F.size("words")
+
+    # Ranks of the words around a place: its own is at WINDOW, or earlier near the beginning of the text.
+    around = F.transform(
+        F.coalesce("places", F.array().cast("array<int>")),
+        lambda i: F.struct(
+            i.alias("place"),
+            F.greatest(i - WINDOW, F.lit(0)).alias("before"),
+            F.transform(F.slice(words, F.greatest(i - (WINDOW - 1), F.lit(1)), F.least(i, F.lit(WINDOW)) + WINDOW - 1), rank).alias("ranks"),
+        ),
+    )
+    texts = texts.select("doc_id", "row", "words", around.alias("around"))
+
+    def of_length(length: int) -> Column:
+        """Windows of one length in which a marked word is the smallest."""
+        starts = lambda p: F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda back: p["place"] - back),
+            lambda s: (s >= 1)
+            & (s <= size - (length - 1))
+            & (
+                F.array_min(F.slice(p["ranks"], F.greatest(s - p["before"], F.lit(1)), length))
+                == F.get(p["ranks"], p["place"] - p["before"] - 1)
             ),
         )
-    )
-    hits = F.transform(
-        F.array_distinct(near),
-        lambda s: F.struct(smallest(grams, s).alias("fingerprint"), s.alias("start"), passage(words, s, WINDOW).alias("passage")),
-    )
-    if shapes:
-        marked = F.filter(F.transform(words, lambda w, i: F.when(listed(F.xxhash64(w)), i + 1)), lambda i: i.isNotNull())
-        for anchor, length in shapes:
-            inside = F.filter(marked, lambda i: (i > anchor) & (i - anchor + length - 1 <= size))
-            hits = F.concat(
-                hits,
-                F.transform(
-                    inside,
-                    lambda i: F.struct(
-                        F.xxhash64(F.get(words, i - 1)).alias("fingerprint"),
-                        (i - anchor).alias("start"),
-                        passage(words, i - anchor, length).alias("passage"),
+        return F.flatten(
+            F.transform(
+                "around",
+                lambda p: F.transform(
+                    starts(p),
+                    lambda s: F.struct(
+                        F.get(words, p["place"] - 1).alias("fingerprint"),
+                        s.alias("start"),
+                        F.array_join(F.slice(words, s, length), " ").alias("passage"),
                     ),
                 ),
             )
+        )
+
+    nothing = F.array().cast("array<struct<fingerprint:string,start:int,passage:string>>")
+    hits = F.concat(nothing, *map(of_length, lengths))
     texts = texts.select("doc_id", "row", size.cast("long").alias("n_words"), F.explode_outer(hits).alias("hit"))
     texts = texts.select("doc_id", "row", "n_words", "hit.*")
-    found = texts.join(windows.select("fingerprint", "passage", "length", "items"), ["fingerprint", "passage"], "left")
+    found = texts.join(windows, ["fingerprint", "passage"], "left")
     covered = F.when(F.col("length").isNotNull(), F.sequence("start", F.col("start") + F.col("length") - 1))
-    return found.groupBy("doc_id", "row", "n_words").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    ).drop("row")
+    return (
+        found.groupBy("doc_id", "row", "n_words")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).cast("long").alias("n_hit"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        )
+        .drop("row")
+    )
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no window of any benchmark item."""
-    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text")))
-    marked = docs.select(F.struct("doc_id", F.xxhash64("text").alias("h")).alias("doc_id"), "text")
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed, marked = docs.withColumn("_key", key), docs.select(key.alias("doc_id"), "text")
     hit = document_hits(marked, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
     return keyed.join(hit, F.col("_key").eqNullSafe(F.col("_hit")), "left_anti").select(*docs.columns)

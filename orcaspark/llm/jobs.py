@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orcaspark.llm import decontamination, jaccard_join, language, mixing, quality_rules
-from orcaspark.session import checkpointed
+from orcaspark.llm import decontamination, jaccard_join, language, mixing, quality_rules, warc
+from orcaspark.session import checkpointed, scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to deduplicated web archives and list the records read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path).drop("html").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
