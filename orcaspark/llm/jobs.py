@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orcaspark.llm import decontamination, jaccard_join, language, mixing, quality_rules, warc
+from orcaspark.llm import decontamination, html_text, jaccard_join, language, licences, mixing, quality_rules, warc
 from orcaspark.session import checkpointed, scratch_path
 
 
@@ -61,3 +61,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).drop("html").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    return html_text.main_text(_table(spark, tables_dir, "pages"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document states or quotes."""
+    return licences.scanned(_table(spark, tables_dir, "documents"))

@@ -74,9 +74,9 @@ class Words:
     hashes: np.ndarray
 
 
-def words_of(texts: Texts, fold: bool = True) -> Words:
+def words_of(texts: Texts, fold: bool = True, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Find and hash all words of a batch; ``fold`` makes hashes ignore the case of A-Z."""
-    space = WHITE_SPACE[texts.data]
+    space = separators[texts.data]
     edge = np.zeros(len(space) + 1, bool)
     edge[texts.offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
