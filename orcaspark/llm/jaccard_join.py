@@ -32,6 +32,7 @@ LIST_LENGTH = 64  # documents of one shingle that are paired with each other; of
 BATCH_LENGTH = 16  # documents of one shingle that a batch sends on; of more, the first
 MANY = 1 << 40
 GROUP_SHINGLES = 1 << 21  # shingles compared together in one task
+BROADCAST_ROWS = 1 << 20  # candidates whose groups are sent to every task (16 bytes each)
 
 
 def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -316,10 +317,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     found = candidates(docs, width, percent)
     sizes = found.filter("other is null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("reach").alias("reach"))
     near = connected_components(promising(found, sizes, percent))
-    near = near.join(sizes.withColumnRenamed("doc_id", "node"), "node")
+    near = checkpointed(near.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
     parts = near.groupBy("component").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).cast("int").alias("parts"))
-    total = parts.agg(F.coalesce(F.sum("parts"), F.lit(0))).first()[0]
-    groups = max(1, min(total, near.agg(F.coalesce(F.ceil(F.sum("n_shingles") / (GROUP_SHINGLES // 16)), F.lit(1))).first()[0]))
+    count, shingles = near.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    groups = min(count, shingles // (GROUP_SHINGLES // 16)) + 1
 
     # A component too large for one task is cut into parts, and each pair of parts is one group.
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
@@ -340,6 +341,9 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
         apart = roots != np.arange(len(ids))
         return pa.table({"a": pa.array(ids[apart], pa.int64()), "b": pa.array(ids[roots[apart]], pa.int64())})
 
+    # Rows of ``placed`` are two numbers; below the limit they are sent to the texts, not the texts to them.
+    rows = near.join(parts, "component").agg(F.coalesce(F.sum("parts"), F.lit(0))).first()[0]
+    placed = F.broadcast(placed) if rows <= BROADCAST_ROWS else placed
     links = docs.join(placed, "doc_id").groupBy("group").applyInArrow(compare, "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "doc_id")
     return sizes.join(linked, "doc_id", "left").select(
