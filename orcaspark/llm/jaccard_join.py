@@ -26,10 +26,10 @@ from orcaspark.llm.components import connected_components
 from orcaspark.llm.words import Texts, mixed, shingle_sets, slices, windows, words_of
 from orcaspark.session import checkpointed
 
-SLOT_BITS = 22  # the table of common shingles has 2**22 one-byte entries, whatever the input's size
+SLOT_BITS = 24  # the table of common shingles has 2**24 one-byte entries, whatever the input's size
 BUCKET_ENTRIES = 1 << 18  # prefix entries a bucket holds on average
-LIST_LENGTH = 64  # documents of one shingle that are paired with each other; of more, each with the first
-BATCH_LENGTH = 16  # documents of one shingle that a batch sends on; of more, the first
+LIST_LENGTH = 128  # documents of one shingle that are paired with each other; of more, each with the first
+BATCH_LENGTH = 32  # documents of one shingle that a batch sends on; of more, the first
 MANY = 1 << 40
 GROUP_SHINGLES = 1 << 21  # shingles compared together in one task
 BROADCAST_ROWS = 1 << 20  # candidates whose groups are sent to every task (16 bytes each)
