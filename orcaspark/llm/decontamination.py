@@ -43,14 +43,16 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _marked(texts: DataFrame, fingerprints: DataFrame, max_listed: int) -> DataFrame:
-    """``texts(row, words, ...)`` with the places (1-based) of fingerprint words in each text."""
+    """``texts(words, ...)`` with the places (1-based) of fingerprint words in each text."""
     listed = [r[0] for r in fingerprints.limit(max_listed + 1).collect()]
     if len(listed) <= max_listed:
         places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(listed), i + 1)), lambda i: i.isNotNull())
         return texts.withColumn("places", places)
-    each = texts.select(F.col("row").alias("_row"), F.posexplode("words").alias("place", "fingerprint"))
-    places = each.join(fingerprints, "fingerprint").groupBy("_row").agg(F.collect_list(F.col("place") + 1).alias("places"))
-    return texts.join(places, F.col("row") == F.col("_row"), "left").drop("_row")
+    # Texts are known by their words here, as row numbers may change when a table is read again.
+    key = F.struct(F.xxhash64("words").alias("hash"), F.size("words").alias("size"))
+    each = texts.select(key.alias("_key"), F.posexplode("words").alias("place", "fingerprint"))
+    places = each.join(fingerprints, "fingerprint").groupBy("_key").agg(F.collect_set(F.col("place") + 1).alias("places"))
+    return texts.join(places, key == F.col("_key"), "left").drop("_key")
 
 
 def document_hits(docs: DataFrame, benchmark: DataFrame, max_listed: int = MAX_LISTED) -> DataFrame:
