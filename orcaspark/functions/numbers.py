@@ -72,19 +72,18 @@ def report_money_text(x: Column) -> Column:
 
 def percent_label(pct: Column, digits: int = 1) -> Column:
     """'97,4%': one decimal, decimal comma, no thousands mark."""
-    text = round_half_even(pct, digits).cast(T.DecimalType(38, digits)).cast("string")
-    return F.concat(F.translate(text, ".", ","), F.lit("%"))
+    return F.concat(F.translate(F.format_number(pct, digits), ".,", ","), F.lit("%"))
 
 
 def currency_label(value: Column) -> Column:
     """'R$ 1.315': whole reais with '.' every three digits."""
-    whole = F.format_number(round_half_even(value, 0), 0)
+    whole = F.format_number(value, 0)
     return F.concat(F.lit("R$ "), F.translate(whole, ",", "."))
 
 
 def number_label(value: Column, digits: int = 2) -> Column:
     """'1.234,56': Brazilian grouping and decimal comma."""
-    text = F.format_number(round_half_even(value, digits), digits)
+    text = F.format_number(value, digits)
     return F.translate(text, ",.", ".,")
 
 

@@ -18,7 +18,7 @@ def entity_display_name(institution: Column) -> Column:
 
 def strip_one_cr(text: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.when(F.endswith(text, F.lit("\r")), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def parent_folder(path: Column) -> Column:

@@ -147,14 +147,14 @@ def entity_ranking(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS)
     ranked = row_number_by(
         entity_rates(execution, cfg), [], [F.col("rate").desc_nulls_last(), *entity_tie_order()], "rate_rank"
     )
-    return ranked.select(*ENTITY_RANKING_COLUMNS)
+    return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int")).select(*ENTITY_RANKING_COLUMNS)
 
 
 def entity_ranking_all_years(execution: DataFrame) -> DataFrame:
     """The entity ranking computed separately within every year present."""
     pooled = pooled_by_entity(execution, ["fiscal_year", *ENTITY_GROUP])
     ranked = row_number_by(pooled, ["fiscal_year"], [F.col("rate").desc_nulls_last(), *entity_tie_order()], "rate_rank")
-    return ranked.select("fiscal_year", *ENTITY_RANKING_COLUMNS)
+    return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int")).select("fiscal_year", *ENTITY_RANKING_COLUMNS)
 
 
 def function_ranking(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
-from orcaspark.operators.joins import broadcast_if_small
 from orcaspark.session import checkpointed
 from orcaspark.sources.archives import archive_manifest, archive_report_lines, archive_summary
 from orcaspark.sources.landed import HEADER_LINE, HEADER_TEXT, distinct_lines, file_validity, landed_path, landed_target
@@ -114,7 +113,7 @@ def lines_to_land(status: DataFrame, archives: DataFrame, layout: LakeLayout = D
     Only those archives are unpacked: the landing list (one row per archive) is joined to the
     archives before any content is read.
     """
-    landing = broadcast_if_small(status.filter(F.col("lands")).select(F.col("path").alias("_apath"), "target"))
+    landing = (status.filter(F.col("lands")).select(F.col("path").alias("_apath"), "target"))
     chosen = archives.join(landing, F.col("path") == F.col("_apath")).select("path", "modification_time", "length", "content")
     lines = archive_report_lines(chosen, layout)
     targets = landing.select(F.col("_apath").alias("_lpath"), F.col("target"))

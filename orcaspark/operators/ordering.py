@@ -1,11 +1,8 @@
 """Ordinal positions (1..n, no ties) without moving a large group into one task.
 
-The input is checkpointed once, so whatever produced it runs exactly once. A bounded count of
-the checkpointed rows then picks the plan: up to ``SINGLE_TASK_ROWS`` rows are numbered by a
-window (one task per group, cheap at that size); beyond it the rows are range-sorted across
-all partitions, each row keeps its partition and its place in it, and a small per-partition
-count table turns those into global positions. The sorted rows are checkpointed too, so both
-readings of them see identical partitions.
+Rows are range-sorted across all partitions; each keeps its partition and its place in it, and a
+small table of rows per group and partition turns those into positions within the group. The sorted
+rows are checkpointed, so both readings of them see identical partitions.
 """
 
 from __future__ import annotations
@@ -15,10 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orcaspark.session import checkpoint_root, checkpointed
-
-# Largest input numbered by a window in a single task per group.
-SINGLE_TASK_ROWS = 1_000_000
+from orcaspark.session import checkpointed
 
 
 def row_number_by(
@@ -26,20 +20,14 @@ def row_number_by(
     group_cols: Sequence[str],
     order_cols: Sequence[Column],
     name: str,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1..n within each group of ``group_cols`` following ``order_cols``.
+    """Add ``name`` = 1..n (long) within each group of ``group_cols`` following ``order_cols``.
 
     Ties left by ``order_cols`` are numbered in an arbitrary but consistent way.
     """
-    checkpoint_root(df.sparkSession)
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    base = df.transform(checkpointed)
-    if base.limit(limit + 1).count() <= limit:
-        return small_row_number(base, group_cols, order_cols, name)
     sort_cols = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
     ordered = (
-        base.orderBy(*sort_cols)
+        df.orderBy(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .transform(checkpointed)
@@ -52,7 +40,7 @@ def row_number_by(
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     cond = [F.col("_part") == F.col("_p")] + [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(group_cols, keys)]
     joined = ordered.join(offsets, cond, "inner")
-    position = (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).cast("int")
+    position = (F.col("_before") + (F.col("_seq") - F.col("_first")) + 1).cast("long")
     return joined.select(*[F.col(c) for c in df.columns], position.alias(name))
 
 

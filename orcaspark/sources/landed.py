@@ -25,8 +25,8 @@ REASON_POPULATION = "populacao"
 
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in REPORT_FIELDS)
 _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"'}
-# A quoted field, with '""' standing for one quote inside it.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A field that double quotes enclose, once the '""' that stand for a quote inside it are gone.
+_QUOTED_FIELD = r'(^|;)"[^"]*+"(?=;|$)'
 
 
 def read_landed_folder(spark: SparkSession, root: str, name_glob: str = "*.csv") -> DataFrame:
@@ -105,7 +105,7 @@ def valid_files(unique: DataFrame) -> DataFrame:
 
 def field_count(line: Column) -> Column:
     """Number of ';'-separated fields, with separators inside quoted fields ignored."""
-    return F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ";", -1))
+    return F.size(F.split(F.regexp_replace(F.replace(line, F.lit('""')), _QUOTED_FIELD, "$1"), ";", -1))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

@@ -104,14 +104,12 @@ def write_single_text_file(lines: DataFrame, order: Sequence[Column], header: st
     """Write ``header`` then the ``text`` of ``lines`` sorted by ``order`` as one UTF-8 file.
 
     ``order`` holds sort orders over columns of ``lines``, named with ``F.col`` (the lines are
-    sorted after a union with the header row). ``path`` must not exist yet; the file
-    is staged next to it and renamed into place. Returns the number of data lines. Only for
+    sorted after a union with the header row). The file is staged next
+    to ``path`` and takes its place, so a failed run leaves an older file as it was. Returns the number of data lines. Only for
     bounded reports: one task sorts and writes.
     """
     spark = lines.sparkSession
     fs, target = hadoop_fs(spark, path)
-    if fs.exists(target):
-        raise FileExistsError(path)
     body = lines.withColumn("_part", F.lit(1))
     head = spark.createDataFrame([(0, header)], "_part int, text string")
     for field in body.schema.fields:
@@ -128,6 +126,10 @@ def write_single_text_file(lines: DataFrame, order: Sequence[Column], header: st
     ordered.write.mode("errorifexists").text(staging)
     _, staging_path = hadoop_fs(spark, staging)
     parts = [st.getPath() for st in fs.listStatus(staging_path) if st.getPath().getName().startswith("part-")]
-    fs.rename(parts[0], target)
+    jvm = spark.sparkContext._jvm
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(parts[0].toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(parts[0], fs.makeQualified(target), replace)
     fs.delete(staging_path, True)
     return lines.count()

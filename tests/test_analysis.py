@@ -43,24 +43,3 @@ def test_matches_reference_sql(spark, data_root, folder, name, sql):
     tables = os.path.join(data_root, folder)
     df = getattr(A, name)(spark, tables)
     assert_same(df, sql, tables)
-
-
-# Queries whose ranks and medians switch to range-sorted positions on large inputs.
-SORTED_PLAN = [
-    "entity_ranking",
-    "entity_ranking_all_years",
-    "function_rank_table",
-    "peer_stats",
-    "peer_comparison_all_entities",
-    "ranking_reference_line",
-]
-
-
-@pytest.mark.parametrize("name", SORTED_PLAN)
-def test_range_sorted_plan_matches_reference_sql(spark, data_root, monkeypatch, name):
-    from orcaspark.operators import ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    tables = os.path.join(data_root, "odd")
-    sql = dict(CASES)[name]
-    assert_same(getattr(A, name)(spark, tables), sql, tables)

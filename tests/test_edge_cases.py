@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orcaspark.config import AnalysisConfig
@@ -196,12 +197,13 @@ def test_every_check_fails_on_its_corruption(spark):
     assert [r["column"] for r in q.check_broken_characters(broken).collect() if not r["passed"]] == ["institution"]
 
 
-def test_positions_do_not_depend_on_partitioning_or_plan(spark):
+def test_positions_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), ((F.col("id") * 37) % 101).cast("double").alias("v"), F.col("id"))
     order = [F.col("v").asc(), F.col("id").asc()]
-    window = {(r["g"], r["id"]): r["p"] for r in row_number_by(df.coalesce(1), ["g"], order, "p").collect()}
+    numbered = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    window = {(r["g"], r["id"]): r["p"] for r in numbered.collect()}
     for parts in (1, 13):
-        sorted_plan = row_number_by(df.repartition(parts), ["g"], order, "p", single_task_rows=0)
+        sorted_plan = row_number_by(df.repartition(parts), ["g"], order, "p")
         assert {(r["g"], r["id"]): r["p"] for r in sorted_plan.collect()} == window
     exact = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
     medians = {r["g"]: r["m"] for r in exact_median_by(df.repartition(5), ["g"], "v", "m", ["id"]).collect()}
@@ -237,18 +239,10 @@ def test_leave_one_out_median_matches_brute_force(spark):
     for g, member, _ in rows:
         others = [v for gg, mm, v in rows if gg == g and mm != member and v is not None]
         expected[(g, member)] = statistics.median(others) if others else None
-    for limit in (None, 0):
-        from orcaspark.operators import ordering
-
-        saved = ordering.SINGLE_TASK_ROWS
-        ordering.SINGLE_TASK_ROWS = saved if limit is None else limit
-        try:
-            got = {(r["g"], r["member"]): r["m"] for r in pe.leave_one_out_median(df, ["g"], "member", "v", "m").collect()}
-        finally:
-            ordering.SINGLE_TASK_ROWS = saved
-        assert got.keys() == expected.keys()
-        for key, value in expected.items():
-            assert (got[key] is None) == (value is None) and (value is None or got[key] == pytest.approx(value)), key
+    got = {(r["g"], r["member"]): r["m"] for r in pe.leave_one_out_median(df, ["g"], "member", "v", "m").collect()}
+    assert got.keys() == expected.keys()
+    for key, value in expected.items():
+        assert (got[key] is None) == (value is None) and (value is None or got[key] == pytest.approx(value)), key
 
 
 def test_command_line_validation_exit_status(spark, data_root, scratch, capsys):
@@ -289,3 +283,23 @@ def test_display_names_and_folder_years(spark):
     df = spark.createDataFrame([(k,) for k in paths], "p string")
     got = {r["p"]: r["y"] for r in df.select("p", year_of_folder(parent_folder(F.col("p"))).alias("y")).collect()}
     assert got == paths
+
+
+def test_landed_lines_count_fields_as_they_are_split(spark):
+    from orcaspark.functions.text import strip_one_cr
+    from orcaspark.sources.landed import field_count
+
+    # Made-up lines: a very long quoted field, quotes inside a field, doubled quotes and an empty field.
+    lines = {'"' + "x;" * 50_000 + '";b': 2, 'Fundo "A;B" x;c': 3, '"a ""b;c""";d': 2, '"";d': 2, '""': 1}
+    df = spark.createDataFrame([(k,) for k in lines], "line string")
+    assert {r[0]: r[1] for r in df.select("line", field_count(F.col("line"))).collect()} == lines
+    ends = spark.createDataFrame([("a\r\r",), ("a\r\u0085",), ("a",), ("",)], "t string")
+    assert [r[0] for r in ends.select(strip_one_cr(F.col("t"))).collect()] == ["a\r", "a\r\u0085", "a", ""]
+
+
+def test_percent_label_rounds_the_value_itself(spark):
+    from orcaspark.functions.numbers import percent_label
+
+    values = [97.35, 97.25, 1234.05, 0.0, -2.55]
+    got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(percent_label(F.col("v"))).collect()]
+    assert got == [f"{v:.1f}%".replace(".", ",") for v in values]

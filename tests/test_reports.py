@@ -139,7 +139,7 @@ def test_reproduce_all_stops_at_first_failure(spark, data_root):
     assert stages[-1]["passed"] == (stages[-1]["stage"] == "report_bundle")
 
 
-def test_report_writer_never_overwrites(spark, scratch):
+def test_report_writer_replaces_an_older_file(spark, scratch):
     df = spark.createDataFrame([(1, 0.5)], "k int, rate double")
     path = os.path.join(scratch, "r.csv")
     from pyspark.sql import functions as F
@@ -147,5 +147,6 @@ def test_report_writer_never_overwrites(spark, scratch):
     assert bu.write_report(df, [F.col("k").asc()], path) == 1
     with open(path, encoding="utf-8") as fh:
         assert fh.read().splitlines() == ["k;rate", "1;0,5"]
-    with pytest.raises(FileExistsError):
-        bu.write_report(df, [F.col("k").asc()], path)
+    assert bu.write_report(df.withColumn("k", F.col("k") + 1), [F.col("k").asc()], path) == 1
+    with open(path, encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ["k;rate", "2;0,5"]
