@@ -40,7 +40,7 @@ def ranking_chart_data(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALY
         }
     )
     return out.select(
-        "plot_order",
+        F.col("plot_order").cast("int").alias("plot_order"),
         "entity_id",
         "entity_name",
         "state",
