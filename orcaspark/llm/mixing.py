@@ -57,7 +57,8 @@ def with_copies(
         "_name", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
 
-    placed = docs.select("*", name).join(targets, "_name").select("*", part)
+    # Dealt out by part as well: the join alone would leave a whole source in one task.
+    placed = docs.select("*", name).join(targets, "_name").select("*", part).repartition("_name", "_part")
     in_part = Window.partitionBy("_name", "_part").orderBy("size", F.xxhash64("doc_id"), "doc_id")
     place = F.col("_start") + F.row_number().over(in_part)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
