@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     consolidate.add_argument("tables")
     consolidate.add_argument("output")
     consolidate.add_argument("--dry-run", action="store_true", help="parse and gate without writing")
-    consolidate.add_argument("--replace", action="store_true", help="replace an existing ledger at OUTPUT")
+    consolidate.add_argument("--replace", action="store_true", help="replace an existing ledger at OUTPUT, keeping it beside the new one")
     bundle = sub.add_parser("bundle", help="write the five report files")
     bundle.add_argument("tables")
     bundle.add_argument("output")
@@ -61,15 +61,20 @@ def main(argv: list[str] | None = None) -> int:
         return 0 if all(r.passed for r in results) else 1
     if args.command == "consolidate":
         try:
-            co.consolidate(
+            result = co.consolidate(
                 read_table(spark, args.tables, "landed_lines"),
                 read_table(spark, args.tables, "function_names"),
                 None if args.dry_run else args.output,
                 replace=args.replace,
             )
         except co.ClassificationError as err:
-            print(err, file=sys.stderr)
+            for r in err.labels.toLocalIterator():
+                print(f"not classified or unnamed: {r['account_type']}: {r['account']}", file=sys.stderr)
             return 1
+        for r in result.invalid_files.select("path").toLocalIterator():
+            print(f"skipped invalid file: {r['path']}")
+        for r in result.quarantined_lines.select("source_path", "line_no", "reason").toLocalIterator():
+            print(f"set aside: {r['source_path']} line {r['line_no']} ({r['reason']})")
         return 0
     if args.command == "bundle":
         bu.report_bundle(read_ledger(spark, args.tables), args.output, DEFAULT_ANALYSIS).show(truncate=False)

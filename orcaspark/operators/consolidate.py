@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orcaspark.operators.accounts import classify_rows
-from orcaspark.session import checkpointed, hadoop_fs
+from orcaspark.session import checkpointed, hadoop_fs, path_exists
 from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, TYPE_UNCLASSIFIED
-from orcaspark.sources.landed import clean_report_rows, header_contract
+from orcaspark.sources.landed import clean_report_rows, header_contract, parse_failures
 
-# Offending labels named in a gate failure message.
-GATE_EXAMPLES = 20
+# Offending labels quoted in the text of a gate failure; the error's ``labels`` holds all of them.
+QUOTED_LABELS = 20
 
 
 class ClassificationError(RuntimeError):
-    """Raised when consolidated rows carry unclassified or unnamed labels."""
+    """Raised when rows carry unclassified or unnamed labels; ``labels`` lists every one of them."""
+
+    def __init__(self, message: str, labels: DataFrame):
+        super().__init__(message)
+        self.labels = labels
 
 
 def classified_rows(landed: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -41,21 +45,22 @@ def gate_failures(ledger_rows: DataFrame) -> DataFrame:
 
 
 def check_gate(ledger_rows: DataFrame) -> None:
-    """Raise ``ClassificationError`` naming up to ``GATE_EXAMPLES`` offending labels."""
-    offending = (
-        gate_failures(ledger_rows).select("account_type", "account").distinct().orderBy("account_type", "account")
-        .limit(GATE_EXAMPLES)
-        .collect()
-    )
-    if offending:
-        names = ", ".join(f"{r['account_type']}: {r['account']!r}" for r in offending)
-        raise ClassificationError(f"labels not classified or without a function name: {names}")
+    """Raise ``ClassificationError``, with all offending (account_type, account) labels, if there are any."""
+    labels = gate_failures(ledger_rows).select("account_type", "account").distinct()
+    quoted = labels.orderBy("account_type", "account").limit(QUOTED_LABELS + 1).collect()
+    if quoted:
+        names = ", ".join(f"{r['account_type']}: {r['account']!r}" for r in quoted[:QUOTED_LABELS])
+        more = " and more" if len(quoted) > QUOTED_LABELS else ""
+        raise ClassificationError(f"labels not classified or without a function name: {names}{more}", labels)
 
 
 @dataclass(frozen=True)
 class ConsolidationResult:
+    """The written ledger (None after a dry run), the files left out and the lines set aside."""
+
     ledger: DataFrame | None
     invalid_files: DataFrame
+    quarantined_lines: DataFrame
 
 
 def consolidate(
@@ -63,34 +68,45 @@ def consolidate(
 ) -> ConsolidationResult:
     """Build the ledger from landed text, gate it, and write it to ``output`` (None: dry run).
 
-    The rows are written once, to a staging folder beside ``output``; the gate then reads only
-    the level and function-name columns of the staged files. On success the staging folder is
-    renamed into place (or, with ``replace``, written over an existing ledger); on failure it is
-    removed and ``output`` is untouched. A dry run parses and gates without writing.
+    The classified rows are checkpointed and gated before any output is written, then written to
+    a folder beside ``output`` and renamed into place. With ``replace``, an existing ledger first
+    moves to ``<output>.replaced-<id>``, where it stays for its owner to delete; a failure leaves it
+    at ``output``. A dry run parses and gates without writing.
     """
     spark = landed.sparkSession
     rows = classified_rows(landed, dictionary)
     invalid = header_contract(landed).filter(~F.col("valid"))
+    quarantined = parse_failures(landed)
     if output is None:
         check_gate(rows)
-        return ConsolidationResult(None, invalid)
-    fs, target = hadoop_fs(spark, output)
-    if fs.exists(target) and not replace:
+        return ConsolidationResult(None, invalid, quarantined)
+    output = output.rstrip("/")
+    if path_exists(spark, output) and not replace:
         raise FileExistsError(output)
-    staging = f"{output.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    rows = rows.transform(checkpointed)
+    check_gate(rows)
+    run = uuid.uuid4().hex
+    staging = f"{output}.staging-{run}"
     rows.write.mode("errorifexists").partitionBy("fiscal_year").parquet(staging)
-    _, staging_path = hadoop_fs(spark, staging)
+    _swap_in(spark, staging, output, f"{output}.replaced-{run}")
+    return ConsolidationResult(read_written_ledger(spark, output), invalid, quarantined)
+
+
+def _swap_in(spark: SparkSession, staging: str, output: str, old: str) -> None:
+    """Rename ``staging`` to ``output``; a folder already there moves to ``old``, and back if that fails."""
+    fs, target = hadoop_fs(spark, output)
+    _, new_path = hadoop_fs(spark, staging)
+    _, old_path = hadoop_fs(spark, old)
+    replaced = fs.exists(target)
+    if replaced and not fs.rename(target, old_path):
+        raise OSError(f"cannot move {output} to {old}")
     try:
-        check_gate(read_written_ledger(spark, staging))
-    except ClassificationError:
-        fs.delete(staging_path, True)
+        if not fs.rename(new_path, target):
+            raise OSError(f"cannot move {staging} to {output}")
+    except Exception:
+        if replaced:
+            fs.rename(old_path, target)
         raise
-    if fs.exists(target):
-        read_written_ledger(spark, staging).write.mode("overwrite").partitionBy("fiscal_year").parquet(output)
-        fs.delete(staging_path, True)
-    else:
-        fs.rename(staging_path, target)
-    return ConsolidationResult(read_written_ledger(spark, output), invalid)
 
 
 def read_written_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -162,6 +162,7 @@ def test_consolidated_ledger_round_trip(spark, data_root, scratch):
     rows, failures = ref.parse_landed([tuple(r) for r in landed.collect()])
     assert written.count() == len(rows) - len(failures)
     assert result.invalid_files.count() >= 1
+    assert result.quarantined_lines.count() == len(failures)
     assert co.gate_failures(written).count() == 0
 
 
@@ -180,7 +181,27 @@ def test_gate_blocks_unclassified_labels(spark, scratch):
     out = os.path.join(scratch, "ledger")
     with pytest.raises(co.ClassificationError, match="10-Saúde"):
         co.consolidate(landed, names, out)
-    assert not os.path.exists(out)
+    assert [p for p in os.listdir(scratch) if p.startswith("ledger")] == []
+
+
+def test_gate_failure_lists_every_offending_label(spark):
+    # Invented labels, made up for this test.
+    labels = {f"10-Saúde {i}" for i in range(co.QUOTED_LABELS + 5)}
+    rows = spark.createDataFrame(
+        [("não_classificada", label, None) for label in labels],
+        "account_type string, account string, function_name string",
+    )
+    with pytest.raises(co.ClassificationError, match="and more") as failure:
+        co.check_gate(rows)
+    assert {r["account"] for r in failure.value.labels.collect()} == labels
+
+
+def test_failed_swap_leaves_the_old_ledger(spark, scratch):
+    out = os.path.join(scratch, "ledger")
+    spark.range(3).write.parquet(out)
+    with pytest.raises(Exception):
+        co._swap_in(spark, os.path.join(scratch, "absent"), out, os.path.join(scratch, "old"))
+    assert spark.read.parquet(out).count() == 3
 
 
 def test_year_upsert_replaces_resubmitted_pairs(spark, data_root, scratch):
@@ -271,6 +292,8 @@ def test_consolidation_replaces_only_when_asked(spark, data_root, scratch):
     assert co.consolidate(landed, names, out, replace=True).ledger.count() == first
     assert co.consolidate(landed, names, None).ledger is None
     assert [p for p in os.listdir(scratch) if "staging" in p] == []
+    kept = [p for p in os.listdir(scratch) if "replaced" in p]
+    assert [co.read_written_ledger(spark, os.path.join(scratch, p)).count() for p in kept] == [first]
 
 
 def test_landed_files_on_disk_parse_like_the_table(spark, data_root, scratch):
