@@ -57,6 +57,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that joins are planned by its measured size.
+
+    A small result is then broadcast without the other side being shuffled first.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused location under the shared folder."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
