@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orcaspark.session import stored
+
 WORD = r"[^\x20\x09-\x0D]+"
 PART_ROWS = 10_000  # documents of a source that are numbered together, on average
 
@@ -46,7 +48,7 @@ def with_copies(
     target and no source is handled by one task. Reruns give the same copies. Documents of size 0 or of
     a source whose sizes are 0 are not taken. Rows without an id and repeated rows count like others.
     """
-    targets = source_targets(docs.select("source", "size"), weights, share, repeats)
+    targets = stored(source_targets(docs.select("source", "size"), weights, share, repeats), "source-targets")
     name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_name")
     targets = targets.select(name, "n_docs", "source_size", "target", F.ceil(F.col("n_docs") / PART_ROWS).alias("_parts"))
     part = F.pmod(F.xxhash64("doc_id", "size"), F.col("_parts")).alias("_part")
@@ -57,7 +59,7 @@ def with_copies(
         "_name", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
 
-    # Dealt out by part as well: the join alone would leave a whole source in one task.
+    # Dealt out by part as well, so that no source stays in one task.
     placed = docs.select("*", name).join(targets, "_name").select("*", part).repartition("_name", "_part")
     in_part = Window.partitionBy("_name", "_part").orderBy("size", F.xxhash64("doc_id"), "doc_id")
     place = F.col("_start") + F.row_number().over(in_part)

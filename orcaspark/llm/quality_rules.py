@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orcaspark.llm.words import WHITE_SPACE, Texts, slices, windows, words_of
-from orcaspark.session import checkpointed
+from orcaspark.session import checkpointed, stored
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 5
@@ -98,14 +98,14 @@ def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
 def judged(docs: DataFrame) -> DataFrame:
     """One row per document row: doc_id, source, the measures, base_failed, host_rate and kept."""
     found = checkpointed(measured(docs, ["doc_id", "source"]).withColumn("base_failed", F.expr(BASE_FAILED)))
-    found = found.join(host_verdicts(found), "source", "left")
+    found = found.join(stored(host_verdicts(found), "hosts"), "source", "left")
     return found.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))).drop("host_failed")
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the rules and whose host passes."""
     failures = measured(docs, ["source"]).select("source", F.expr(BASE_FAILED).alias("base_failed"))
-    rejected = host_verdicts(failures).filter("host_failed").select("source")
+    rejected = stored(host_verdicts(failures).filter("host_failed").select("source"), "rejected-hosts")
     rows = docs.select(F.struct(*docs.columns).alias("row"), "source", "text")
     passed = measured(rows, ["row", "source"]).filter(f"not ({BASE_FAILED})")
     return passed.join(rejected, "source", "left_anti").select("row.*")
