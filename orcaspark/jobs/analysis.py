@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orcaspark.config import DEFAULT_ANALYSIS
 from orcaspark.operators import execution as ex
 from orcaspark.operators import peers as pe
+from orcaspark.operators import review as rv
+from orcaspark.operators import similar as si
 from orcaspark.operators import subfunctions as sf
 from orcaspark.sources.tables import read_ledger
 
@@ -139,6 +141,21 @@ def stage_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Years laid side by side in the rate history: the complete years and the partial one after.
+def money_left_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Function-level money by year and by why the execution table leaves it out."""
+    return rv.money_left_out(read_ledger(spark, tables_dir), DEFAULT_ANALYSIS)
+
+
+def unusual_spending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose paid money per inhabitant in a function is far from what others pay that year."""
+    return rv.unusual_spending(_execution(spark, tables_dir))
+
+
+def similar_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each entity the ten others that divide their paid money most alike among functions."""
+    return si.similar_entities(si.spending_mixes(_execution(spark, tables_dir), DEFAULT_ANALYSIS))
+
+
 HISTORY_YEARS = (*DEFAULT_ANALYSIS.complete_years, DEFAULT_ANALYSIS.complete_years[-1] + 1)
 
 
@@ -464,3 +481,28 @@ yearly AS (
 SELECT entity_id, function_code,
 """ + ",\n".join(f"       MAX(rate) FILTER (WHERE fiscal_year = {y}) AS rate_{y}" for y in range(2019, 2026)) + """
 FROM yearly GROUP BY entity_id, function_code"""
+
+MONEY_LEFT_OUT_SQL = """
+WITH r AS (
+  SELECT fiscal_year, trim(stage, ' ') AS stage, entity_id, amount,
+         CASE WHEN stage <> trim(stage, ' ') THEN 'estagio'
+              WHEN function_code IS NULL OR function_name IS NULL THEN 'funcao'
+              WHEN state IS NULL THEN 'estado'
+              WHEN population IS NULL THEN 'populacao'
+              ELSE 'incluida' END AS reason
+  FROM ledger
+  WHERE account_type = 'função' AND trim(stage, ' ') IN ('Despesas Empenhadas', 'Despesas Pagas')
+)
+SELECT fiscal_year, stage, reason, COUNT(*) AS rows, COUNT(DISTINCT entity_id) AS entities, SUM(amount) AS amount
+FROM r GROUP BY ALL"""
+
+UNUSUAL_SPENDING_SQL = f"""
+WITH {EXECUTION_CTE},
+x AS (SELECT *, ln(paid_per_capita) AS x FROM function_execution WHERE paid_per_capita > 0),
+m AS (SELECT fiscal_year, function_code, MEDIAN(x) AS m, COUNT(*) AS rows_compared FROM x GROUP BY ALL),
+d AS (SELECT fiscal_year, function_code, MEDIAN(ABS(x - m)) AS d FROM x JOIN m USING (fiscal_year, function_code) GROUP BY ALL),
+s AS (SELECT *, 0.6745 * (x - m) / d AS score
+      FROM x JOIN m USING (fiscal_year, function_code) JOIN d USING (fiscal_year, function_code) WHERE d > 0)
+SELECT fiscal_year, institution, entity_id, state, population, function_code, function_name, paid_per_capita,
+       exp(m) AS typical_per_capita, score, rows_compared
+FROM s WHERE ABS(score) > 3.5"""

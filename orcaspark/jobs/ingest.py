@@ -88,14 +88,24 @@ def consolidate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.read_written_ledger(spark, output)
 
 
+def _gated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified rows of all landed text, computed once and past the gate."""
+    rows = co.classified_rows(_landed(spark, tables_dir), read_table(spark, tables_dir, "function_names"))
+    rows = rows.transform(checkpointed)
+    co.check_gate(rows)
+    return rows
+
+
+def resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the landed reports would change in the ledger, account by account; nothing is written to it."""
+    return co.resubmission_changes(read_ledger(spark, tables_dir), _gated_rows(spark, tables_dir))
+
+
 def ledger_year_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with each entity's resubmitted years replaced by the newly consolidated rows."""
     store = scratch_path(spark, "ledger")
     read_ledger(spark, tables_dir).write.partitionBy("fiscal_year").parquet(store)
-    new_rows = co.classified_rows(_landed(spark, tables_dir), read_table(spark, tables_dir, "function_names"))
-    new_rows = new_rows.transform(checkpointed)
-    co.check_gate(new_rows)
-    return co.upsert_years(spark, store, new_rows, materialized=True)
+    return co.upsert_years(spark, store, _gated_rows(spark, tables_dir), materialized=True)
 
 
 # ---------------------------------------------------------------------------------------------

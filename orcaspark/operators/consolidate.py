@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orcaspark.operators.accounts import classify_rows
 from orcaspark.session import checkpointed, hadoop_fs, path_exists
-from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, TYPE_UNCLASSIFIED
+from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_SUM, TYPE_UNCLASSIFIED
 from orcaspark.sources.landed import clean_report_rows, header_contract, parse_failures
 
 # Offending labels quoted in the text of a gate failure; the error's ``labels`` holds all of them.
@@ -124,6 +124,40 @@ def merge_years(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.select(*LEDGER_COLUMNS).unionByName(new_rows.select(*LEDGER_COLUMNS))
 
 
+def resubmission_changes(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """What merging ``new_rows`` would change: accounts added, removed or altered, with both amounts.
+
+    Only the (year, entity) pairs of ``new_rows`` are compared. Both sides are summed in one pass per year,
+    entity, stage and account; accounts with equal sums on both sides are left out.
+    """
+    keys = ["fiscal_year", "entity_id", "stage", "account"]
+    pairs = new_rows.select(F.col("fiscal_year").alias("_y"), F.col("entity_id").alias("_e")).distinct()
+    replaced = existing.join(
+        pairs, F.col("fiscal_year").eqNullSafe(F.col("_y")) & F.col("entity_id").eqNullSafe(F.col("_e")), "left_semi"
+    )
+    both = replaced.select(*keys, "amount", F.lit(False).alias("_new")).unionByName(
+        new_rows.select(*keys, "amount", F.lit(True).alias("_new"))
+    )
+    zero = F.lit(0).cast(MONEY_SUM)
+
+    def side(new: bool) -> F.Column:
+        """The sum of one side, null if it has no row."""
+        here = F.col("_new") == new
+        total = F.coalesce(F.sum(F.when(here, F.col("amount"))), zero)
+        return F.when(F.count_if(here) > 0, total).cast(MONEY_SUM)
+
+    old, new = F.col("old_amount"), F.col("new_amount")
+    change = F.when(old.isNull(), F.lit("nova")).when(new.isNull(), F.lit("removida")).otherwise(F.lit("alterada"))
+    sums = both.groupBy(*keys).agg(side(False).alias("old_amount"), side(True).alias("new_amount"))
+    return sums.filter(~old.eqNullSafe(new)).select(
+        *keys,
+        change.alias("change"),
+        "old_amount",
+        "new_amount",
+        (F.coalesce(new, zero) - F.coalesce(old, zero)).cast("decimal(29,2)").alias("difference"),
+    )
+
+
 def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame, materialized: bool = False) -> DataFrame:
     """Merge ``new_rows`` into the year-partitioned ledger at ``ledger_path``.
 

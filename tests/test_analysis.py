@@ -34,6 +34,8 @@ CASES = [
     ("execution_rate_change", A.EXECUTION_RATE_CHANGE_SQL),
     ("stage_coverage", A.STAGE_COVERAGE_SQL),
     ("entity_function_history", A.ENTITY_FUNCTION_HISTORY_SQL),
+    ("money_left_out", A.MONEY_LEFT_OUT_SQL),
+    ("unusual_spending", A.UNUSUAL_SPENDING_SQL),
 ]
 
 

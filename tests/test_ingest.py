@@ -315,3 +315,23 @@ def test_landed_files_on_disk_parse_like_the_table(spark, data_root, scratch):
     got = sorted(tuple(r) for r in la.report_rows(relabelled).collect())
     expected = sorted(tuple(r) for r in la.report_rows(spark.read.parquet(os.path.join(tables, "landed_lines.parquet"))).collect())
     assert got == expected
+
+
+def test_resubmission_changes_name_every_difference(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    new = J._gated_rows(spark, tables)
+    changes = J.resubmission_changes(spark, tables)
+    ledger = spark.read.parquet(os.path.join(tables, "ledger.parquet"))
+
+    def sums(df):
+        total = {}
+        for r in df.select("fiscal_year", "entity_id", "stage", "account", "amount").collect():
+            total[r[:4]] = total.get(r[:4], 0) + r["amount"]
+        return total
+
+    after = sums(new)
+    pairs = {k[:2] for k in after}
+    before = {k: v for k, v in sums(ledger).items() if k[:2] in pairs}
+    expected = {(*k, before.get(k), after.get(k)) for k in before.keys() | after.keys() if before.get(k) != after.get(k)}
+    assert {(*r[:4], r["old_amount"], r["new_amount"]) for r in changes.collect()} == expected
+    assert co.resubmission_changes(co.merge_years(ledger, new), new).count() == 0
