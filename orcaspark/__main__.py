@@ -1,7 +1,8 @@
 """Command line: run one step of the pipeline over a folder of tables.
 
+    python -m orcaspark ingest SOURCE TARGET     # archives in a folder to one text file per report
     python -m orcaspark validate TABLES          # exit status 1 when a check fails
-    python -m orcaspark consolidate TABLES OUT   # landed text to a year-partitioned ledger
+    python -m orcaspark consolidate TABLES OUT   # landed text to a ledger, .parquet or .csv
     python -m orcaspark bundle TABLES OUT        # the five report files and their manifest
     python -m orcaspark query NAME TABLES        # show any named query
 
@@ -15,9 +16,11 @@ import sys
 
 from orcaspark.config import DEFAULT_ANALYSIS, DEFAULT_QUALITY
 from orcaspark.operators import consolidate as co
+from orcaspark.operators import ingest as ing
 from orcaspark.operators import quality as q
 from orcaspark.plans import bundle as bu
 from orcaspark.session import build_session
+from orcaspark.sources.landed import MISSING_WORDS
 from orcaspark.sources.tables import read_ledger, read_table
 
 
@@ -37,9 +40,15 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     validate = sub.add_parser("validate", help="run the ledger checks in order; fail on the first failing one")
     validate.add_argument("tables")
+    validate.add_argument("--ledger", help="a ledger ending in .parquet or .csv, instead of the one in TABLES")
+    ingest = sub.add_parser("ingest", help="unpack report archives into a target folder")
+    ingest.add_argument("source")
+    ingest.add_argument("target")
+    ingest.add_argument("--overwrite", action="store_true", help="replace reports that are there and valid")
     consolidate = sub.add_parser("consolidate", help="build the classified ledger from landed text")
     consolidate.add_argument("tables")
     consolidate.add_argument("output")
+    consolidate.add_argument("--missing-words", action="store_true", help="read NA, null and the like as missing values")
     consolidate.add_argument("--dry-run", action="store_true", help="parse and gate without writing")
     consolidate.add_argument("--replace", action="store_true", help="replace an existing ledger at OUTPUT, keeping it beside the new one")
     bundle = sub.add_parser("bundle", help="write the five report files")
@@ -52,9 +61,21 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.command == "ingest":
+        status = ing.land_folder(spark, args.source, args.target, args.overwrite)
+        for r in status.orderBy("path").toLocalIterator():
+            print(f"{r['status']}: {r['path']}")
+        for r in ing.status_counts(status).collect():
+            print(f"{r['status']}: {r['archives']} archives")
+        return 0
     if args.command == "validate":
+        if args.ledger:
+            co.ledger_format(args.ledger)
+            ledger = co.read_written_ledger(spark, args.ledger)
+        else:
+            ledger = read_table(spark, args.tables, "ledger")
         results = q.validation_suite(
-            read_table(spark, args.tables, "ledger"), read_table(spark, args.tables, "entity_registry"), DEFAULT_QUALITY
+            ledger, read_table(spark, args.tables, "entity_registry"), DEFAULT_QUALITY
         )
         for r in results:
             print(f"{r.step} {r.check}: {'ok' if r.passed else 'FAILED'} ({r.violations} failing rows)")
@@ -66,6 +87,7 @@ def main(argv: list[str] | None = None) -> int:
                 read_table(spark, args.tables, "function_names"),
                 None if args.dry_run else args.output,
                 replace=args.replace,
+                missing=MISSING_WORDS if args.missing_words else (),
             )
         except co.ClassificationError as err:
             for r in err.labels.toLocalIterator():

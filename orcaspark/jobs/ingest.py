@@ -83,9 +83,15 @@ def ingest_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consolidate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classified ledger built from all landed text (raises when a label is unclassified)."""
-    output = scratch_path(spark, "ledger")
-    co.consolidate(_landed(spark, tables_dir), read_table(spark, tables_dir, "function_names"), output)
-    return co.read_written_ledger(spark, output)
+    output = f"{scratch_path(spark, 'ledger')}.parquet"
+    return co.consolidate(_landed(spark, tables_dir), read_table(spark, tables_dir, "function_names"), output).ledger
+
+
+def consolidate_csv_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger written as CSV and read back, with the usual words for missing values read as null."""
+    output = f"{scratch_path(spark, 'ledger')}.csv"
+    names = read_table(spark, tables_dir, "function_names")
+    return co.consolidate(_landed(spark, tables_dir), names, output, missing=la.MISSING_WORDS).ledger
 
 
 def _gated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ labels. The ledger is written as Parquet partitioned by ``fiscal_year``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from orcaspark.operators.accounts import classify_rows
 from orcaspark.session import checkpointed, hadoop_fs, path_exists
 from orcaspark.schema import FUNCTION_LEVELS, LEDGER_COLUMNS, LEDGER_SCHEMA, MONEY_SUM, TYPE_UNCLASSIFIED
 from orcaspark.sources.landed import clean_report_rows, header_contract, parse_failures
+from orcaspark.sources.sinks import read_csv, write_csv
 
 # Offending labels quoted in the text of a gate failure; the error's ``labels`` holds all of them.
 QUOTED_LABELS = 20
@@ -30,9 +32,17 @@ class ClassificationError(RuntimeError):
         self.labels = labels
 
 
-def classified_rows(landed: DataFrame, dictionary: DataFrame) -> DataFrame:
+def ledger_format(path: str) -> str:
+    """``parquet`` or ``csv``, by the suffix of a ledger's path; any other suffix raises."""
+    suffix = path.rstrip("/").rsplit("/", 1)[-1].lower().rpartition(".")[2]
+    if suffix not in ("parquet", "csv"):
+        raise ValueError(f"a ledger's path ends in .parquet or .csv: {path}")
+    return suffix
+
+
+def classified_rows(landed: DataFrame, dictionary: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """Clean report rows of valid landed files, classified, in ledger column order."""
-    rows = clean_report_rows(landed)
+    rows = clean_report_rows(landed, missing)
     return classify_rows(rows, dictionary).select(*LEDGER_COLUMNS)
 
 
@@ -64,19 +74,23 @@ class ConsolidationResult:
 
 
 def consolidate(
-    landed: DataFrame, dictionary: DataFrame, output: str | None, replace: bool = False
+    landed: DataFrame, dictionary: DataFrame, output: str | None, replace: bool = False, missing: Sequence[str] = ()
 ) -> ConsolidationResult:
     """Build the ledger from landed text, gate it, and write it to ``output`` (None: dry run).
 
+    The suffix of ``output`` chooses Parquet (partitioned by year) or CSV. ``missing`` lists words that mean
+    a missing value, besides the empty field.
+
     The classified rows are checkpointed and gated before any output is written, then written to
     a folder beside ``output`` and renamed into place. With ``replace``, an existing ledger first
     moves to ``<output>.replaced-<id>``, where it stays for its owner to delete; a failure leaves it
     at ``output``. A dry run parses and gates without writing.
     """
     spark = landed.sparkSession
-    rows = classified_rows(landed, dictionary)
+    kind = ledger_format(output) if output else None
+    rows = classified_rows(landed, dictionary, missing)
     invalid = header_contract(landed).filter(~F.col("valid"))
-    quarantined = parse_failures(landed)
+    quarantined = parse_failures(landed, missing)
     if output is None:
         check_gate(rows)
         return ConsolidationResult(None, invalid, quarantined)
@@ -87,7 +101,10 @@ def consolidate(
     check_gate(rows)
     run = uuid.uuid4().hex
     staging = f"{output}.staging-{run}"
-    rows.write.mode("errorifexists").partitionBy("fiscal_year").parquet(staging)
+    if kind == "csv":
+        write_csv(rows, staging)
+    else:
+        rows.write.mode("errorifexists").partitionBy("fiscal_year").parquet(staging)
     _swap_in(spark, staging, output, f"{output}.replaced-{run}")
     return ConsolidationResult(read_written_ledger(spark, output), invalid, quarantined)
 
@@ -111,6 +128,8 @@ def _swap_in(spark: SparkSession, staging: str, output: str, old: str) -> None:
 
 def read_written_ledger(spark: SparkSession, path: str) -> DataFrame:
     """A ledger written by ``consolidate`` or ``upsert_years``, typed and in column order."""
+    if path.lower().rstrip("/").endswith(".csv"):
+        return read_csv(spark, path, LEDGER_SCHEMA)
     df = spark.read.schema(LEDGER_SCHEMA).parquet(path)
     return df.select(*LEDGER_COLUMNS)
 

@@ -19,14 +19,24 @@ targets are never rewritten and a failed job leaves every target whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
-from orcaspark.session import checkpointed
-from orcaspark.sources.archives import archive_manifest, archive_report_lines, archive_summary
-from orcaspark.sources.landed import HEADER_LINE, HEADER_TEXT, distinct_lines, file_validity, landed_path, landed_target
+from orcaspark.session import checkpointed, path_exists
+from orcaspark.sources.archives import archive_manifest, archive_report_lines, archive_summary, read_archive_folder, zip_archives
+from orcaspark.sources.folders import qualified, write_reports
+from orcaspark.sources.landed import (
+    HEADER_LINE,
+    HEADER_TEXT,
+    distinct_lines,
+    file_validity,
+    landed_path,
+    landed_target,
+    read_landed_folder,
+)
 
 STATUS_EXTRACTED = "extraído"
 STATUS_UPDATED = "atualizado"
@@ -177,6 +187,30 @@ def run_ingest(
     return status.select(*STATUS_COLUMNS)
 
 
+def land_folder(
+    spark: SparkSession, source: str, target: str, overwrite: bool = False, layout: LakeLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Land the archives under folder ``source`` as one text file per target folder under ``target``.
+
+    Returns the status columns and ``lands``, true for the archive whose report was written. Without
+    ``overwrite``, targets that hold a valid report are skipped. A source folder that is missing or holds
+    no ZIP raises.
+    """
+    if not path_exists(spark, source):
+        raise FileNotFoundError(source)
+    here = replace(layout, archive_root=qualified(spark, source), landed_root=qualified(spark, target))
+    archives = read_archive_folder(spark, source)
+    if zip_archives(archives).select("path").limit(1).count() == 0:
+        raise FileNotFoundError(f"no ZIP archives under {source}")
+    if not overwrite and path_exists(spark, target):
+        landed = read_landed_folder(spark, target, layout.landed_file)
+    else:
+        landed = spark.createDataFrame([], "path string, line_no int, text string")
+    status = plan_ingest(archives, landed, here, force=overwrite).transform(checkpointed)
+    write_reports(archives.join(status.filter("lands").select("path", "target"), "path"), here.landed_root, layout)
+    return status
+
+
 def status_counts(status: DataFrame) -> DataFrame:
     """Archives per status, with every status present."""
     spark = status.sparkSession

@@ -88,7 +88,7 @@ def reproduce_all(
     counts = {r["status"]: r["archives"] for r in ing.status_counts(status).collect()}
     results.append(StageResult(1, "ingest", True, ", ".join(f"{k}={v}" for k, v in counts.items())))
 
-    ledger_path = f"{root}/ledger"
+    ledger_path = f"{root}/ledger.parquet"
     try:
         co.consolidate(ing.read_store(spark, store), dictionary, ledger_path)
         ledger = co.read_written_ledger(spark, ledger_path)

@@ -8,6 +8,8 @@ declared all-text schema, then native casts; nothing leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ REASON_FIELDS = "campos"
 REASON_AMOUNT = "valor"
 REASON_POPULATION = "populacao"
 
+# Words that reports and spreadsheets use for a missing value.
+MISSING_WORDS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 _CSV_SCHEMA = ", ".join(f"{name} string" for name in REPORT_FIELDS)
 _CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"'}
 # A field that double quotes enclose, once the '""' that stand for a quote inside it are gone.
@@ -108,9 +116,12 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(F.regexp_replace(F.replace(line, F.lit('""')), _QUOTED_FIELD, "$1"), ";", -1))
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """Data lines of valid files, split and typed, each with its failure reason (or null).
 
+    An empty field is null. With ``missing``, so is a field that is exactly one of these words, and an
+    amount may be missing; without, a line needs an amount.
+
     Columns: source_path, line_no, fiscal_year, the eight report fields (population bigint,
     amount decimal(18,2)), text and reason.
     """
@@ -139,12 +150,12 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         F.inline(split_once),
     )
     raw = {name: F.col(f"_f.{name}") for name in REPORT_FIELDS}
-    text = {name: F.nullif(raw[name], F.lit("")) for name in REPORT_FIELDS}
+    text = {name: F.when(~raw[name].isin("", *missing), raw[name]) for name in REPORT_FIELDS}
     population = parse_br_integer(text["population"])
     amount = parse_br_decimal(text["amount"])
     reason = (
         F.when(F.col("_n") != len(REPORT_FIELDS), F.lit(REASON_FIELDS))
-        .when(amount.isNull(), F.lit(REASON_AMOUNT))
+        .when(amount.isNull() & (text["amount"].isNotNull() | F.lit(not missing)), F.lit(REASON_AMOUNT))
         .when(text["population"].isNotNull() & population.isNull(), F.lit(REASON_POPULATION))
     )
     return staged.select(
@@ -185,14 +196,14 @@ def report_rows(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).filter(F.col("_n") == len(REPORT_FIELDS)).select(*REPORT_ROW_COLUMNS)
 
 
-def parse_failures(lines: DataFrame) -> DataFrame:
+def parse_failures(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """Data lines whose field count, amount or population cannot be parsed, with the reason."""
-    return parsed_lines(lines).filter(F.col("reason").isNotNull()).select("source_path", "line_no", "reason", "text")
+    return parsed_lines(lines, missing).filter(F.col("reason").isNotNull()).select("source_path", "line_no", "reason", "text")
 
 
-def clean_report_rows(lines: DataFrame) -> DataFrame:
+def clean_report_rows(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """Report rows without the quarantined lines."""
-    return parsed_lines(lines).filter(F.col("reason").isNull()).select(*REPORT_ROW_COLUMNS)
+    return parsed_lines(lines, missing).filter(F.col("reason").isNull()).select(*REPORT_ROW_COLUMNS)
 
 
 def landed_target(path: Column, layout: LakeLayout = DEFAULT_LAYOUT) -> Column:

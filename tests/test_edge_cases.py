@@ -253,8 +253,8 @@ def test_command_line_validation_exit_status(spark, data_root, scratch, capsys):
     # The given tables are dirty, so validation stops at a failing check with status 1.
     assert main(["validate", os.path.join(data_root, "sf0.001")]) == 1
     assert "FAILED" in capsys.readouterr().out
-    assert main(["consolidate", os.path.join(data_root, "sf0.001"), os.path.join(scratch, "ledger")]) == 0
-    assert os.path.isdir(os.path.join(scratch, "ledger"))
+    assert main(["consolidate", os.path.join(data_root, "sf0.001"), os.path.join(scratch, "ledger.parquet")]) == 0
+    assert os.path.isdir(os.path.join(scratch, "ledger.parquet"))
     assert main(["query", "entity_ranking", os.path.join(data_root, "sf0.001"), "--rows", "3"]) == 0
 
 

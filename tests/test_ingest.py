@@ -155,7 +155,7 @@ def test_consolidated_ledger_round_trip(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.01")
     landed = spark.read.parquet(os.path.join(tables, "landed_lines.parquet"))
     names = spark.read.parquet(os.path.join(tables, "function_names.parquet"))
-    out = os.path.join(scratch, "ledger")
+    out = os.path.join(scratch, "ledger.parquet")
     result = co.consolidate(landed, names, out)
     written = co.read_written_ledger(spark, out)
     assert written.columns == co.LEDGER_COLUMNS
@@ -178,7 +178,7 @@ def test_gate_blocks_unclassified_labels(spark, scratch):
     ]
     landed = spark.createDataFrame(lines, "path string, line_no int, text string")
     names = spark.createDataFrame([("10", "Saúde")], "function_code string, function_name string")
-    out = os.path.join(scratch, "ledger")
+    out = os.path.join(scratch, "ledger.parquet")
     with pytest.raises(co.ClassificationError, match="10-Saúde"):
         co.consolidate(landed, names, out)
     assert [p for p in os.listdir(scratch) if p.startswith("ledger")] == []
@@ -197,7 +197,7 @@ def test_gate_failure_lists_every_offending_label(spark):
 
 
 def test_failed_swap_leaves_the_old_ledger(spark, scratch):
-    out = os.path.join(scratch, "ledger")
+    out = os.path.join(scratch, "ledger.parquet")
     spark.range(3).write.parquet(out)
     with pytest.raises(Exception):
         co._swap_in(spark, os.path.join(scratch, "absent"), out, os.path.join(scratch, "old"))
@@ -209,7 +209,7 @@ def test_year_upsert_replaces_resubmitted_pairs(spark, data_root, scratch):
 
     tables = os.path.join(data_root, "odd")
     ledger = spark.read.parquet(os.path.join(tables, "ledger.parquet"))
-    store = os.path.join(scratch, "ledger")
+    store = os.path.join(scratch, "ledger.parquet")
     ledger.write.partitionBy("fiscal_year").parquet(store)
     new_rows = co.classified_rows(
         spark.read.parquet(os.path.join(tables, "landed_lines.parquet")),
@@ -271,7 +271,7 @@ def test_consolidated_rows_equal_parsed_and_classified_text(spark, data_root, sc
         ),
         key=repr,
     )
-    out = os.path.join(scratch, "ledger")
+    out = os.path.join(scratch, "ledger.parquet")
     co.consolidate(
         spark.read.parquet(os.path.join(tables, "landed_lines.parquet")),
         spark.read.parquet(os.path.join(tables, "function_names.parquet")),
@@ -285,7 +285,7 @@ def test_consolidation_replaces_only_when_asked(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     landed = spark.read.parquet(os.path.join(tables, "landed_lines.parquet"))
     names = spark.read.parquet(os.path.join(tables, "function_names.parquet"))
-    out = os.path.join(scratch, "ledger")
+    out = os.path.join(scratch, "ledger.parquet")
     first = co.consolidate(landed, names, out).ledger.count()
     with pytest.raises(FileExistsError):
         co.consolidate(landed, names, out)
@@ -335,3 +335,59 @@ def test_resubmission_changes_name_every_difference(spark, data_root):
     expected = {(*k, before.get(k), after.get(k)) for k in before.keys() | after.keys() if before.get(k) != after.get(k)}
     assert {(*r[:4], r["old_amount"], r["new_amount"]) for r in changes.collect()} == expected
     assert co.resubmission_changes(co.merge_years(ledger, new), new).count() == 0
+
+
+def _report(*data: str) -> bytes:
+    return "\n".join(["a", "b", "c", la.HEADER_TEXT, *data, ""]).encode("latin-1")
+
+
+def test_folder_of_archives_lands_as_files_and_consolidates(spark, data_root, scratch):
+    # Made-up reports: São João pays for health; the second archive of the target is the later one by path.
+    row = "Prefeitura Municipal de São João;7;SP;10;Despesas Pagas;10 - Saúde;x;{}"
+    source, target = os.path.join(scratch, "zips"), os.path.join(scratch, "landed")
+    with pytest.raises(FileNotFoundError):
+        ing.land_folder(spark, source, target)
+    os.makedirs(os.path.join(source, "SP/2023"))
+    with open(os.path.join(source, "SP/2023/notes.txt"), "w") as f:
+        f.write("no archive")
+    with pytest.raises(FileNotFoundError):
+        ing.land_folder(spark, source, target)
+    for name, content in [
+        ("a.zip", _zip({"finbra.csv": _report(row.format("1,00"))})),
+        ("b.zip", _zip({"x/FINBRA.csv": _report(row.format("2,00"))})),
+        ("c.zip", b"not a ZIP"),
+    ]:
+        with open(os.path.join(source, "SP/2023", name), "wb") as f:
+            f.write(content)
+
+    def run(overwrite):
+        return {os.path.basename(r["path"]): (r["target"], r["status"]) for r in ing.land_folder(spark, source, target, overwrite).collect()}
+
+    where = os.path.join(target, "SP/2023/finbra.csv")
+    assert run(False) == {"a.zip": ("SP/2023", "extraído"), "b.zip": ("SP/2023", "ignorado"), "c.zip": ("SP/2023", "erro")}
+    assert open(where, "rb").read().decode("utf-8") == _report(row.format("1,00")).decode("latin-1")
+    assert set(run(False).values()) == {("SP/2023", "ignorado"), ("SP/2023", "erro")}
+    run(True)
+    assert open(where, "rb").read().decode("utf-8") == _report(row.format("2,00")).decode("latin-1")
+    assert os.listdir(os.path.dirname(where)) == ["finbra.csv"] or all(
+        n == "finbra.csv" or n.startswith(".") for n in os.listdir(os.path.dirname(where))
+    )
+    names = spark.read.parquet(os.path.join(data_root, "sf0.001", "function_names.parquet"))
+    ledger = co.consolidate(la.read_landed_folder(spark, target), names, os.path.join(scratch, "out.parquet")).ledger
+    assert [(r["fiscal_year"], str(r["amount"]), r["function_code"]) for r in ledger.collect()] == [(2023, "2.00", "10")]
+
+
+def test_csv_ledger_keeps_rows_and_reads_missing_words_as_null(spark, data_root, scratch):
+    # Made-up report lines with words for missing values.
+    data = ["NA;7;SP;null;Despesas Pagas;10 - Saúde;x;NaN", '"n/a";7; NA;5;Despesas Pagas;10 - Saúde;"a,""b""";1,50', "c;7;SP;5;s;10 - Saúde;x;??"]
+    lines = [("/lake/landed/SP/2023/finbra.csv", i, t) for i, t in enumerate(["", "", "", la.HEADER_TEXT, *data], 1)]
+    landed = spark.createDataFrame(lines, "path string, line_no int, text string")
+    names = spark.read.parquet(os.path.join(data_root, "sf0.001", "function_names.parquet"))
+    out = os.path.join(scratch, "ledger.CSV")
+    result = co.consolidate(landed, names, out, missing=la.MISSING_WORDS)
+    got = [(r["institution"], r["state"], r["population"], r["account_id"], r["amount"] and str(r["amount"])) for r in result.ledger.collect()]
+    assert sorted(got, key=str) == sorted([(None, "SP", None, "x", None), (None, " NA", 5, 'a,"b"', "1.50")], key=str)
+    assert [r["line_no"] for r in result.quarantined_lines.collect()] == [7]
+    assert {r["line_no"] for r in la.parse_failures(landed).collect()} == {5, 7}
+    with pytest.raises(ValueError):
+        co.consolidate(landed, names, os.path.join(scratch, "ledger.txt"))
