@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from orcaspark.llm.html_examples import labelled_pages
 from orcaspark.llm.words import slices
 
-# Comments, elements whose content is no text, tags, and declarations.
+# Comments, drawings that end in their own tag, elements whose content is no text, tags, and declarations.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"'/]|/(?!>)|"[^"]*"|'[^']*')*+/>"""
+    r"""|<(script|style|title|noscript|template|svg|iframe|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""",
     re.S | re.I,
 )

@@ -162,6 +162,12 @@ def test_article_blocks_of_unseen_layouts():
     assert model.text(html) == "A & B\nOne two three." and model.text("") == ""
 
 
+@pytest.mark.parametrize("icon", ['<svg-icon name="x"></svg-icon>', "<title-bar></title-bar>", "<svg/>", '<svg class="a>b" />', "<svg><path d='M0'/>x</svg>"])
+def test_text_after_icons_and_custom_elements(icon):
+    page = html_text.blocks(f"<article>{icon}<p>Main text here.</p></article>")
+    assert [b.text for b in page] == ["Main text here."]
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é" * 80
     rows = [(3, "u3", long), (1, "u1\r\nX: y", long), (2, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None)]
