@@ -7,8 +7,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orcaspark.llm import (
     chat,
     chat_template,
@@ -76,6 +78,16 @@ def test_near_duplicates_split_over_several_tasks(docs, monkeypatch):
     assert sorted(jaccard_join.jaccard_components(docs).collect()) == whole
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Repeated rows, rows without an id, and different texts that share an id."""
+    a, b, c, d = (sentence(random.Random(i), 40) for i in range(4))
+    rows = [(1, a), (1, a), (2, f"{a} end"), (3, b), (3, f"{a} more"), (None, c), (None, c), (5, d), (None, d), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(str, got.collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, a), (3, b), (None, c), (5, d), (6, None)])
+
+
 @pytest.mark.parametrize("max_listed", [10_000, 0])
 def test_benchmark_hits_equal_brute_force(spark, docs, max_listed):
     texts = [r.text for r in docs.collect() if r.text and len(r.text) > 300][:4]
