@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -219,6 +220,26 @@ def test_licence_texts(spark):
     assert {(r.doc_id, r.licence) for r in got} == {(1, "MIT"), (4, "ISC")}
 
 
+def test_licences_across_paragraphs_and_inside_lines(spark):
+    rng = random.Random(2)
+    texts = dict(licences.TEMPLATES[:5])
+    cut = lambda text: re.sub(r"(conditions: |copies\. |distribution\.\s|version\. |Software\. )", r"\1\n\n", text)
+    rows = [(name, f"{sentence(rng, 200)}\n\n{cut(text)}\n\n{sentence(rng, 200)}") for name, text in texts.items()]
+    rows += [("MIT", "Copyright 2020 Jane Doe. Released under the MIT License."), ("none", "Released under the\nmoon"), ("none", None)]
+    got = licences.scanned(spark.createDataFrame(rows, "doc_id string, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == sorted((name, name) for name, _ in rows if name != "none")
+    inside = next(r for r in got if r.end_byte < 60)
+    assert rows[5][1][inside.start_byte : inside.end_byte] == "Released under the MIT License"
+
+
+def test_window_scores_equal_plain_sets():
+    rng = random.Random(4)
+    grams, known = [rng.randrange(12) for _ in range(60)], {1, 2, 3, 5, 8}
+    sets = [set(grams[i : i + 7]) for i in range(54)]
+    got = licences.window_scores(np.array(grams), np.array(sorted(known)), 7)
+    assert got.tolist() == [2 * len(s & known) / (len(s) + len(known)) for s in sets]
+
+
 def test_documents_that_span_blocks_of_a_token_file(spark):
     """Made-up ids; 0 ends a document."""
     files = {"a": [5, 5, 5, 5, 5, 0, 0, 7, 0, 1, 2, 3], "b": [0], "c": [], "d": [4] * 9}
