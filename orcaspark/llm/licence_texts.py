@@ -1,5 +1,9 @@
 """Licence texts and notices that documents are compared with. ``<...>`` parts of the originals are left out."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -29,18 +33,60 @@ USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEOR
 LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
 OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+_CLAUSES, _WARRANTY = BSD_2.split("THIS SOFTWARE IS PROVIDED", 1)
+BSD_3 = f"""{_CLAUSES}3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED{_WARRANTY}"""
+
+UNLICENSE = f"""This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or
+authors of this software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under
+copyright law. {MIT[MIT.index("THE SOFTWARE IS PROVIDED"):].replace("AUTHORS OR COPYRIGHT HOLDERS", "AUTHORS")}
+For more information, please refer to <https://unlicense.org>"""
+
+CC0_NOTICE = """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+rights to this software to the public domain worldwide. This software is distributed without any warranty. You should have
+received a copy of the CC0 Public Domain Dedication along with this software. If not, see
+<http://creativecommons.org/publicdomain/zero/1.0/>."""
+
+MPL_2_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
 APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""
 
-GPL_3_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
-warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details. You
-should have received a copy of the GNU General Public License along with this program. If not, see
-<https://www.gnu.org/licenses/>."""
+GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You
+should have received a copy of the GNU {name} along with this {work}. If not, {where}"""
+GNU_SITE = "see <https://www.gnu.org/licenses/>."
+GNU_ADDRESS = """write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+GNU_LICENCES = (
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+
+
+def _gnu_templates() -> Iterator[tuple[str, str]]:
+    """Notices of the GNU licences: of programs and libraries, with a web or postal address, and in one line."""
+    for licence, name, version in GNU_LICENCES:
+        for work in ("program", "library"):
+            for where in (GNU_SITE, GNU_ADDRESS):
+                yield licence, GNU_NOTICE.format(work=work, name=name, version=version, where=where)
+        yield licence, f"This work is licensed under the GNU {name}, version {version}."
+        yield licence, f"GNU {name}, version {version}"
+
 
 # SPDX identifier and text; an identifier may have several.
 TEMPLATES: tuple[tuple[str, str], ...] = (
@@ -48,12 +94,21 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("ISC", ISC),
     ("BSD-2-Clause", BSD_2),
     ("Apache-2.0", APACHE_NOTICE),
-    ("GPL-3.0", GPL_3_NOTICE),
+    ("BSD-3-Clause", BSD_3),
+    ("Unlicense", UNLICENSE),
+    ("CC0-1.0", CC0_NOTICE),
+    ("MPL-2.0", MPL_2_NOTICE),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *_gnu_templates(),
 )

@@ -222,14 +222,32 @@ def test_licence_texts(spark):
 
 def test_licences_across_paragraphs_and_inside_lines(spark):
     rng = random.Random(2)
-    texts = dict(licences.TEMPLATES[:5])
+    texts = {name: text for name, text in licences.TEMPLATES if len(text) > 400}
     cut = lambda text: re.sub(r"(conditions: |copies\. |distribution\.\s|version\. |Software\. )", r"\1\n\n", text)
     rows = [(name, f"{sentence(rng, 200)}\n\n{cut(text)}\n\n{sentence(rng, 200)}") for name, text in texts.items()]
     rows += [("MIT", "Copyright 2020 Jane Doe. Released under the MIT License."), ("none", "Released under the\nmoon"), ("none", None)]
     got = licences.scanned(spark.createDataFrame(rows, "doc_id string, text string").coalesce(1)).collect()
     assert sorted((r.doc_id, r.licence) for r in got) == sorted((name, name) for name, _ in rows if name != "none")
     inside = next(r for r in got if r.end_byte < 60)
-    assert rows[5][1][inside.start_byte : inside.end_byte] == "Released under the MIT License"
+    assert rows[-3][1][inside.start_byte : inside.end_byte] == "Released under the MIT License"
+
+
+def test_the_best_match_names_the_licence(spark):
+    """Every template names its own licence, also beside a similar one, and so do other common wordings."""
+    said = [*licences.TEMPLATES]
+    said += [
+        ("GPL-2.0", "Released under the GNU General Public License, version 2."),
+        ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+        ("BSD-3-Clause", "Copyright Jane Doe. Licensed under the BSD 3-Clause License. All rights reserved."),
+    ]
+    rows = [(i, f"Some words before it.\n\n{text}\n\nAnd some words after it.") for i, (_, text) in enumerate(said)]
+    pair = [next(t for n, t in licences.TEMPLATES if n == name) for name in ("GPL-2.0", "GPL-3.0")]
+    rows.append((-1, "\n\n".join(pair)))
+    found = {}
+    for r in licences.scanned(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert found.pop(-1) == {"GPL-2.0", "GPL-3.0"}
+    assert found == {i: {name} for i, (name, _) in enumerate(said)}
 
 
 def test_window_scores_equal_plain_sets():
