@@ -268,6 +268,24 @@ def test_documents_that_span_blocks_of_a_token_file(spark):
     assert got == [*a, ("b", 0, 0, 0, True), ("d", 0, 0, 9, False)]
 
 
+def test_token_files_of_any_name_and_size(spark, scratch):
+    """Made-up ids; 0 ends a document. The largest file has a hole of zeros beyond what one value can hold."""
+    ids = {"train 1%20.bin": [5, 5, 5, 0, 7, 0, 1], "part-0": [4, 0], "empty.bin": []}
+    for name, tokens in ids.items():
+        with open(f"{scratch}/{name}", "wb") as file:
+            file.write(np.array(tokens, np.uint16).tobytes())
+    blocks = token_files.read_token_blocks(spark, scratch, 0, block_tokens=2)
+    got = sorted((r.path.split("/")[-1], *tuple(r)[1:]) for r in token_files.document_tokens(blocks).collect())
+    train = [("train 1%20.bin", 0, 0, 3, True), ("train 1%20.bin", 1, 4, 1, True), ("train 1%20.bin", 2, 6, 1, False)]
+    assert got == [("part-0", 0, 0, 1, True), *train]
+    with open(f"{scratch}/large.bin", "wb") as file:
+        file.truncate((1 << 31) + 2)
+        file.seek(1 << 31)
+        file.write(b"\1\0")
+    large = token_files.read_token_blocks(spark, f"{scratch}/large.bin", 1, block_tokens=1 << 24)
+    assert [tuple(r)[1:] for r in token_files.document_tokens(large).collect()] == [(0, 0, 1 << 30, True)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert jaccard_join.jaccard_components(none).count() == 0
