@@ -21,7 +21,10 @@ WORD_CHARS[0x80:0xC0] = False  # later bytes of a UTF-8 character
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-MAX_HOST_RATE = 0.9  # a host whose shrunk failure rate is higher loses all its documents
+# A host loses all its documents if most of them fail: its shrunk failure rate must exceed a half by two
+# standard deviations, so that a host of few documents is not judged by chance.
+MAX_HOST_RATE = 0.5
+SURE_DEVIATIONS = 2
 
 
 def _repeated_words(grams: np.ndarray) -> int:
@@ -84,7 +87,8 @@ def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
     """(source, host_rate, host_failed) from ``failures(source, base_failed)``.
 
     The failure rates of all hosts give a beta prior (by their mean and spread), which pulls the rate of
-    a host with few documents towards the mean. Rows without a source belong to no host.
+    a host with few documents towards the mean. A host fails if its rate is surely above ``max_rate``.
+    Rows without a source belong to no host.
     """
     hosts = failures.filter("source is not null").groupBy("source")
     hosts = hosts.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
@@ -92,7 +96,9 @@ def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
     strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread else 1000.0
     rate = (F.col("failed") + mean * strength) / (F.col("n") + strength)
-    return hosts.select("source", rate.alias("host_rate"), (rate > max_rate).alias("host_failed"))
+    deviation = F.sqrt(rate * (1 - rate) / (F.col("n") + strength + 1))
+    failed = rate - SURE_DEVIATIONS * deviation > max_rate
+    return hosts.select("source", rate.alias("host_rate"), failed.alias("host_failed"))
 
 
 def judged(docs: DataFrame) -> DataFrame:

@@ -148,6 +148,13 @@ def test_hosts_with_few_documents_keep_the_benefit_of_the_doubt(spark):
     assert rates["bad"][1] and not rates["good"][1] and not rates["new"][1] and None not in rates
 
 
+def test_hosts_that_mostly_fail_are_rejected(spark):
+    percent = {"most": 70, "some": 40, **{f"usual{i}": 5 + i for i in range(10)}}
+    rows = [(host, i < 2 * p) for host, p in percent.items() for i in range(200)]
+    found = quality_rules.host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()
+    assert [r.source for r in found if r.host_failed] == ["most"]
+
+
 def test_language_of_held_out_texts(spark):
     """Made-up languages that differ in the syllables of their words."""
     rng = random.Random(1)
