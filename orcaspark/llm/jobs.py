@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orcaspark.llm import decontamination, html_text, jaccard_join, language, licences, mixing, quality_rules, warc
+from orcaspark.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    language,
+    licences,
+    line_dedup,
+    mixing,
+    quality_rules,
+    warc,
+)
 from orcaspark.session import checkpointed, scratch_path
 
 
@@ -71,3 +81,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that each document states or quotes."""
     return licences.scanned(_table(spark, tables_dir, "documents"))
+
+
+def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document, how many are dropped because ten or more documents hold them, and a digest of the rest."""
+    found = line_dedup.without_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

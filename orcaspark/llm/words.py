@@ -83,11 +83,11 @@ def words_of(texts: Texts, fold: bool = True, separators: np.ndarray = WHITE_SPA
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
     starts, ends = np.flatnonzero(before & ~space), np.flatnonzero(after & ~space) + 1
-    return Words(starts, ends, np.searchsorted(starts, texts.offsets), _hashes(texts.data, starts, ends, fold))
+    return Words(starts, ends, np.searchsorted(starts, texts.offsets), range_hashes(texts.data, starts, ends, fold))
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
-    """A 64-bit hash of each word: a difference of running polynomial sums, freed of its position."""
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
+    """A 64-bit hash of each byte range (sorted, apart): a difference of running polynomial sums, freed of its position."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
