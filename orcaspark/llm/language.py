@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orcaspark.llm.words import slices
+from orcaspark.llm.words import column_of, slices
 
 UNKNOWN = "und"
 BITS = 16
@@ -19,6 +19,7 @@ ORDERS = (1, 2, 3)
 SAMPLE_PER_LANGUAGE = 800  # expected number of labelled documents that each language trains on
 MIN_SCORE = 0.5
 SCALE = 30.0
+PIECE = 1 << 20  # characters of a long text that are scored together
 
 
 def ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +44,22 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float
 
-    def probabilities(self, texts: list[str]) -> np.ndarray:
+    def _sums(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the weights of its n-grams added up, and how many they are."""
         slots, starts = ngrams(texts)
         total = np.zeros((len(texts), len(self.languages)))
         for k in range(len(ORDERS)):
             total += np.add.reduceat(self.weights[slots[:, k]], starts, axis=0, dtype=np.float64)
-        lengths = np.diff(np.append(starts, len(slots)))[:, None] * len(ORDERS)
+        return total, np.diff(np.append(starts, len(slots)))[:, None] * len(ORDERS)
+
+    def probabilities(self, texts: list[str]) -> np.ndarray:
+        """The chance of each language for each text; long texts are scored piece by piece."""
+        total, lengths = self._sums([t[:PIECE] for t in texts])
+        for i, text in enumerate(texts):
+            for at in range(PIECE, len(text), PIECE):
+                more, length = self._sums([text[at : at + PIECE]])
+                total[i] += more[0]
+                lengths[i] += length[0]
         return softmax((total / lengths + self.bias) / self.temperature)
 
 
@@ -128,16 +139,13 @@ def train(
     return LanguageModel(languages, (learned[:-1] * idf[:, None] * SCALE).astype(np.float32), learned[-1], float(temperature))
 
 
-def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` with lang_pred and score (the calibrated probability, 0 to 1), judged by the whole text alone.
-
-    Null texts and texts without a letter are ``und`` with score 0, as is everything without a model.
-    """
+def _judged(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """(row, lang_pred, score), ``row`` holding the columns of ``docs``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text", 1 << 21):
-            texts = batch["_text"].to_pylist()
+        for batch in slices(batches, "row.text", 1 << 21):
+            texts = column_of(batch, "row.text").to_pylist()
             found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if shared.value else []
             if known:
@@ -147,12 +155,23 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                     found[i] = shared.value.languages[best]
             yield pa.record_batch([batch["row"], pa.array(found), pa.array(scores)], names=["row", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("_text"))
-    schema = rows.drop("_text").schema.add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(predict, schema).select("row.*", "lang_pred", "score")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return rows.mapInArrow(predict, rows.select("row").schema.add("lang_pred", "string").add("score", "double"))
+
+
+def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` with lang_pred and score (the calibrated probability, 0 to 1), judged by the whole text alone.
+
+    Null texts and texts without a letter are ``und`` with score 0, as is everything without a model.
+    """
+    return _judged(docs, model).select("row.*", "lang_pred", "score")
 
 
 def recognised_documents(docs: DataFrame, model: LanguageModel | None, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the learned languages, as far as the model can tell."""
-    row = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return with_language(row, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("document.*")
+    """The rows of ``docs`` whose text is in one of the learned languages, as far as the model can tell.
+
+    Without a model there is nothing to tell by, and every row stays.
+    """
+    if model is None:
+        return docs
+    return _judged(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")

@@ -139,12 +139,18 @@ def shingle_sets(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(sets) if sets else np.zeros(0, np.uint64)), sizes
 
 
+def column_of(batch: pa.RecordBatch, column: str) -> pa.Array:
+    """A column of a batch, or with ``row.text`` a field of a struct column."""
+    outer, _, inner = column.partition(".")
+    return pc.struct_field(batch[outer], [inner]) if inner else batch[outer]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``max_bytes`` of text in ``column``, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.fill_null(pc.binary_length(column_of(batch, column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             done = ends[at - 1] if at else 0

@@ -301,3 +301,28 @@ def test_empty_tables(spark):
     assert language.recognised_documents(none, language.train(none)).count() == 0
     assert decontamination.document_hits(none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert licences.scanned(none).count() == 0
+
+
+def test_prior_is_found_among_hosts_of_few_documents(spark):
+    rng = random.Random(8)
+    rows = []
+    for host in range(4000):
+        rate = rng.betavariate(2, 18)
+        rows += [(f"h{host}", rng.random() < rate) for _ in range(rng.choice([1, 1, 1, 4, 12]))]
+    rows += [("unlucky", True)] * 2 + [("bad", True)] * 60
+    found = {r.source: r for r in quality_rules.host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()}
+    assert 0.1 < found["unlucky"].host_rate < 0.3 and not found["unlucky"].host_failed
+    assert found["bad"].host_failed
+
+
+def test_a_long_text_is_scored_in_pieces(spark, monkeypatch):
+    rows = [(i, t * 5, t[:2]) for i, t in enumerate(["en the cat and the dog ", "de der Hund und die Katze "] * 20)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["the dog and the cat " * 300, "die Katze", "der Hund und " * 900]
+    whole = model.probabilities(texts)
+    monkeypatch.setattr(language, "PIECE", 1000)
+    assert np.allclose(model.probabilities(texts), whole, atol=0.01)
+
+
+def test_without_labels_every_document_keeps_its_place(docs):
+    assert language.recognised_documents(docs, None).count() == docs.count()
