@@ -182,8 +182,11 @@ def upsert_years(spark: SparkSession, ledger_path: str, new_rows: DataFrame, mat
 
     Only the years present in ``new_rows`` are rewritten (dynamic partition overwrite); each is
     replaced whole at commit, so readers never see a half-merged year. Rerunning with the same
-    rows gives the same ledger. ``materialized`` says ``new_rows`` is already checkpointed.
+    rows gives the same ledger. ``materialized`` says ``new_rows`` is already checkpointed. A CSV
+    ledger has no years to replace and raises.
     """
+    if ledger_path.lower().rstrip("/").endswith(".csv"):
+        raise ValueError(f"years can be replaced in a Parquet ledger only: {ledger_path}")
     new_rows = new_rows.select(*LEDGER_COLUMNS)
     if not materialized:
         new_rows = new_rows.transform(checkpointed)

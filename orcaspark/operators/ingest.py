@@ -3,9 +3,11 @@
 The landed store is a Parquet table of (path, line_no, text) partitioned by ``target``.
 Statuses, in the order they apply:
 
-* ``erro`` -- bad year folder, unreadable ZIP, no or several report members, or a report
-  with fewer than four lines or a wrong header; nothing lands.
-* ``ignorado`` -- the target already holds a valid report (when this archive is reached).
+* ``erro`` -- bad year folder.
+* ``ignorado`` -- the target already holds a valid report (when this archive is reached), whatever
+  the archive holds.
+* ``erro`` -- unreadable ZIP, no or several report members, or a report with fewer than four lines
+  or a wrong header; nothing lands.
 * ``atualizado`` -- the target exists but is invalid; this archive replaces it.
 * ``extraído`` -- the target is absent; this archive lands it.
 
@@ -25,13 +27,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orcaspark.config import DEFAULT_LAYOUT, LakeLayout
-from orcaspark.session import checkpointed, path_exists
+from orcaspark.session import checkpointed, path_exists, stored
 from orcaspark.sources.archives import archive_manifest, archive_report_lines, archive_summary, read_archive_folder, zip_archives
 from orcaspark.sources.folders import qualified, write_reports
 from orcaspark.sources.landed import (
     HEADER_LINE,
     HEADER_TEXT,
-    distinct_lines,
     file_validity,
     landed_path,
     landed_target,
@@ -60,7 +61,7 @@ def report_checks(summary: DataFrame) -> DataFrame:
 
 def target_states(landed: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per landed target: it exists, and whether it holds a valid report."""
-    contract = file_validity(distinct_lines(landed))
+    contract = file_validity(landed)
     return contract.select(
         landed_target(F.col("path"), layout).alias("_ttarget"), F.col("valid").alias("_tvalid")
     ).groupBy("_ttarget").agg(F.bool_and("_tvalid").alias("_tvalid"))
@@ -78,43 +79,36 @@ def plan_ingest(
     ``order`` lists (column, ascending) pairs ranking the archives of one target; path breaks
     ties and is the default. With ``force`` every good archive is written ('extraído') whatever the
     target holds, and the last good archive of a target is the one whose text remains.
-    ``lands`` marks the archive whose text is written to its target.
+    ``lands`` marks the archive whose text is written to its target. Archives whose fate is known
+    without their content are not opened.
     """
-    manifest = archive_manifest(archives, layout)
-    checked = manifest.join(report_checks(archive_summary(archives, layout)), F.col("path") == F.col("_rpath"), "left")
-    good = F.col("year_ok") & F.col("target").isNotNull() & F.coalesce(F.col("_report_ok"), F.lit(False))
-    checked = checked.withColumn("_good", good)
-    # Archives of one target folder are a handful of restatements, so a window ranks them.
-    keys = [*(order or []), ("path", True)]
-    first = [F.col(c).asc() if up else F.col(c).desc() for c, up in keys]
-    last = [F.col(c).desc() if up else F.col(c).asc() for c, up in keys]
-    ranked = checked.filter(F.col("_good")).withColumns(
-        {
-            "_rank_first": F.row_number().over(Window.partitionBy("target").orderBy(*first)),
-            "_rank_last": F.row_number().over(Window.partitionBy("target").orderBy(*last)),
-        }
-    )
-    chosen = ranked.filter(F.col("_rank_last" if force else "_rank_first") == 1).select(
-        F.col("target").alias("_ftarget"), F.col("path").alias("_chosen_path")
-    )
     states = target_states(landed, layout)
-    joined = checked.join(chosen, F.col("target") == F.col("_ftarget"), "left").join(
-        states, F.col("target") == F.col("_ttarget"), "left"
+    known = stored(archive_manifest(archives, layout).join(states, F.col("target") == F.col("_ttarget"), "left"), "archive-targets")
+    done = F.lit(False) if force else F.coalesce(F.col("_tvalid"), F.lit(False))
+    usable = F.col("year_ok") & F.col("target").isNotNull()
+    to_open = known.filter(usable & ~done).select("path")
+    opened = report_checks(archive_summary(archives.join(to_open, "path", "left_semi"), layout))
+    checked = known.join(opened, F.col("path") == F.col("_rpath"), "left").withColumn("_good", F.coalesce("_report_ok", F.lit(False)))
+    # Archives of one target folder are a handful of restatements, so a window ranks them.
+    of_target = Window.partitionBy("target")
+    by_arrival = of_target.orderBy(*[F.col(c).asc() if up else F.col(c).desc() for c, up in [*(order or []), ("path", True)]])
+    good_place = F.when(F.col("_good"), F.col("_place"))
+    ranked = checked.withColumn("_place", F.row_number().over(by_arrival)).withColumns(
+        {"_first_good": F.min(good_place).over(of_target), "_last_good": F.max(good_place).over(of_target)}
     )
-    chosen_here = F.col("path") == F.col("_chosen_path")
     if force:
-        status = F.when(~F.col("_good"), F.lit(STATUS_ERROR)).otherwise(F.lit(STATUS_EXTRACTED))
-        lands = F.col("_good") & chosen_here
+        status = F.when(F.col("_good"), F.lit(STATUS_EXTRACTED)).otherwise(F.lit(STATUS_ERROR))
+        lands = F.col("_good") & (F.col("_place") == F.col("_last_good"))
     else:
         status = (
-            F.when(~F.col("_good"), F.lit(STATUS_ERROR))
-            .when(~chosen_here, F.lit(STATUS_SKIPPED))
-            .when(F.coalesce(F.col("_tvalid"), F.lit(False)), F.lit(STATUS_SKIPPED))
+            F.when(~usable, F.lit(STATUS_ERROR))
+            .when(done | F.coalesce(F.col("_first_good") < F.col("_place"), F.lit(False)), F.lit(STATUS_SKIPPED))
+            .when(~F.col("_good"), F.lit(STATUS_ERROR))
             .when(F.col("_ttarget").isNotNull(), F.lit(STATUS_UPDATED))
             .otherwise(F.lit(STATUS_EXTRACTED))
         )
         lands = status.isin(STATUS_EXTRACTED, STATUS_UPDATED)
-    return joined.select("path", "target", "fiscal_year", status.alias("status"), F.coalesce(lands, F.lit(False)).alias("lands"))
+    return ranked.select("path", "target", "fiscal_year", status.alias("status"), lands.alias("lands"))
 
 
 def lines_to_land(status: DataFrame, archives: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) -> DataFrame:

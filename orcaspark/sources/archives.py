@@ -152,40 +152,37 @@ def archive_summary(archives: DataFrame, layout: LakeLayout = DEFAULT_LAYOUT) ->
 def _unpack_fn(member_name: str, batch_lines: int):
     wanted = member_name.lower()
 
-    def unpack(batches):
+    def member_lines(content):
+        """Lines of the single report member, read from the open archive; nothing if any of it is unreadable."""
         import io
         import zipfile
 
-        import pandas as pd
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                hits = [i for i in zf.infolist() if not i.is_dir() and i.filename.rsplit("/", 1)[-1].lower() == wanted]
+                if len(hits) != 1:
+                    return
+                with zf.open(hits[0]) as member:
+                    while member.read(1 << 20):
+                        pass  # the last read raises if the checksum is wrong
+        except Exception:
+            return
+        with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(hits[0]) as member:
+            for line in member:
+                yield line[:-1].removesuffix(b"\r") if line.endswith(b"\n") else line
 
-        def frame(paths, numbers, raws):
-            return pd.DataFrame({"path": paths, "line_no": numbers, "raw": raws}).astype({"line_no": "int32"})
+    def unpack(batches):
+        from itertools import islice
+
+        import pandas as pd
 
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        hits = [i for i in zf.infolist() if not i.is_dir() and i.filename.rsplit("/", 1)[-1].lower() == wanted]
-                        if len(hits) != 1:
-                            continue
-                        data = zf.read(hits[0])
-                except Exception:
-                    continue
-                pieces = data.split(b"\n")
-                if pieces and pieces[-1] == b"":
-                    pieces.pop()
-                # Pieces followed by an LF lose one CR; an unterminated last piece keeps it.
-                terminated = len(pieces) if data.endswith(b"\n") else len(pieces) - 1
-                paths, numbers, raws = [], [], []
-                for i, piece in enumerate(pieces, start=1):
-                    paths.append(path)
-                    numbers.append(i)
-                    raws.append(piece[:-1] if i <= terminated and piece.endswith(b"\r") else piece)
-                    if len(raws) >= batch_lines:
-                        yield frame(paths, numbers, raws)
-                        paths, numbers, raws = [], [], []
-                if raws:
-                    yield frame(paths, numbers, raws)
+                lines, done = member_lines(content), 0
+                while raws := list(islice(lines, batch_lines)):
+                    numbers = range(done + 1, done + len(raws) + 1)
+                    done += len(raws)
+                    yield pd.DataFrame({"path": path, "line_no": numbers, "raw": raws}).astype({"line_no": "int32"})
 
     return unpack
 

@@ -31,10 +31,10 @@ MISSING_WORDS = (
     "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_CSV_SCHEMA = ", ".join(f"{name} string" for name in REPORT_FIELDS)
-_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"'}
-# A field that double quotes enclose, once the '""' that stand for a quote inside it are gone.
-_QUOTED_FIELD = r'(^|;)"[^"]*+"(?=;|$)'
+# The parser puts a line here if it has fewer or more fields than the report.
+_ODD_LINE = "_odd_line"
+_CSV_SCHEMA = ", ".join(f"{name} string" for name in [*REPORT_FIELDS, _ODD_LINE])
+_CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "columnNameOfCorruptRecord": _ODD_LINE}
 
 
 def read_landed_folder(spark: SparkSession, root: str, name_glob: str = "*.csv") -> DataFrame:
@@ -92,30 +92,26 @@ def header_contract(lines: DataFrame, deduplicated: bool = False) -> DataFrame:
     )
 
 
-def file_validity(unique: DataFrame) -> DataFrame:
-    """(path, valid) for every landed file, from one boolean hash aggregate per file."""
+def file_validity(lines: DataFrame) -> DataFrame:
+    """(path, valid) for every landed file; copies of a line count once, and no text is shuffled."""
     header_here = (F.col("line_no") == HEADER_LINE) & (strip_one_cr(F.col("text")) == HEADER_TEXT)
-    per_file = unique.groupBy("path").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.bool_or(header_here).alias("_header_ok"),
-        F.bool_or(has_replacement_char(F.col("text"))).alias("_broken"),
+    per_line = lines.groupBy("path", "line_no").agg(
+        F.bool_or(header_here).alias("_header"), F.bool_or(has_replacement_char(F.col("text"))).alias("_broken")
+    )
+    per_file = per_line.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_lines"), F.bool_or("_header").alias("_header_ok"), F.bool_or("_broken").alias("_broken")
     )
     valid = (F.col("_lines") >= HEADER_LINE) & F.col("_header_ok") & ~F.col("_broken")
     return per_file.select("path", valid.alias("valid"))
 
 
-def valid_files(unique: DataFrame) -> DataFrame:
+def valid_files(lines: DataFrame) -> DataFrame:
     """Paths of valid files with their year."""
-    return file_validity(unique).filter(F.col("valid")).select(
+    return file_validity(lines).filter(F.col("valid")).select(
         F.col("path").alias("_vpath"), year_of_folder(parent_folder(F.col("path"))).alias("fiscal_year")
     )
 
 
-def field_count(line: Column) -> Column:
-    """Number of ';'-separated fields, with separators inside quoted fields ignored."""
-    return F.size(F.split(F.regexp_replace(F.replace(line, F.lit('""')), _QUOTED_FIELD, "$1"), ";", -1))
-
-
 def parsed_lines(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """Data lines of valid files, split and typed, each with its failure reason (or null).
 
@@ -127,7 +123,7 @@ def parsed_lines(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
     """
     unique = distinct_lines(lines)
     # One row per valid file: adaptive execution broadcasts it once its real size is known.
-    valid = valid_files(unique)
+    valid = valid_files(lines)
     data = (
         unique.join(valid, F.col("path") == F.col("_vpath"))
         .filter(F.col("line_no") > HEADER_LINE)
@@ -135,26 +131,16 @@ def parsed_lines(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
         .filter(F.col("_line") != "")
     )
     # Split each line once, inside a generator: filters on the parsed fields cannot be pushed
-    # below it, so the CSV parser and the field-count regex never run twice for a line.
-    split_once = F.array(
-        F.struct(
-            field_count(F.col("_line")).alias("_n"),
-            F.from_csv(F.col("_line"), _CSV_SCHEMA, _CSV_OPTIONS).alias("_f"),
-        )
-    )
-    staged = data.select(
-        F.col("path").alias("source_path"),
-        "line_no",
-        "fiscal_year",
-        "text",
-        F.inline(split_once),
-    )
+    # below it, so the CSV parser never runs twice for a line.
+    split_once = F.array(F.struct(F.from_csv(F.col("_line"), _CSV_SCHEMA, _CSV_OPTIONS).alias("_f")))
+    staged = data.select(F.col("path").alias("source_path"), "line_no", "fiscal_year", "text", F.inline(split_once))
+    whole = F.col(f"_f.{_ODD_LINE}").isNull()
     raw = {name: F.col(f"_f.{name}") for name in REPORT_FIELDS}
     text = {name: F.when(~raw[name].isin("", *missing), raw[name]) for name in REPORT_FIELDS}
     population = parse_br_integer(text["population"])
     amount = parse_br_decimal(text["amount"])
     reason = (
-        F.when(F.col("_n") != len(REPORT_FIELDS), F.lit(REASON_FIELDS))
+        F.when(~whole, F.lit(REASON_FIELDS))
         .when(amount.isNull() & (text["amount"].isNotNull() | F.lit(not missing)), F.lit(REASON_AMOUNT))
         .when(text["population"].isNotNull() & population.isNull(), F.lit(REASON_POPULATION))
     )
@@ -171,7 +157,7 @@ def parsed_lines(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
         text["account_id"].alias("account_id"),
         amount.alias("amount"),
         "text",
-        "_n",
+        whole.alias("_whole"),
         reason.alias("reason"),
     )
 
@@ -193,7 +179,7 @@ REPORT_ROW_COLUMNS = [
 
 def report_rows(lines: DataFrame) -> DataFrame:
     """Typed report rows of every data line that splits into exactly eight fields."""
-    return parsed_lines(lines).filter(F.col("_n") == len(REPORT_FIELDS)).select(*REPORT_ROW_COLUMNS)
+    return parsed_lines(lines).filter("_whole").select(*REPORT_ROW_COLUMNS)
 
 
 def parse_failures(lines: DataFrame, missing: Sequence[str] = ()) -> DataFrame:

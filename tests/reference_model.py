@@ -83,11 +83,13 @@ def ingest_statuses(archive_rows, landed_rows, order_key=None):
         target = path[len(ARCHIVE_ROOT):].rsplit("/", 1)[0]
         year = folder_year(path)
         lines = report_lines(r["content"])
-        good = year is not None and lines is not None and len(lines) >= 4 and lines[3].removesuffix("\r") == HEADER
-        if not good:
+        good = lines is not None and len(lines) >= 4 and lines[3].removesuffix("\r") == HEADER
+        if year is None:
             status = "erro"
         elif state.get(target) == "valid":
             status = "ignorado"
+        elif not good:
+            status = "erro"
         elif target in state:
             status = "atualizado"
         else:

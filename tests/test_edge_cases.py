@@ -287,12 +287,14 @@ def test_display_names_and_folder_years(spark):
 
 def test_landed_lines_count_fields_as_they_are_split(spark):
     from orcaspark.functions.text import strip_one_cr
-    from orcaspark.sources.landed import field_count
+    from orcaspark.sources.landed import HEADER_TEXT, parse_failures
 
     # Made-up lines: a very long quoted field, quotes inside a field, doubled quotes and an empty field.
-    lines = {'"' + "x;" * 50_000 + '";b': 2, 'Fundo "A;B" x;c': 3, '"a ""b;c""";d': 2, '"";d': 2, '""': 1}
-    df = spark.createDataFrame([(k,) for k in lines], "line string")
-    assert {r[0]: r[1] for r in df.select("line", field_count(F.col("line"))).collect()} == lines
+    starts = {'"' + "x;" * 50_000 + '";b': 2, 'Fundo "A;B" x;c': 3, '"a ""b;c""";d': 2, '"";d': 2, '""': 1}
+    lines = [start + ";1" * (8 - n + more) for start, n in starts.items() for more in (-1, 0, 1)]
+    rows = [("/x/2023/a.csv", i, t) for i, t in enumerate(["", "", "", HEADER_TEXT, *lines], 1)]
+    found = parse_failures(spark.createDataFrame(rows, "path string, line_no int, text string")).filter("reason = 'campos'")
+    assert {r["line_no"] for r in found.collect()} == {i for i in range(5, 5 + len(lines)) if (i - 5) % 3 != 1}
     ends = spark.createDataFrame([("a\r\r",), ("a\r\u0085",), ("a",), ("",)], "t string")
     assert [r[0] for r in ends.select(strip_one_cr(F.col("t"))).collect()] == ["a\r", "a\r\u0085", "a", ""]
 

@@ -67,7 +67,8 @@ def test_ingest_statuses_and_restart_match_model(spark, data_root, folder, scrat
         assert sorted((p, n, t) for p, n, t in after_first if p == path) == [(path, i + 1, t) for i, t in enumerate(lines)]
 
     second = {r["path"]: r["status"] for r in ing.run_ingest(spark, archives_df, store).collect()}
-    assert all(second[p] == ("erro" if row[3] == "erro" else "ignorado") for p, row in expected.items())
+    targets_done = {row[1] for row in expected.values() if row[3] != "erro"}
+    assert all(second[p] == ("ignorado" if row[1] in targets_done and row[2] else "erro") for p, row in expected.items())
     assert sorted(tuple(r) for r in ing.read_store(spark, store).collect()) == after_first
 
     counts = {r["status"]: r["archives"] for r in ing.status_counts(spark.createDataFrame(list(first.values()), "path string, target string, fiscal_year int, status string")).collect()}
@@ -364,10 +365,10 @@ def test_folder_of_archives_lands_as_files_and_consolidates(spark, data_root, sc
         return {os.path.basename(r["path"]): (r["target"], r["status"]) for r in ing.land_folder(spark, source, target, overwrite).collect()}
 
     where = os.path.join(target, "SP/2023/finbra.csv")
-    assert run(False) == {"a.zip": ("SP/2023", "extraído"), "b.zip": ("SP/2023", "ignorado"), "c.zip": ("SP/2023", "erro")}
+    assert run(False) == {"a.zip": ("SP/2023", "extraído"), "b.zip": ("SP/2023", "ignorado"), "c.zip": ("SP/2023", "ignorado")}
     assert open(where, "rb").read().decode("utf-8") == _report(row.format("1,00")).decode("latin-1")
-    assert set(run(False).values()) == {("SP/2023", "ignorado"), ("SP/2023", "erro")}
-    run(True)
+    assert set(run(False).values()) == {("SP/2023", "ignorado")}
+    assert run(True)["c.zip"] == ("SP/2023", "erro")
     assert open(where, "rb").read().decode("utf-8") == _report(row.format("2,00")).decode("latin-1")
     assert os.listdir(os.path.dirname(where)) == ["finbra.csv"] or all(
         n == "finbra.csv" or n.startswith(".") for n in os.listdir(os.path.dirname(where))
