@@ -9,7 +9,10 @@ from orcaspark.operators import execution as ex
 from orcaspark.operators import peers as pe
 from orcaspark.operators import review as rv
 from orcaspark.operators import similar as si
+from orcaspark.operators import span_medians as sm
 from orcaspark.operators import subfunctions as sf
+from orcaspark.operators import totals as to
+from orcaspark.session import scratch_path
 from orcaspark.sources.tables import read_ledger
 
 
@@ -164,6 +167,28 @@ def entity_function_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.entity_function_history(_execution(spark, tables_dir), HISTORY_YEARS)
 
 
+def totals_at_every_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Committed and paid money by year, state, function and all their combinations, down to one total."""
+    return to.totals_at_every_level(read_ledger(spark, tables_dir), DEFAULT_ANALYSIS)
+
+
+def rate_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each function added to the yearly change of the overall rate: by its own rate, and by its weight."""
+    return to.rate_change_causes(_execution(spark, tables_dir), DEFAULT_ANALYSIS)
+
+
+def balanced_subfunctions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid subfunction money that adds up to the function rows and to the state's share per account."""
+    return to.balanced_subfunctions(read_ledger(spark, tables_dir), DEFAULT_ANALYSIS)
+
+
+def peer_medians_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peer medians for every span of years, answered from one stored summary per year and function."""
+    summaries = scratch_path(spark, "peer-summaries")
+    sm.write_summaries(_execution(spark, tables_dir), summaries, DEFAULT_ANALYSIS)
+    return sm.medians_of_spans(spark, summaries)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names).
 
@@ -506,3 +531,41 @@ s AS (SELECT *, 0.6745 * (x - m) / d AS score
 SELECT fiscal_year, institution, entity_id, state, population, function_code, function_name, paid_per_capita,
        exp(m) AS typical_per_capita, score, rows_compared
 FROM s WHERE ABS(score) > 3.5"""
+
+TOTALS_AT_EVERY_LEVEL_SQL = """
+WITH rows AS (
+  SELECT fiscal_year, state, function_code, entity_id,
+         CASE WHEN stage = 'Despesas Empenhadas' THEN amount ELSE 0 END AS committed,
+         CASE WHEN stage = 'Despesas Pagas' THEN amount ELSE 0 END AS paid
+  FROM ledger WHERE account_type = 'função' AND stage IN ('Despesas Empenhadas', 'Despesas Pagas')
+)
+SELECT GROUPING(fiscal_year) = 0 AS by_year, GROUPING(state) = 0 AS by_state, GROUPING(function_code) = 0 AS by_function,
+       fiscal_year, state, function_code, CAST(SUM(committed) AS DECIMAL(28,2)) AS committed, CAST(SUM(paid) AS DECIMAL(28,2)) AS paid,
+       CASE WHEN SUM(committed) > 0 THEN SUM(paid)::DOUBLE / SUM(committed)::DOUBLE END AS rate,
+       COUNT(DISTINCT entity_id) AS entities
+FROM rows GROUP BY CUBE (fiscal_year, state, function_code)"""
+
+RATE_CHANGE_CAUSES_SQL = f"""
+WITH {EXECUTION_CTE},
+f AS (
+  SELECT fiscal_year, function_code, SUM(committed)::DOUBLE AS c, SUM(paid)::DOUBLE AS p
+  FROM function_execution WHERE fiscal_year BETWEEN 2019 AND 2024 GROUP BY ALL
+),
+y AS (SELECT fiscal_year, SUM(c) AS c, SUM(p) AS p FROM f GROUP BY ALL HAVING SUM(c) > 0),
+k AS (
+  SELECT DISTINCT y.fiscal_year, f.function_code
+  FROM y JOIN y AS b ON b.fiscal_year = y.fiscal_year - 1 JOIN f ON f.fiscal_year IN (y.fiscal_year, y.fiscal_year - 1)
+),
+s AS (
+  SELECT k.fiscal_year, k.function_code, COALESCE(a.c, 0) AS c1, COALESCE(a.p, 0) AS p1, COALESCE(b.c, 0) AS c0, COALESCE(b.p, 0) AS p0,
+         y1.c AS all_c1, y1.p AS all_p1, y0.c AS all_c0, y0.p AS all_p0
+  FROM k JOIN y AS y1 ON y1.fiscal_year = k.fiscal_year JOIN y AS y0 ON y0.fiscal_year = k.fiscal_year - 1
+  LEFT JOIN f AS a ON a.fiscal_year = k.fiscal_year AND a.function_code = k.function_code
+  LEFT JOIN f AS b ON b.fiscal_year = k.fiscal_year - 1 AND b.function_code = k.function_code
+),
+r AS (
+  SELECT *, CASE WHEN c1 > 0 AND c0 > 0 THEN 50 * (c1 / all_c1 + c0 / all_c0) * (p1 / c1 - p0 / c0) ELSE 0 END AS rate_points FROM s
+)
+SELECT fiscal_year, function_code, rate_points,
+       100 * (p1 / all_c1 - p0 / all_c0 - (all_p1 / all_c1 + all_p0 / all_c0) / 2 * (c1 / all_c1 - c0 / all_c0)) - rate_points AS mix_points
+FROM r"""

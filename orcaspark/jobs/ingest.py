@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orcaspark.config import DEFAULT_LAYOUT
 from orcaspark.operators import consolidate as co
 from orcaspark.operators import ingest as ing
+from orcaspark.operators import versions as ve
 from orcaspark.session import checkpointed, scratch_path
 from orcaspark.sources import archives as ar
 from orcaspark.sources import landed as la
@@ -114,6 +115,11 @@ def ledger_year_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.upsert_years(spark, store, _gated_rows(spark, tables_dir), materialized=True)
 
 
+def reports_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every month and target, the report then in force and its totals."""
+    return ve.reports_as_known(_archives(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orcaspark.config import DEFAULT_QUALITY
+from orcaspark.operators import audit as au
 from orcaspark.operators import quality as q
 from orcaspark.sources.tables import read_ledger, read_table
 
@@ -73,6 +74,16 @@ def repeated_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.repeated_rows(read_ledger(spark, tables_dir))
 
 
+def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two hundred payments a year, drawn in proportion to their money, with estimates that add up to the year's money."""
+    return au.audit_sample(read_ledger(spark, tables_dir))
+
+
+def invented_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose amounts end in unlikely digits, a sign of rounded or made-up figures."""
+    return au.invented_amounts(read_ledger(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

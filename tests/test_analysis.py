@@ -36,6 +36,8 @@ CASES = [
     ("entity_function_history", A.ENTITY_FUNCTION_HISTORY_SQL),
     ("money_left_out", A.MONEY_LEFT_OUT_SQL),
     ("unusual_spending", A.UNUSUAL_SPENDING_SQL),
+    ("totals_at_every_level", A.TOTALS_AT_EVERY_LEVEL_SQL),
+    ("rate_change_causes", A.RATE_CHANGE_CAUSES_SQL),
 ]
 
 
