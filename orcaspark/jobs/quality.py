@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orcaspark.config import DEFAULT_QUALITY
 from orcaspark.operators import audit as au
+from orcaspark.operators import dependencies as de
 from orcaspark.operators import quality as q
+from orcaspark.schema import LEDGER_COLUMNS
 from orcaspark.sources.tables import read_ledger, read_table
 
 
@@ -84,6 +86,11 @@ def invented_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.invented_amounts(read_ledger(spark, tables_dir))
 
 
+def dependent_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger columns that one or two others determine, with the number of exceptions."""
+    return de.dependent_columns(read_ledger(spark, tables_dir), [c for c in LEDGER_COLUMNS if c != "amount"])
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
