@@ -1,12 +1,13 @@
 """Command line: run one step of the pipeline over a folder of tables.
 
     python -m orcaspark ingest SOURCE TARGET     # archives in a folder to one text file per report
+    python -m orcaspark consolidate LANDED OUT   # landed text to a ledger, .parquet or .csv
     python -m orcaspark validate TABLES          # exit status 1 when a check fails
-    python -m orcaspark consolidate TABLES OUT   # landed text to a ledger, .parquet or .csv
-    python -m orcaspark bundle TABLES OUT        # the five report files and their manifest
+    python -m orcaspark bundle LEDGER OUT        # the five report files and their manifest
     python -m orcaspark query NAME TABLES        # show any named query
 
-Spark settings come from the environment (``spark-submit`` or ``spark-defaults.conf``).
+LANDED is the TARGET folder of ``ingest``, or a folder of tables; LEDGER is a ledger that ``consolidate``
+wrote, or a folder of tables. Spark settings come from the environment (``spark-submit`` or ``spark-defaults.conf``).
 """
 
 from __future__ import annotations
@@ -14,13 +15,16 @@ from __future__ import annotations
 import argparse
 import sys
 
-from orcaspark.config import DEFAULT_ANALYSIS, DEFAULT_QUALITY
+from pyspark.sql import DataFrame, SparkSession
+
+from orcaspark.config import DEFAULT_ANALYSIS, DEFAULT_LAYOUT, DEFAULT_QUALITY
 from orcaspark.operators import consolidate as co
 from orcaspark.operators import ingest as ing
 from orcaspark.operators import quality as q
 from orcaspark.plans import bundle as bu
-from orcaspark.session import build_session
-from orcaspark.sources.landed import MISSING_WORDS
+from orcaspark.schema import FUNCTION_NAMES
+from orcaspark.session import build_session, path_exists
+from orcaspark.sources.landed import MISSING_WORDS, read_landed_folder
 from orcaspark.sources.tables import read_ledger, read_table
 
 
@@ -34,6 +38,14 @@ def _query(name: str):
     raise SystemExit(f"unknown query: {name}")
 
 
+def _landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Landed lines and function names, from a folder of tables or of landed report files."""
+    if path_exists(spark, f"{folder}/landed_lines.parquet"):
+        return read_table(spark, folder, "landed_lines"), read_table(spark, folder, "function_names")
+    names = spark.createDataFrame(list(FUNCTION_NAMES.items()), "function_code string, function_name string")
+    return read_landed_folder(spark, folder, DEFAULT_LAYOUT.landed_file), names
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run one step and return the exit status."""
     parser = argparse.ArgumentParser(prog="python -m orcaspark")
@@ -46,13 +58,13 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("target")
     ingest.add_argument("--overwrite", action="store_true", help="replace reports that are there and valid")
     consolidate = sub.add_parser("consolidate", help="build the classified ledger from landed text")
-    consolidate.add_argument("tables")
+    consolidate.add_argument("landed", help="a folder of landed report files, or of tables with landed_lines")
     consolidate.add_argument("output")
     consolidate.add_argument("--missing-words", action="store_true", help="read NA, null and the like as missing values")
     consolidate.add_argument("--dry-run", action="store_true", help="parse and gate without writing")
     consolidate.add_argument("--replace", action="store_true", help="replace an existing ledger at OUTPUT, keeping it beside the new one")
     bundle = sub.add_parser("bundle", help="write the five report files")
-    bundle.add_argument("tables")
+    bundle.add_argument("ledger", help="a ledger ending in .parquet or .csv, or a folder of tables with one")
     bundle.add_argument("output")
     query = sub.add_parser("query", help="show a named query")
     query.add_argument("name")
@@ -83,8 +95,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "consolidate":
         try:
             result = co.consolidate(
-                read_table(spark, args.tables, "landed_lines"),
-                read_table(spark, args.tables, "function_names"),
+                *_landed(spark, args.landed),
                 None if args.dry_run else args.output,
                 replace=args.replace,
                 missing=MISSING_WORDS if args.missing_words else (),
@@ -99,7 +110,9 @@ def main(argv: list[str] | None = None) -> int:
             print(f"set aside: {r['source_path']} line {r['line_no']} ({r['reason']})")
         return 0
     if args.command == "bundle":
-        bu.report_bundle(read_ledger(spark, args.tables), args.output, DEFAULT_ANALYSIS).show(truncate=False)
+        whole = args.ledger.lower().rstrip("/").endswith((".parquet", ".csv"))
+        ledger = co.read_written_ledger(spark, args.ledger) if whole else read_ledger(spark, args.ledger)
+        bu.report_bundle(ledger, args.output, DEFAULT_ANALYSIS).show(truncate=False)
         return 0
     _query(args.name)(spark, args.tables).show(args.rows, truncate=False)
     return 0

@@ -131,3 +131,34 @@ EXECUTION_COLUMNS: list[str] = [
     "paid_per_capita",
     "is_partial_year",
 ]
+
+# Government functions by their two-digit code, as Brazilian budgets number them.
+FUNCTION_NAMES: dict[str, str] = {
+    "01": "Legislativa",
+    "02": "Judiciária",
+    "03": "Essencial à Justiça",
+    "04": "Administração",
+    "05": "Defesa Nacional",
+    "06": "Segurança Pública",
+    "07": "Relações Exteriores",
+    "08": "Assistência Social",
+    "09": "Previdência Social",
+    "10": "Saúde",
+    "11": "Trabalho",
+    "12": "Educação",
+    "13": "Cultura",
+    "14": "Direitos da Cidadania",
+    "15": "Urbanismo",
+    "16": "Habitação",
+    "17": "Saneamento",
+    "18": "Gestão Ambiental",
+    "19": "Ciência e Tecnologia",
+    "20": "Agricultura",
+    "22": "Indústria",
+    "23": "Comércio e Serviços",
+    "24": "Comunicações",
+    "25": "Energia",
+    "26": "Transporte",
+    "27": "Desporto e Lazer",
+    "28": "Encargos Especiais",
+}

@@ -16,6 +16,7 @@ from orcaspark.jobs import ingest as J
 from orcaspark.operators import consolidate as co
 from orcaspark.operators import ingest as ing
 from orcaspark.sources import archives as ar
+from orcaspark.schema import FUNCTION_NAMES
 from orcaspark.sources import landed as la
 
 FOLDERS = ["sf0.01", "odd"]
@@ -392,3 +393,21 @@ def test_csv_ledger_keeps_rows_and_reads_missing_words_as_null(spark, data_root,
     assert {r["line_no"] for r in la.parse_failures(landed).collect()} == {5, 7}
     with pytest.raises(ValueError):
         co.consolidate(landed, names, os.path.join(scratch, "ledger.txt"))
+
+
+def test_commands_run_one_after_the_other_on_plain_folders(spark, data_root, scratch):
+    from orcaspark.__main__ import main
+
+    # Made-up reports of one town in one year.
+    row = "Prefeitura Municipal de São João;7;SP;10;{};10 - Saúde;x;{}"
+    zips, landed, ledger, reports = (os.path.join(scratch, n) for n in ("zips", "landed", "out.parquet", "reports"))
+    os.makedirs(os.path.join(zips, "SP/2024"))
+    with open(os.path.join(zips, "SP/2024/a.zip"), "wb") as f:
+        f.write(_zip({"finbra.csv": _report(row.format("Despesas Empenhadas", "4,00"), row.format("Despesas Pagas", "3,00"))}))
+    assert main(["ingest", zips, landed]) == 0
+    assert main(["consolidate", landed, ledger]) == 0
+    assert main(["validate", os.path.join(data_root, "sf0.001"), "--ledger", ledger]) == 1
+    assert main(["bundle", ledger, reports]) == 0
+    assert len([n for n in os.listdir(reports) if n.endswith(".csv")]) == 5
+    names = spark.read.parquet(os.path.join(data_root, "sf0.001", "function_names.parquet"))
+    assert FUNCTION_NAMES == {r["function_code"]: r["function_name"] for r in names.collect()}
