@@ -26,6 +26,7 @@ from orcaspark.llm.components import connected_components
 from orcaspark.llm.words import Texts, mixed, shingle_sets, slices, windows, words_of
 from orcaspark.session import checkpointed
 
+HASHED_BYTES = 1 << 21  # text whose words are held at once
 SLOT_BITS = 24  # the table of common shingles has 2**24 one-byte entries, whatever the input's size
 BUCKET_ENTRIES = 1 << 18  # prefix entries a bucket holds on average
 LIST_LENGTH = 128  # documents of one shingle that are paired with each other; of more, each with the first
@@ -68,7 +69,8 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 def prefixes(texts: pa.Array, levels: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, ...]:
     """Of each text: its set's size and the rank of its last prefix shingle; then the prefixes' shingles and texts."""
-    shingles, sizes = shingle_sets(words_of(Texts.of(texts)), width)
+    parts = slices([pa.record_batch({"text": texts})], "text", HASHED_BYTES)
+    shingles, sizes = map(np.concatenate, zip(*(shingle_sets(words_of(Texts.of(part["text"])), width) for part in parts)))
     rank = levels[(shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
     ends = np.cumsum(sizes)
     starts = ends - sizes
