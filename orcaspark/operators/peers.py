@@ -90,7 +90,8 @@ def focus_ranks(execution: DataFrame, cfg: AnalysisConfig = DEFAULT_ANALYSIS) ->
     rate_rank = 1 + rows of the same function with a strictly higher rate (null for a null
     rate); per_capita_rank likewise; entities = distinct entities reporting the function.
     """
-    year_rows = execution.filter(F.col("fiscal_year") == cfg.reference_year)
+    # Read three times below; the ledger only once.
+    year_rows = execution.filter(F.col("fiscal_year") == cfg.reference_year).transform(checkpointed)
     focus = year_rows.filter(F.col("entity_id") == cfg.focus_entity)
     others = year_rows.select(
         F.col("function_name").alias("_fn"),
@@ -175,11 +176,11 @@ def function_rank_table(execution: DataFrame) -> DataFrame:
     groups = ["fiscal_year", "function_name"]
     rows = execution.select(
         "fiscal_year", "institution", "entity_id", "state", "population", "function_code", "function_name", "rate", "paid_per_capita"
-    )
+    ).transform(checkpointed)
     ties = ["entity_id", "institution", "state", "population", "function_code"]
     ranked = competition_rank_by(rows, groups, "rate", "rate_rank", ties)
     ranked = competition_rank_by(ranked, groups, "paid_per_capita", "per_capita_rank", ties)
-    entities = execution.groupBy(*[F.col(c).alias(f"_{c}") for c in groups]).agg(
+    entities = rows.groupBy(*[F.col(c).alias(f"_{c}") for c in groups]).agg(
         F.count_distinct("entity_id").alias("entities")
     )
     out = ranked.join(entities, [ranked[c] == entities[f"_{c}"] for c in groups], "left")

@@ -55,6 +55,12 @@ def test_ledger_queries_stay_in_the_jvm_without_pair_joins(spark, data_root, mod
     assert not [node for node in PYTHON_NODES + PAIR_NODES if node in plan], plan
 
 
+@pytest.mark.parametrize("name", ["focus_positions", "focus_scorecard", "function_rank_table"])
+def test_ranks_read_the_ledger_once(spark, data_root, name):
+    """All branches start from the stored execution table; none goes back to the ledger."""
+    assert "ledger.parquet" not in plan_text(getattr(analysis, name)(spark, os.path.join(data_root, "sf0.01")))
+
+
 def test_execution_scan_is_pruned_and_filtered(spark, data_root):
     plan = plan_text(analysis.function_execution(spark, os.path.join(data_root, "sf0.01")))
     read_schema = plan[plan.index("ReadSchema:") :].splitlines()[0]
