@@ -1,9 +1,9 @@
 """Find benchmark passages in documents by winnowing, with Spark's own functions only.
 
-Of every window of ``WINDOW`` words, the word with the smallest hash is the window's fingerprint; the
-hash puts long words first, as those are rare. The same window has the same fingerprint wherever it
-stands, so a look at the places of fingerprint words finds every shared window. Around such a place,
-the windows whose smallest word it is are compared with those of the items.
+Every ``GRAM`` consecutive words have a hash. Of each window of ``WINDOW`` words, the smallest of its
+hashes is kept as a fingerprint. Equal windows keep equal fingerprints wherever they stand, so a join of
+the fingerprints of documents and benchmark items misses no shared window. Around each place that the
+join finds, whole windows are then compared.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orcaspark.session import stored
+
 WINDOW = 10
-MAX_LISTED = 20_000  # fingerprint words that are part of the query; more are joined
+GRAM = 5
+PLACE_BITS = 30  # a text of less than 2 GB has fewer words than 2**30
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -23,106 +26,90 @@ def words_column(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(folded, SEPARATORS), ""), F.array().cast("array<string>"))
 
 
-def rank(word: Column) -> Column:
-    """The hash by which words are compared: longer words have smaller values."""
-    return F.struct((-F.length(word)).alias("length"), F.xxhash64(word).alias("hash"), word.alias("word"))
-
-
-def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Distinct windows of all items: (fingerprint, passage, length, items); a shorter item is one window."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_column(F.col("text")).alias("words"))
-    words, size = F.col("words"), F.size("words")
-    starts = F.sequence(F.lit(1), F.greatest(size - (WINDOW - 1), F.lit(1)))
-    window = F.explode(F.transform(starts, lambda s: F.slice(words, s, WINDOW))).alias("window")
-    found = items.filter(size > 0).select("item", window)
-    return found.groupBy(
-        F.array_min(F.transform("window", rank))["word"].alias("fingerprint"),
-        F.array_join("window", " ").alias("passage"),
-        F.size("window").alias("length"),
-    ).agg(F.collect_set("item").alias("items"))
-
-
-def _marked(texts: DataFrame, fingerprints: DataFrame, max_listed: int) -> DataFrame:
-    """``texts(words, ...)`` with the places (1-based) of fingerprint words in each text."""
-    listed = [r[0] for r in fingerprints.limit(max_listed + 1).collect()]
-    if len(listed) <= max_listed:
-        places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(listed), i + 1)), lambda i: i.isNotNull())
-        return texts.withColumn("places", places)
-    # Texts are known by their words here, as row numbers may change when a table is read again.
-    key = F.struct(F.xxhash64("words").alias("hash"), F.size("words").alias("size"))
-    each = texts.select(key.alias("_key"), F.posexplode("words").alias("place", "fingerprint"))
-    places = each.join(fingerprints, "fingerprint").groupBy("_key").agg(F.collect_set(F.col("place") + 1).alias("places"))
-    return texts.join(places, key == F.col("_key"), "left").drop("_key")
-
-
-def document_hits(docs: DataFrame, benchmark: DataFrame, max_listed: int = MAX_LISTED) -> DataFrame:
-    """One row per document row: doc_id, n_words, n_hit, items (ids as sorted strings).
+def fingerprints(texts: DataFrame, length: int) -> DataFrame:
+    """``texts(words, ...)`` once per fingerprint of its windows of ``length`` words: (..., length, fingerprint, place).
 
-    A document word is hit if it lies in an occurrence of any window of an item: ``WINDOW`` consecutive
-    words, or the whole of a shorter item. Null and empty texts have no words. Repeated rows and rows
-    without an id each get their own result. Items without an id count as hits under no name.
+    ``place`` counts from 0 and is that of the first word hashed. It fills the low bits of the hash, so that
+    the smallest value of a window tells both, and of equal hashes the first counts.
     """
-    windows = benchmark_windows(benchmark)
-    lengths = sorted(r[0] for r in windows.select("length").distinct().collect())
-    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), words_column(F.col("text")).alias("words"))
-    texts = _marked(texts, windows.select("fingerprint").distinct(), max_listed)
-    words, size = F.col("words"), F.size("words")
-
-    # Ranks of the words around a place: its own is at WINDOW, or earlier near the beginning of the text.
-    around = F.transform(
-        F.coalesce("places", F.array().cast("array<int>")),
-        lambda i: F.struct(
-            i.alias("place"),
-            F.greatest(i - WINDOW, F.lit(0)).alias("before"),
-            F.transform(F.slice(words, F.greatest(i - (WINDOW - 1), F.lit(1)), F.least(i, F.lit(WINDOW)) + WINDOW - 1), rank).alias("ranks"),
-        ),
+    gram = min(GRAM, length)
+    grams = F.transform(
+        "words",
+        lambda _, i: F.shiftleft(F.xxhash64(*[F.get("words", i + j) for j in range(gram)]), PLACE_BITS).bitwiseOR(i.cast("long")),
     )
-    texts = texts.select("doc_id", "row", "words", around.alias("around"))
-
-    def of_length(length: int) -> Column:
-        """Windows of one length in which a marked word is the smallest."""
-        starts = lambda p: F.filter(
-            F.transform(F.sequence(F.lit(0), F.lit(length - 1)), lambda back: p["place"] - back),
-            lambda s: (s >= 1)
-            & (s <= size - (length - 1))
-            & (
-                F.array_min(F.slice(p["ranks"], F.greatest(s - p["before"], F.lit(1)), length))
-                == F.get(p["ranks"], p["place"] - p["before"] - 1)
-            ),
-        )
-        return F.flatten(
-            F.transform(
-                "around",
-                lambda p: F.transform(
-                    starts(p),
-                    lambda s: F.struct(
-                        F.get(words, p["place"] - 1).alias("fingerprint"),
-                        s.alias("start"),
-                        F.array_join(F.slice(words, s, length), " ").alias("passage"),
-                    ),
-                ),
-            )
-        )
+    last = F.size("words") - length
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
+    smallest = F.transform(starts, lambda s: F.array_min(F.slice("grams", s + 1, length - gram + 1)))
+    others = [c for c in texts.columns if c != "words"]
+    kept = texts.select(*others, "words", grams.alias("grams")).select(*others, F.explode(F.array_distinct(smallest)).alias("kept"))
+    place = F.col("kept").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    return kept.select(*others, F.lit(length).alias("length"), F.shiftright("kept", PLACE_BITS).alias("fingerprint"), place.alias("place"))
+
+
+def _passage(start: Column, length: Column) -> Column:
+    return F.array_join(F.slice("words", start + 1, length), " ")
+
 
-    nothing = F.array().cast("array<struct<fingerprint:string,start:int,passage:string>>")
-    hits = F.concat(nothing, *map(of_length, lengths))
-    texts = texts.select("doc_id", "row", size.cast("long").alias("n_words"), F.explode_outer(hits).alias("hit"))
-    texts = texts.select("doc_id", "row", "n_words", "hit.*")
-    found = texts.join(windows, ["fingerprint", "passage"], "left")
-    covered = F.when(F.col("length").isNotNull(), F.sequence("start", F.col("start") + F.col("length") - 1))
+def _text_key(text: Column) -> Column:
+    """Tells texts apart; equal texts have equal results."""
+    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
+
+
+def text_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(key, n_hit, items) of the distinct texts of ``docs`` that hold a window of a benchmark item."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_column(F.col("text")).alias("words"))
+    items = items.filter(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # at most WINDOW values
+    texts = docs.select(_text_key(F.col("text")).alias("key"), words_column(F.col("text")).alias("words"))
+    places = None
+    for length in lengths:
+        own = fingerprints(items.filter(F.col("length") == length).select("words"), length)
+        known = stored(own.select("fingerprint").distinct(), "benchmark-fingerprints")
+        found = fingerprints(texts, length).join(known, "fingerprint", "left_semi").select("key", "length", "place")
+        places = found if places is None else places.unionByName(found)
+    if places is None:
+        places = texts.select("key", F.lit(0).alias("length"), F.lit(0).alias("place")).limit(0)
+    places = places.groupBy("key").agg(F.collect_set(F.struct("length", "place")).alias("places"))
+
+    # Every window around a place, once.
+    size = F.size("words")
+    around = lambda p: F.transform(
+        F.sequence(F.greatest(p["place"] - F.greatest(p["length"] - GRAM, F.lit(0)), F.lit(0)), F.least(p["place"], size - p["length"])),
+        lambda s: F.struct(s.alias("start"), p["length"].alias("length")),
+    )
+    looked_at = texts.join(stored(places, "benchmark-places"), "key").select(
+        "key", "words", F.explode(F.array_distinct(F.flatten(F.transform("places", around)))).alias("at")
+    )
+    looked_at = looked_at.select("key", "at.*", _passage(F.col("at.start"), F.col("at.length")).alias("passage"))
+    starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("start")
+    passages = items.select("item", "words", "length", starts).select("item", _passage(F.col("start"), F.col("length")).alias("passage"), "length")
+    passages = stored(passages.groupBy("passage", "length").agg(F.collect_set("item").alias("items")), "benchmark-passages")
+    covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     return (
-        found.groupBy("doc_id", "row", "n_words")
+        looked_at.join(passages, ["passage", "length"])
+        .groupBy("key")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set(covered)))).cast("long").alias("n_hit"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
-        .drop("row")
     )
 
 
+def document_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document row: doc_id, n_words, n_hit, items (ids as sorted strings).
+
+    A document word is hit if it lies in an occurrence of any window of an item: ``WINDOW`` consecutive
+    words, or the whole of a shorter item. Null and empty texts have no words. Repeated rows and rows
+    without an id each get their own result. Items without an id count as hits under no name. Without
+    items nothing is hit.
+    """
+    rows = docs.select("doc_id", _text_key(F.col("text")).alias("key"), F.size(words_column(F.col("text"))).cast("long").alias("n_words"))
+    found = rows.join(stored(text_hits(docs, benchmark), "benchmark-hits"), "key", "left")
+    nothing = F.array().cast("array<string>")
+    return found.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", nothing).alias("items"))
+
+
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no window of any benchmark item."""
-    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    keyed, marked = docs.withColumn("_key", key), docs.select(key.alias("doc_id"), "text")
-    hit = document_hits(marked, benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
-    return keyed.join(hit, F.col("_key").eqNullSafe(F.col("_hit")), "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that hold no window of any benchmark item, null texts among them."""
+    hit = stored(text_hits(docs, benchmark).select(F.col("key").alias("_hit")), "benchmark-hits")
+    return docs.join(hit, _text_key(F.col("text")) == F.col("_hit"), "left_anti")

@@ -89,8 +89,7 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(map(str, got.collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, a), (3, b), (None, c), (5, d), (6, None)])
 
 
-@pytest.mark.parametrize("max_listed", [10_000, 0])
-def test_benchmark_hits_equal_brute_force(spark, docs, max_listed):
+def test_benchmark_hits_equal_brute_force(spark, docs):
     texts = [r.text for r in docs.collect() if r.text and len(r.text) > 300][:4]
     items = [(i, " ".join(t.split()[5 : 5 + n])) for i, (t, n) in enumerate(zip(texts, (10, 11, 30, 9)))]
     items += [(7, "One"), (8, None), (9, "..."), (None, "a b c")]
@@ -108,7 +107,7 @@ def test_benchmark_hits_equal_brute_force(spark, docs, max_listed):
                         hit.update(range(i, i + len(window)))
                         found |= {str(item)} - {"None"}
         expected.append((str(r.doc_id), len(words), len(hit), sorted(found)))
-    got = decontamination.document_hits(docs, benchmark, max_listed).collect()
+    got = decontamination.document_hits(docs, benchmark).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in got) == sorted(expected)
     clean = decontamination.without_benchmark(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == sum(not e[2] for e in expected)
