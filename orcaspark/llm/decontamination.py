@@ -39,7 +39,8 @@ def fingerprints(texts: DataFrame, length: int) -> DataFrame:
     )
     last = F.size("words") - length
     starts = F.when(last >= 0, F.sequence(F.lit(0), last))
-    smallest = F.transform(starts, lambda s: F.array_min(F.slice("grams", s + 1, length - gram + 1)))
+    window = lambda s: [F.get("grams", s + j) for j in range(length - gram + 1)]
+    smallest = F.transform(starts, lambda s: F.least(*window(s)) if length > gram else window(s)[0])
     others = [c for c in texts.columns if c != "words"]
     kept = texts.select(*others, "words", grams.alias("grams")).select(*others, F.explode(F.array_distinct(smallest)).alias("kept"))
     place = F.col("kept").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
@@ -60,12 +61,12 @@ def text_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_column(F.col("text")).alias("words"))
     items = items.filter(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
     lengths = sorted(r[0] for r in items.select("length").distinct().collect())  # at most WINDOW values
-    texts = docs.select(_text_key(F.col("text")).alias("key"), words_column(F.col("text")).alias("words"))
+    texts, words = docs.select(_text_key(F.col("text")).alias("key"), "text"), words_column(F.col("text")).alias("words")
     places = None
     for length in lengths:
         own = fingerprints(items.filter(F.col("length") == length).select("words"), length)
         known = stored(own.select("fingerprint").distinct(), "benchmark-fingerprints")
-        found = fingerprints(texts, length).join(known, "fingerprint", "left_semi").select("key", "length", "place")
+        found = fingerprints(texts.select("key", words), length).join(known, "fingerprint", "left_semi").select("key", "length", "place")
         places = found if places is None else places.unionByName(found)
     if places is None:
         places = texts.select("key", F.lit(0).alias("length"), F.lit(0).alias("place")).limit(0)
@@ -77,7 +78,7 @@ def text_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sequence(F.greatest(p["place"] - F.greatest(p["length"] - GRAM, F.lit(0)), F.lit(0)), F.least(p["place"], size - p["length"])),
         lambda s: F.struct(s.alias("start"), p["length"].alias("length")),
     )
-    looked_at = texts.join(stored(places, "benchmark-places"), "key").select(
+    looked_at = texts.join(stored(places, "benchmark-places"), "key").select("key", "places", words).select(
         "key", "words", F.explode(F.array_distinct(F.flatten(F.transform("places", around)))).alias("at")
     )
     looked_at = looked_at.select("key", "at.*", _passage(F.col("at.start"), F.col("at.length")).alias("passage"))
