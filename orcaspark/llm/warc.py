@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orcaspark.session import stored
+
 MIN_REVISIT_BYTES = 100  # smaller payloads are always stored
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, html string"
@@ -19,16 +21,20 @@ RECORDS = "page_id long, url string, payload_bytes long, payload_digest string,
 def resolved(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
     """``pages(page_id, url, html)`` with payload digest and size, and the page that stored an equal payload first.
 
-    Only digests travel to find repeats. Of equal payloads the smallest page id keeps the payload; its
-    ``original`` is null, as is that of payloads under ``min_bytes`` and of pages without an id.
+    Repeats are found among page ids and digests alone; what refers to an earlier page is then joined to
+    the pages by id. Of equal payloads the smallest page id keeps the payload; its ``original`` is null,
+    as is that of payloads under ``min_bytes`` and of pages without an id. Rows that repeat with their id
+    are treated alike.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.sha2(payload, 256).alias("digest"), F.length(payload).cast("long").alias("bytes")
     )
-    repeated = pages.filter(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    joined = pages.join(repeated.filter("n > 1").drop("n"), "digest", "left")
-    return joined.withColumn("original", F.when(F.col("first") < F.col("page_id"), F.col("first"))).drop("first")
+    headers = stored(pages.filter(F.col("bytes") >= min_bytes).select("page_id", "digest"), "payload-digests")
+    repeated = headers.groupBy("digest").agg(F.min("page_id").alias("original"), F.max("page_id").alias("last"))
+    repeated = stored(repeated.filter("original < last").drop("last"), "repeated-payloads")
+    revisits = headers.join(repeated, "digest").filter("original < page_id").distinct()
+    return pages.join(stored(revisits, "revisits"), ["page_id", "digest"], "left")
 
 
 def record(date: Column) -> Column:
