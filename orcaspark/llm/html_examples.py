@@ -6,6 +6,7 @@ Elements of class ``labelled`` hold main text; everything else on a page is not
 from __future__ import annotations
 
 import random
+import re
 
 # Ways in which pages mark the article, and the parts around it or inside it.
 MAIN = (
@@ -31,6 +32,11 @@ def _inside(element: str, body: str) -> str:
     return f"<{element}>{body}</{element.split(' ')[0]}>"
 
 
+def _renamed(rng: random.Random, html: str) -> str:
+    """``html`` with classes and ids that say nothing, as many pages have them."""
+    return re.sub('(class|id)="[^"]*"', lambda m: f'{m[1]}="{rng.choice(SYLLABLES)}{rng.choice(SYLLABLES)}"', html)
+
+
 def _links(rng: random.Random) -> str:
     return _inside("ul", "".join(f'<li><a href="/{i}">{_words(rng, 1, 4)}</a></li>' for i in range(rng.randint(2, 8))))
 
@@ -38,7 +44,8 @@ def _links(rng: random.Random) -> str:
 def _around(rng: random.Random) -> str:
     kind = rng.random()
     if kind < 0.25:
-        return _inside(rng.choice(MENUS), _links(rng))
+        menu = _inside(rng.choice(MENUS), _links(rng))
+        return _renamed(rng, menu) if rng.random() < 0.3 else menu
     if kind < 0.4:
         fields = f"<label>{_words(rng, 1, 4)}</label><input name=q><button>{_words(rng, 1, 2)}</button><p>{_words(rng, 2, 30)}</p>"
         return _inside(rng.choice(("form", 'form class="search"')), fields)
@@ -69,5 +76,7 @@ def labelled_pages(count: int = 700, seed: int = 7) -> list[str]:
             parts.append(_comments(rng))
         before = "".join(_around(rng) for _ in range(rng.randint(0, 4)))
         after = (_comments(rng) if rng.random() < 0.3 else "") + "".join(_around(rng) for _ in range(rng.randint(0, 4)))
+        if main in ("article", "main") and rng.random() < 0.4:  # elsewhere, names alone tell comments from the article
+            before, after = _renamed(rng, before), _renamed(rng, after)
         pages.append(f"<html><body>{before}{_inside(main, ''.join(parts))}{after}</body></html>")
     return pages

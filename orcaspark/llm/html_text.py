@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -15,10 +16,11 @@ from orcaspark.llm.html_examples import labelled_pages
 from orcaspark.llm.words import slices
 
 # Comments, drawings that end in their own tag, elements whose content is no text, tags, and declarations.
+# Outside quotes a tag ends before the next "<", so an unclosed one is text and costs no scan of the page.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"'/]|/(?!>)|"[^"]*"|'[^']*')*+/>"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^<>"'/]|/(?!>)|"[^"]*"|'[^']*')*+/>"""
     r"""|<(script|style|title|noscript|template|svg|iframe|textarea|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?][^>]*>""",
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+|[^<>]*)>|<[!?][^>]*(?:>|\Z)""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -26,6 +28,7 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 LABEL = "named:labelled"
+ARTICLES = frozenset(("in:article", "in:main"))
 
 
 @dataclass
@@ -51,18 +54,28 @@ def _shape(text: str, linked: int, tag: str) -> tuple[str, ...]:
     )
 
 
-def blocks(html: str) -> list[Block]:
-    """The blocks of a page in order; white space is single and character references are decoded."""
+def blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The blocks of a page in order; white space is single and character references are decoded.
+
+    Of the names of enclosing elements, only ``known`` ones are kept, if given. The time grows with the
+    length of the page, however its elements are nested.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    # Open elements: tag, names, and where the innermost one that is not inline stands.
+    stack: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]
+    opened: Counter[str] = Counter()
     said: list[str] = []
     linked = at = anchors = 0
 
+    def close(depth: int) -> None:
+        opened.subtract(tag for tag, _, _ in stack[depth:])
+        del stack[depth:]
+
     def end_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(said)).split())
         if text:
-            tag = next((t for t, _ in reversed(stack) if t not in INLINE), "")
+            tag = stack[stack[-1][2]][0]
             found.append(Block(text, (*_shape(text, linked, tag), *sorted(stack[-1][1]))))
         said.clear()
         linked = 0
@@ -83,17 +96,24 @@ def blocks(html: str) -> list[Block]:
         elif tag == "a":
             anchors = 0 if mark[2] else 1
         if mark[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if depth:
-                del stack[depth:]
+            if opened[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
         elif tag not in VOID and not (mark[4] or "").endswith("/"):
             if tag not in INLINE:  # an open paragraph or entry ends where the next block begins
-                open_tag = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
-                if stack[open_tag][0] == "p" or (stack[open_tag][0] == tag and tag in ("li", "td", "tr", "dd", "dt")):
-                    del stack[open_tag:]
-            stack.append((tag, stack[-1][1] | _element(tag, mark[4] or "")))
+                innermost = stack[-1][2]
+                if stack[innermost][0] == "p" or (stack[innermost][0] == tag and tag in ("li", "td", "tr", "dd", "dt")):
+                    close(innermost)
+            names = _element(tag, mark[4] or "")
+            if known is not None:
+                names = frozenset(n for n in names if n in known)
+            _, outer, innermost = stack[-1]
+            stack.append((tag, outer if names <= outer else outer | names, innermost if tag in INLINE else len(stack)))
+            opened[tag] += 1
     said.append(html[at:])
     end_block()
+    inside = [not ARTICLES.isdisjoint(block.features) for block in found]
+    if any(inside):
+        found = [b if within else Block(b.text, (*b.features, "beside the article")) for b, within in zip(found, inside)]
     return found
 
 
@@ -127,7 +147,7 @@ class BlockModel:
         return labels[::-1]
 
     def text(self, html: str) -> str:
-        page = blocks(html)
+        page = blocks(html, self.weights)
         return "\n".join(b.text for b, label in zip(page, self.labels(page)) if label)
 
 

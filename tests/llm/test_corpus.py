@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -187,6 +188,43 @@ def test_text_after_icons_and_custom_elements(icon):
     assert [b.text for b in page] == ["Main text here."]
 
 
+@pytest.mark.parametrize("part", ["<a ", '<a ">" ', "<svg ", "<!", "<a", "a <b c ", "<div>x", "<b>x", "</x>"])
+def test_pages_of_unclosed_tags_take_linear_time(part):
+    """Made-up pages that repeat one odd part; a scan to the end from every tag would take minutes."""
+    start = time.monotonic()
+    html_text.blocks("<div><b>" * 50_000 + part * 200_000)
+    assert time.monotonic() - start < 30
+
+
+def test_an_unclosed_tag_is_text():
+    assert [b.text for b in html_text.blocks("<p>a <b c</p><p>1 < 2 <a x</p>")] == ["a <b c", "1 < 2 <a x"]
+
+
+@pytest.mark.parametrize("beside", ['<div class="navbar"><a href="/">Home</a> <a href="/a">About</a></div>', '<div id="disqus_thread"><p>I like this a lot.</p><p>Me too.</p></div>'])
+def test_menus_and_comments_of_unknown_names(spark, beside):
+    """Made-up pages; null and empty pages have no text, and repeated rows each have theirs."""
+    article = "<article><h1>A title</h1><p>The main text is here, and it is long enough to read.</p></article>"
+    wanted = "A title\nThe main text is here, and it is long enough to read."
+    rows = [(1, "u", article + beside), (1, "u", article + beside), (2, None, None), (None, "u", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted((str(r.page_id), r.text, r.n_chars) for r in html_text.main_text(pages).collect())
+    assert got == [("1", wanted, len(wanted))] * 2 + [("2", "", 0), ("None", "", 0)]
+    assert html_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_archives_of_repeated_and_missing_pages(spark, scratch):
+    """Made-up pages: a row repeated with its id is stored twice, an id of two payloads keeps them apart."""
+    one, two = "x" * 150, "y" * 150
+    rows = [(1, "u", one), (1, "u", one), (5, "u", one), (5, "u", two), (None, "u", two), (7, "u", two)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, f"{scratch}/archives")
+    got = sorted(str((r.page_id, r.record_type, r.refers_to)) for r in warc.read_archives(spark, f"{scratch}/archives").collect())
+    expected = [(1, "response", None)] * 2 + [(5, "revisit", 1), (5, "response", None), (None, "response", None), (7, "revisit", 5)]
+    assert got == sorted(map(str, expected))
+    warc.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é" * 80
     rows = [(3, "u3", long), (1, "u1\r\nX: y", long), (2, None, long), (4, "u", "short"), (5, "u", "short"), (6, "u", None)]
