@@ -1,12 +1,14 @@
 """Documents linked by the Jaccard similarity of their word shingles, exactly and without listing all pairs.
 
-Two sets at or above the threshold share one of their rarest shingles (their prefixes), in any order
-of the shingles that is the same for all documents. The join works in three steps:
+Two sets at or above the threshold share some of their rarest shingles (their prefixes), in any order
+of the shingles that is the same for all documents. At a high threshold they even share two that follow
+each other in that order, which unrelated texts hardly ever do, however many there are. Such a couple is
+a key; at a low threshold each shingle is one. The join works in three steps:
 
 1. A pass over all texts finds the shingles that are common, so that prefixes hold rare ones.
-2. Prefixes are dealt out by shingle. Pairs that meet there often enough for their sizes become
-   candidates. A shingle of many documents links each with the first only, and a batch sends it on
-   once, so neither pairs nor rows pile up.
+2. Prefixes are dealt out by key. Documents of similar size that meet there become candidates. A key of
+   many documents links each with the first only, and a batch sends it on once, so neither pairs nor
+   rows pile up.
 3. Candidates are compared in groups. Within a group, an index lists for each shingle its documents
    by set size. Sizes and positions rule out stretches of a list unread, and the overlaps of one
    document give bounds for those of documents similar to it, so most pairs need no comparison.
@@ -28,9 +30,10 @@ from orcaspark.session import checkpointed
 
 HASHED_BYTES = 1 << 21  # text whose words are held at once
 SLOT_BITS = 24  # the table of common shingles has 2**24 one-byte entries, whatever the input's size
-BUCKET_ENTRIES = 1 << 18  # prefix entries a bucket holds on average
-LIST_LENGTH = 128  # documents of one shingle that are paired with each other; of more, each with the first
-BATCH_LENGTH = 32  # documents of one shingle that a batch sends on; of more, the first
+BUCKET_ENTRIES = 1 << 18  # keys a bucket holds on average, or twice as many couples
+PAIRED_PERCENT = 67  # from this similarity on, a key is two shingles that follow each other
+LIST_LENGTH = 16  # documents of one key that are paired with each other; of more, each with the first
+BATCH_LENGTH = 16  # documents of one key that a batch sends on; of more, the first
 MANY = 1 << 40
 GROUP_SHINGLES = 1 << 21  # shingles compared together in one task
 BROADCAST_ROWS = 1 << 20  # candidates whose groups are sent to every task (16 bytes each)
@@ -41,6 +44,17 @@ def prefix_length(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return size - (size * percent + 99) // 100 + 1
 
 
+def key_shingles(size: np.ndarray | int, percent: int) -> np.ndarray | int:
+    """How many of a set's first shingles make its keys.
+
+    Similar sets differ in at most ``100 - percent`` percent of the larger one. Among twice as many shingles
+    and two more, some two that both sets hold therefore follow each other in both.
+    """
+    if percent < PAIRED_PERCENT:
+        return prefix_length(size, percent)
+    return np.minimum(size, size * 2 * (100 - percent) // 100 + 2)
+
+
 def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """A level per hash slot (0: rare, n: about 2**n occurrences) and the number of words of all texts.
 
@@ -68,7 +82,7 @@ def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
 
 
 def prefixes(texts: pa.Array, levels: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, ...]:
-    """Of each text: its set's size and the rank of its last prefix shingle; then the prefixes' shingles and texts."""
+    """Of each text: its set's size and the rank of its last prefix shingle; then the keys of all prefixes and their texts."""
     parts = slices([pa.record_batch({"text": texts})], "text", HASHED_BYTES)
     shingles, sizes = map(np.concatenate, zip(*(shingle_sets(words_of(Texts.of(part["text"])), width) for part in parts)))
     rank = levels[(shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
@@ -78,15 +92,20 @@ def prefixes(texts: pa.Array, levels: np.ndarray, width: int, percent: int) -> t
         own = slice(starts[i], ends[i])
         order = np.argsort(rank[own], kind="stable")
         shingles[own], rank[own] = shingles[own][order], rank[own][order]
-    taken = np.where(sizes > 0, prefix_length(sizes, percent), 0)
-    owner = np.repeat(np.arange(len(sizes)), taken)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(taken) - taken, taken) + starts[owner]
+    taken = np.where(sizes > 0, key_shingles(sizes, percent), 0)
+    paired = percent >= PAIRED_PERCENT
+    count = np.where(taken > 1, taken - 1, taken) if paired else taken
+    owner = np.repeat(np.arange(len(sizes)), count)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]
     last = np.maximum(starts + taken - 1, 0)
     reach = np.zeros(len(sizes), np.int64)
     if len(shingles):
         last = np.minimum(last, len(shingles) - 1)
         reach = (rank[last].astype(np.int64) << 55) | (shingles[last] >> np.uint64(9)).astype(np.int64)
-    return sizes, reach, mixed(shingles[at]), owner
+    keys = mixed(shingles[at])
+    if paired:
+        keys = mixed(keys + shingles[np.minimum(at + 1, ends[owner] - 1)])
+    return sizes, reach, keys, owner
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +120,7 @@ def meetings(keys: np.ndarray, docs: np.ndarray, hot: np.ndarray) -> tuple[np.nd
     A key of many documents, or one marked hot, links each of them with its first only; such a pair
     counts as sharing ``MANY``.
     """
-    order = np.argsort(keys)
+    order = np.lexsort((docs, keys))
     keys, docs, hot = keys[order], docs[order], hot[order]
     names, docs = np.unique(docs, return_inverse=True)
     begins, lengths = runs(keys)
@@ -133,7 +152,7 @@ def candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in slices(batches, "text"):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
             sizes, reach, keys, owner = prefixes(batch["text"], common.value, width, percent)
-            order = np.argsort(keys)
+            order = np.argsort(keys, kind="stable")
             keys, owner = keys[order], ids[owner[order]]
             begins, lengths = runs(keys)
             hot = np.repeat(lengths > BATCH_LENGTH, lengths)
@@ -146,6 +165,9 @@ def candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
             limits = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else []
             cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
             part = lambda values: [values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+            # Within a bucket 32 bits tell keys apart well enough; bytes of equal weight lie together, as they compress better.
+            short = ((keys << np.uint64(bits)) >> np.uint64(32)).astype(np.uint32)
+            planes = owner.view(np.uint8).reshape(-1, 8)
             own = int(ids[0]) % (1 << bits)
             infos = [None] * (1 << bits)
             infos[own] = np.concatenate([ids, sizes, reach]).tobytes()
@@ -154,8 +176,8 @@ def candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.record_batch(
                 {
                     "bucket": pa.array(range(1 << bits), pa.int32()),
-                    "keys": pa.array(part(keys), pa.binary()),
-                    "docs": pa.array(part(owner), pa.binary()),
+                    "keys": pa.array(part(short), pa.binary()),
+                    "docs": pa.array([planes[a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                     "hot": pa.array(part(hot), pa.binary()),
                     "own": pa.array(infos, pa.binary()),
                     "stars": pa.array(edges, pa.binary()),
@@ -168,7 +190,9 @@ def candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
         table = lambda name, n: np.concatenate(
             [np.zeros((n, 0), np.int64), *(np.frombuffer(x, np.int64).reshape(n, -1) for x in column(name))], axis=1
         )
-        a, b, shared = meetings(whole("keys", np.uint64), whole("docs", np.int64), whole("hot", bool))
+        planes = [np.zeros((8, 0), np.uint8), *(np.frombuffer(x, np.uint8).reshape(8, -1) for x in column("docs"))]
+        docs = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(np.int64).ravel()
+        a, b, shared = meetings(whole("keys", np.uint32), docs, whole("hot", bool))
         own, stars = table("own", 3), table("stars", 2)
         a, b = np.concatenate([a, stars[0]]), np.concatenate([b, stars[1]])
         shared = np.concatenate([shared, np.full(stars.shape[1], MANY)])
@@ -190,9 +214,10 @@ def candidates(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def promising(found: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between documents that may be similar enough, by sizes and shared prefix shingles.
+    """Edges (a, b) between documents that may be similar enough, by sizes and shared keys.
 
-    Beyond its prefix, the set whose prefix ends earlier in the common order bounds what is left to share.
+    Keys of single shingles are also counted: beyond its prefix, the set whose prefix ends earlier in the common
+    order bounds what is left to share.
     """
     pairs = found.filter("other is not null and other <> doc_id").groupBy(
         F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")
@@ -210,7 +235,8 @@ def promising(found: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     both = F.col("n_a") + F.col("n_b")
     enough = (F.col("shared") + left) * (100 + percent) >= both * percent
     alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter((F.col("shared") >= MANY) | (enough & alike)).select("a", "b")
+    close = alike if percent >= PAIRED_PERCENT else alike & enough
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter((F.col("shared") >= MANY) | close).select("a", "b")
 
 
 class Group:

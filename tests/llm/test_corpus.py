@@ -8,6 +8,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -80,6 +81,28 @@ def test_near_duplicates_split_over_several_tasks(docs, monkeypatch):
     assert sorted(jaccard_join.jaccard_components(docs).collect()) == whole
 
 
+def test_a_common_phrase_makes_no_candidates(spark):
+    """Made-up texts that share one phrase with others are not paired, so pairs don't outgrow the texts."""
+    rng = random.Random(8)
+    phrases = [sentence(rng, 5) for _ in range(20)]
+    rows = [(i, f"{sentence(rng, 100)} {phrases[i % 20]} {sentence(rng, 100)}") for i in range(120)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 6), "doc_id long, text string")
+    found = jaccard_join.candidates(docs, 5, 75)
+    assert found.filter("other is null").count() == 120
+    assert found.filter("other <> doc_id").count() == 0
+
+
+@pytest.mark.parametrize("percent", [30, 67, 75, 100])
+def test_similar_sets_share_a_key(percent):
+    rng, levels = random.Random(percent), np.zeros(1 << jaccard_join.SLOT_BITS, np.uint8)
+    for _ in range(1500):
+        a = [f"w{rng.randrange(10**9)}" for _ in range(rng.choice([1, 2, 3, 4, 5, 7, 10, 20, 40]))]
+        b = [w for w in a if rng.random() > 0.1] + [f"e{rng.randrange(10**9)}" for _ in range(rng.randint(0, 1 + len(a) // 8))]
+        if 100 * len({*a} & {*b}) >= percent * len({*a} | {*b}):
+            _, _, keys, owner = jaccard_join.prefixes(pa.array([" ".join(a), " ".join(b)]), levels, 1, percent)
+            assert {*keys[owner == 0]} & {*keys[owner == 1]}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     """Repeated rows, rows without an id, and different texts that share an id."""
     a, b, c, d = (sentence(random.Random(i), 40) for i in range(4))
