@@ -34,6 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
     copies = stored(rows.select("_row").join(kept, "_row", "left_anti"), "near-copies")
+    # Below the limit the copies' numbers are sent to the texts, not the texts to them.
+    copies = F.broadcast(copies) if copies.count() <= jaccard_join.BROADCAST_ROWS else copies
     return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 

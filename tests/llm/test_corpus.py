@@ -113,6 +113,20 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(map(str, got.collect())) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, a), (3, b), (None, c), (5, d), (6, None)])
 
 
+def test_dropping_near_duplicates_leaves_texts_in_place(spark, capsys):
+    """The last join doesn't shuffle the texts, even if the copies exceed Spark's own limit for small tables."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    docs = spark.createDataFrame([(i, sentence(random.Random(i % 5), 40)) for i in range(9)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert kept.count() == 5
+        kept.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_benchmark_hits_equal_brute_force(spark, docs):
     texts = [r.text for r in docs.collect() if r.text and len(r.text) > 300][:4]
     items = [(i, " ".join(t.split()[5 : 5 + n])) for i, (t, n) in enumerate(zip(texts, (10, 11, 30, 9)))]
