@@ -39,3 +39,13 @@ def test_dependencies_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(dependencies, "BLOCK_ROWS", 100)
     assert set(map(tuple, dependencies.dependent_columns(frame, "abcdef").collect())) == expected(rows, "abcdef", 1)
     assert dependencies.dependent_columns(frame.limit(0), "abcdef").count() == 0
+
+
+def test_only_likely_sets_have_their_combinations_shuffled(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(a, a % 7, rng.randrange(9), rng.randrange(9)) for a in (rng.randrange(40) for _ in range(4000))]
+    frame = spark.createDataFrame(rows, "a int, b int, c int, d int").repartition(3)
+    counted, exceptions = [], dependencies.exceptions
+    monkeypatch.setattr(dependencies, "exceptions", lambda codes, checks: counted.extend(checks) or exceptions(codes, checks))
+    assert set(map(tuple, dependencies.dependent_columns(frame, "abcd").collect())) == {("a", "b", 0)}
+    assert counted == [((0,), 1)]
